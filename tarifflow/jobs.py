@@ -11,7 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarifflow.functions.profiles import B1_PROFILE, FINANCIAL_PROFILE, GENERAL_PROFILE
+from tarifflow.plans import cover_sheets as S
 from tarifflow.plans import extracts as X
+from tarifflow.plans import monitoring as M
+from tarifflow.sources.schemas import SOURCE_SCHEMAS
 from tarifflow.sources.requests import plan_requests
 from tarifflow.sources.tables import read_table, table_path
 
@@ -65,3 +69,127 @@ def b1_tariff_comparison(spark: SparkSession, root: str) -> DataFrame:
 def latest_uploads_all(spark: SparkSession, root: str) -> DataFrame:
     return X.latest_uploads(_read(spark, root, "upload_log")).select(
         "idComentario", "idagente", "dataRevrea", "versao", "DatadeRegistro")
+
+
+# ---------------------------------------------------------------------------
+# Monitoring views
+
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: _read(spark, root, n) for n in SOURCE_SCHEMAS}
+
+
+def latest_upload_times(spark: SparkSession, root: str) -> DataFrame:
+    return M.latest_upload_times(_read(spark, root, "upload_log"))
+
+
+def draft_only_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return M.draft_only_reviews(_read(spark, root, "upload_log"))
+
+
+def analyst_activity(spark: SparkSession, root: str) -> DataFrame:
+    return M.analyst_activity(_read(spark, root, "upload_log"))
+
+
+def facts_without_upload(spark: SparkSession, root: str) -> DataFrame:
+    return M.facts_without_upload(_read(spark, root, "tariff_facts"),
+                                  _read(spark, root, "upload_log"))
+
+
+def profile_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return M.profile_coverage(_read(spark, root, "tariff_facts"))
+
+
+def duplicate_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    return M.duplicate_fact_rows(_read(spark, root, "tariff_facts"))
+
+
+def recode_uc_codes(spark: SparkSession, root: str) -> DataFrame:
+    return M.recode_uc_codes(_read(spark, root, "tariff_facts"))
+
+
+# The review month the monthly slice shows by default.
+DEFAULT_MONTH = (2019, 8)
+
+
+def facts_in_month(spark: SparkSession, root: str) -> DataFrame:
+    return M.facts_in_month(_read(spark, root, "tariff_facts"), *DEFAULT_MONTH)
+
+
+def general_profile_facts(spark: SparkSession, root: str) -> DataFrame:
+    return M.profile_facts(_read(spark, root, "tariff_facts"), GENERAL_PROFILE)
+
+
+def financial_profile_facts(spark: SparkSession, root: str) -> DataFrame:
+    return M.profile_facts(_read(spark, root, "tariff_facts"), FINANCIAL_PROFILE)
+
+
+def b1_profile_facts(spark: SparkSession, root: str) -> DataFrame:
+    return M.profile_facts(_read(spark, root, "tariff_facts"), B1_PROFILE)
+
+
+def event_resolution_labels(spark: SparkSession, root: str) -> DataFrame:
+    return M.event_resolution_labels(_read(spark, root, "tariff_events"))
+
+
+def latest_tariff_events(spark: SparkSession, root: str) -> DataFrame:
+    return M.latest_tariff_events(_read(spark, root, "tariff_events"))
+
+
+def current_events_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return M.current_events_by_year(_read(spark, root, "tariff_events"))
+
+
+def residential_tariff_history(spark: SparkSession, root: str) -> DataFrame:
+    return M.residential_tariff_history(_read(spark, root, "applied_tariffs"))
+
+
+def network_tariff_history(spark: SparkSession, root: str) -> DataFrame:
+    return M.network_tariff_history(_read(spark, root, "network_tariffs"))
+
+
+def latest_network_year(spark: SparkSession, root: str) -> DataFrame:
+    return M.latest_network_year(_read(spark, root, "network_tariffs"))
+
+
+def petitions_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return M.petitions_by_year(_read(spark, root, "petitions"))
+
+
+def text_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return M.text_spelling_variants(_read(spark, root, "applied_tariffs"),
+                                    _read(spark, root, "tariff_events"))
+
+
+# ---------------------------------------------------------------------------
+# Cover sheets
+
+
+def load_requests(spark: SparkSession, root: str) -> DataFrame:
+    return S.load_requests(_read(spark, root, "review_requests"))
+
+
+def request_cell_summary(spark: SparkSession, root: str) -> DataFrame:
+    return S.request_cell_summary(_read(spark, root, "review_requests"))
+
+
+def unknown_listed_agents(spark: SparkSession, root: str) -> DataFrame:
+    return S.unknown_listed_agents(_sources(spark, root), _scope(spark, root))
+
+
+def network_year_fallbacks(spark: SparkSession, root: str) -> DataFrame:
+    return S.network_year_fallbacks(_read(spark, root, "network_tariffs"), _scope(spark, root))
+
+
+def b1_events_dropped(spark: SparkSession, root: str) -> DataFrame:
+    return S.b1_events_dropped(_read(spark, root, "tariff_events"), _scope(spark, root))
+
+
+def latest_version_facts(spark: SparkSession, root: str) -> DataFrame:
+    return S.latest_version_facts(_read(spark, root, "tariff_facts"),
+                                  _read(spark, root, "upload_log"), _scope(spark, root))
+
+
+def agent_review_status(spark: SparkSession, root: str) -> DataFrame:
+    return S.agent_review_status(_sources(spark, root), _scope(spark, root))
