@@ -193,3 +193,7 @@ def latest_version_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def agent_review_status(spark: SparkSession, root: str) -> DataFrame:
     return S.agent_review_status(_sources(spark, root), _scope(spark, root))
+
+
+def company_facts_ordinals(spark: SparkSession, root: str) -> DataFrame:
+    return X.company_facts_ordinals(_read(spark, root, "tariff_facts"), _scope(spark, root))

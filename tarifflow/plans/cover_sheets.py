@@ -252,3 +252,28 @@ def agent_review_status(sources: dict[str, DataFrame], scope: RequestScope) -> D
     counts = ("facts", "versions", "financial", "b1_current", "b1_prior", "petitions", "network")
     return out.select("request_id", "pos", "idAgente",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def _strip_order(sql: str) -> str:
+    return sql.replace("ORDER BY request_id, sigla NULLS FIRST", "")
+
+
+AGENT_REVIEW_STATUS_SQL = f"""
+WITH {_CELLS_SQL.strip()},
+cf AS ({X.COMPANY_FACTS_SQL}),
+lv AS ({X.LATEST_VERSIONS_SQL}),
+fi AS ({X.FINANCIAL_ITEMS_SQL}),
+cb AS ({_strip_order(X.CURRENT_B1_TARIFFS_SQL)}),
+pb AS ({X.PRIOR_B1_TARIFFS_SQL}),
+cp AS ({X.COMPANY_PETITIONS_SQL}),
+cn AS ({X.CURRENT_NETWORK_TARIFFS_SQL})
+SELECT c.request_id, c.pos, c.agent AS idAgente,
+  (SELECT count(*) FROM cf WHERE cf.request_id = c.request_id AND cf.pos = c.pos) AS facts,
+  (SELECT count(*) FROM lv WHERE lv.request_id = c.request_id AND lv.pos = c.pos) AS versions,
+  (SELECT count(*) FROM fi WHERE fi.request_id = c.request_id AND fi.pos = c.pos) AS financial,
+  (SELECT count(*) FROM cb WHERE cb.request_id = c.request_id AND cb.IdAgente = c.agent) AS b1_current,
+  (SELECT count(*) FROM pb WHERE pb.request_id = c.request_id AND pb.pos = c.pos) AS b1_prior,
+  (SELECT count(*) FROM cp WHERE cp.request_id = c.request_id AND cp.pos = c.pos) AS petitions,
+  (SELECT count(*) FROM cn WHERE cn.request_id = c.request_id AND cn.pos = c.pos) AS network
+FROM cells c
+"""

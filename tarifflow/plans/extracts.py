@@ -426,3 +426,29 @@ pri AS ({PRIOR_B1_TARIFFS_SQL.replace('WITH ', 'WITH ', 1)})
 SELECT p.request_id, p.pos, p.IdAgente, c.sigla, c.valor, c.Resolucao, p.AnoRef, p.TUSD, p.TE
 FROM pri p JOIN cur c ON c.request_id = p.request_id AND c.IdAgente = p.IdAgente
 """
+
+
+# ---------------------------------------------------------------------------
+# Row index of the exported company facts
+
+
+def company_facts_ordinals(tariff_facts: DataFrame, scope: RequestScope) -> DataFrame:
+    """company_facts with the 0-based row index exported beside it: the
+    row's position within its request, sorted by cell position and then by
+    the output columns in order. The agent in the first cell holds the
+    lowest ordinals."""
+    from tarifflow.operators.ordinals import with_ordinal
+    facts = company_facts(tariff_facts, scope)
+    order = ["pos", *FACT_COLUMNS]
+    numbered = with_ordinal(facts, "request_id", order)
+    return numbered.select("request_id", "ordinal", *order)
+
+
+COMPANY_FACTS_ORDINALS_SQL = f"""
+WITH cf AS ({COMPANY_FACTS_SQL})
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY
+         {', '.join(f'{c} ASC NULLS FIRST' for c in ('pos', *FACT_COLUMNS))}) - 1 AS ordinal,
+       {', '.join(('pos', *FACT_COLUMNS))}
+FROM cf
+"""
