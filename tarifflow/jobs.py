@@ -15,9 +15,11 @@ from tarifflow.functions.profiles import B1_PROFILE, FINANCIAL_PROFILE, GENERAL_
 from tarifflow.plans import cover_sheets as S
 from tarifflow.plans import extracts as X
 from tarifflow.plans import monitoring as M
+from tarifflow.plans import report as R
 from tarifflow.sources.schemas import SOURCE_SCHEMAS
 from tarifflow.sources.requests import plan_requests
 from tarifflow.sources.tables import read_table, table_path
+from tarifflow.session import new_work_dir
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -197,3 +199,26 @@ def agent_review_status(spark: SparkSession, root: str) -> DataFrame:
 
 def company_facts_ordinals(spark: SparkSession, root: str) -> DataFrame:
     return X.company_facts_ordinals(_read(spark, root, "tariff_facts"), _scope(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Report runs (write below the shared checkpoint folder)
+
+
+
+def review_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole report for every cover sheet; return the row counts."""
+    out = new_work_dir(spark, "review_report")
+    return R.run_review_report(spark, _sources(spark, root),
+                               _read(spark, root, "review_requests"), out)
+
+
+def refresh_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the report of every cover sheet into a report store (first into
+    an empty store, then again, which changes nothing); return the stored
+    row counts."""
+    store = new_work_dir(spark, "report_store")
+    sources = _sources(spark, root)
+    requests = _read(spark, root, "review_requests")
+    R.refresh_report(spark, sources, requests, store)
+    return R.refresh_report(spark, sources, requests, store)
