@@ -222,3 +222,43 @@ def refresh_report_requests(spark: SparkSession, root: str) -> DataFrame:
     requests = _read(spark, root, "review_requests")
     R.refresh_report(spark, sources, requests, store)
     return R.refresh_report(spark, sources, requests, store)
+
+
+# ---------------------------------------------------------------------------
+# Streams (run until caught up with the files present, then read back)
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_work_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def fact_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tarifflow.streaming.facts import fact_ingest_stream as run
+    out, checkpoint = _stream_dirs(spark, "fact_ingest")
+    run(spark, table_path(root, "tariff_facts"), out, checkpoint)
+    columns = [f.name for f in SOURCE_SCHEMAS["tariff_facts"].fields] + ["Ano"]
+    return spark.read.parquet(out).select(*columns)
+
+
+def company_facts_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tarifflow.streaming.facts import company_facts_stream as run
+    out, checkpoint = _stream_dirs(spark, "company_facts_stream")
+    scope = _scope(spark, root)
+    run(spark, table_path(root, "tariff_facts"), scope, out, checkpoint)
+    schema = X.company_facts(_read(spark, root, "tariff_facts"), scope).schema
+    return spark.read.schema(schema).parquet(out)
+
+
+def upload_latest_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tarifflow.streaming import uploads as U
+    out, checkpoint = _stream_dirs(spark, "upload_latest")
+    U.upload_latest_stream(spark, table_path(root, "upload_log"), out, checkpoint)
+    return U.read_latest(spark, out)
+
+
+def upload_progress_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tarifflow.streaming import uploads as U
+    out, checkpoint = _stream_dirs(spark, "upload_progress")
+    U.upload_progress_stream(spark, table_path(root, "upload_log"), out, checkpoint)
+    return U.read_progress(spark, out)
