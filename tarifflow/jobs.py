@@ -262,3 +262,28 @@ def upload_progress_stream(spark: SparkSession, root: str) -> DataFrame:
     out, checkpoint = _stream_dirs(spark, "upload_progress")
     U.upload_progress_stream(spark, table_path(root, "upload_log"), out, checkpoint)
     return U.read_progress(spark, out)
+
+
+def snapshot_source_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the six source tables into a lake folder partitioned by year."""
+    from tarifflow.sources.lake import snapshot_tables
+    out = new_work_dir(spark, "lake")
+    return snapshot_tables(spark, _sources(spark, root), out)
+
+
+def run_parameterized_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Run the saved company-facts text with the year, month and agents of
+    the most recent valid cover sheet."""
+    from tarifflow.plans import saved_extracts as E
+    params = E.latest_sheet_parameters(_read(spark, root, "review_requests"))
+    if params is None:
+        params = {"ano": 0, "mes": 1, "agentes": []}
+    return E.run_saved_extract(spark, E.COMPANY_FACTS_TEXT, _sources(spark, root), params)
+
+
+def technical_note_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The per agent-and-year tariff panel behind technical-note charts."""
+    from tarifflow.plans.technical_notes import tariff_panel
+    return tariff_panel(_read(spark, root, "tariff_facts"), _read(spark, root, "tariff_events"),
+                        _read(spark, root, "applied_tariffs"),
+                        _read(spark, root, "network_tariffs"))
