@@ -287,3 +287,12 @@ def technical_note_tables(spark: SparkSession, root: str) -> DataFrame:
     return tariff_panel(_read(spark, root, "tariff_facts"), _read(spark, root, "tariff_events"),
                         _read(spark, root, "applied_tariffs"),
                         _read(spark, root, "network_tariffs"))
+
+
+def review_upload_delays(spark: SparkSession, root: str) -> DataFrame:
+    return M.review_upload_delays(_read(spark, root, "upload_log"))
+
+
+def tariff_effect_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tarifflow.plans.technical_notes import effect_distribution
+    return effect_distribution(_read(spark, root, "tariff_events"))

@@ -386,3 +386,33 @@ SELECT c.* FROM c JOIN (
   SELECT "table", "column", normal FROM c GROUP BY ALL HAVING count(*) >= 2
 ) v ON v."table" = c."table" AND v."column" = c."column" AND v.normal = c.normal
 """
+
+
+# ---------------------------------------------------------------------------
+# Upload delays
+
+
+def review_upload_delays(upload_log: DataFrame) -> DataFrame:
+    """Per review (agent and review date): its uploads, the latest non-draft
+    upload time and the last upload time of any version, each with the days
+    elapsed since the review date. Reviews uploaded months or years late
+    stand out by their delay; a review with only drafts has no final time."""
+    return (upload_log.groupBy("idagente", "dataRevrea")
+            .agg(F.count(F.lit(1)).alias("uploads"),
+                 F.max(F.when(C.sets_latest(), F.col("DatadeRegistro"))).alias("final_upload"),
+                 F.max("DatadeRegistro").alias("last_upload"))
+            .select("idagente", "dataRevrea", "uploads", "final_upload",
+                    F.datediff(F.to_date("final_upload"), "dataRevrea").alias("days_to_final"),
+                    "last_upload",
+                    F.datediff(F.to_date("last_upload"), "dataRevrea").alias("days_to_last")))
+
+
+REVIEW_UPLOAD_DELAYS_SQL = """
+SELECT idagente, dataRevrea, count(*) AS uploads,
+       max(DatadeRegistro) FILTER (WHERE versao < 100 AND DatadeRegistro IS NOT NULL) AS final_upload,
+       CAST(max(DatadeRegistro) FILTER (WHERE versao < 100 AND DatadeRegistro IS NOT NULL) AS DATE)
+         - dataRevrea AS days_to_final,
+       max(DatadeRegistro) AS last_upload,
+       CAST(max(DatadeRegistro) AS DATE) - dataRevrea AS days_to_last
+FROM upload_log GROUP BY idagente, dataRevrea
+"""
