@@ -34,28 +34,57 @@ FACT_COLUMNS = ("sigla", "Ano", "IdAgente", "idSREAg", *CODE_COLUMNS, "valor",
 # Period pruning
 
 
+def _date(y: int, m: int) -> Column:
+    return F.lit(f"{y:04d}-{m:02d}-01").cast("date")
+
+
+def _any_of(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
 def _month_range(scope: RequestScope, col: str) -> Column:
-    """Literal date range covering every requested review month."""
+    """Literal date ranges covering every requested review month: one range
+    per month when there are few, else one from the first to the last."""
     if scope.first_month is None:
         return F.lit(False)
+    if scope.months:
+        conds = []
+        for y, m in scope.months:
+            y_end, m_end = (y + 1, 1) if m == 12 else (y, m + 1)
+            conds.append((F.col(col) >= _date(y, m)) & (F.col(col) < _date(y_end, m_end)))
+        return _any_of(conds)
     (y0, m0), (y1, m1) = scope.first_month, scope.last_month
     y_end, m_end = (y1 + 1, 1) if m1 == 12 else (y1, m1 + 1)
-    return ((F.col(col) >= F.lit(f"{y0:04d}-{m0:02d}-01").cast("date"))
-            & (F.col(col) < F.lit(f"{y_end:04d}-{m_end:02d}-01").cast("date")))
+    return (F.col(col) >= _date(y0, m0)) & (F.col(col) < _date(y_end, m_end))
 
 
 def _year_range(scope: RequestScope, col: str, back: int = 0, shift: int = 0,
                 is_date: bool = True) -> Column:
-    """Literal range covering the requested years, widened ``back`` years
-    into the past and moved by ``shift`` years."""
+    """Literal ranges covering the requested years, each widened ``back``
+    years into the past and moved by ``shift`` years."""
     if scope.first_year is None:
         return F.lit(False)
-    y0 = scope.first_year - back + shift
-    y1 = scope.last_year + shift
+    if scope.years:
+        wanted = sorted({y + shift - k for y in scope.years for k in range(back + 1)})
+    else:
+        wanted = None
     if not is_date:
-        return F.col(col).between(y0, y1)
-    return ((F.col(col) >= F.lit(f"{y0:04d}-01-01").cast("date"))
-            & (F.col(col) < F.lit(f"{y1 + 1:04d}-01-01").cast("date")))
+        if wanted is not None:
+            return F.col(col).isin(wanted)
+        return F.col(col).between(scope.first_year - back + shift, scope.last_year + shift)
+    spans = ([(y, y) for y in wanted] if wanted is not None
+             else [(scope.first_year - back + shift, scope.last_year + shift)])
+    merged: list[list[int]] = []
+    for lo, hi in spans:
+        if merged and lo <= merged[-1][1] + 1:
+            merged[-1][1] = hi
+        else:
+            merged.append([lo, hi])
+    return _any_of([(F.col(col) >= _date(lo, 1)) & (F.col(col) < _date(hi + 1, 1))
+                    for lo, hi in merged])
 
 
 def _cells(scope: RequestScope, *cols: str) -> DataFrame:

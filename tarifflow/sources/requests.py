@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 VALID_MONTHS = (1, 12)
 
+# Up to this many distinct requested months (or years) are pushed into source
+# scans as a list of ranges; beyond it, one range from the first to the last.
+PERIOD_LIST_LIMIT = 64
+
 
 def request_is_valid(ano: str = "ano", mes: str = "mes"):
     return F.col(ano).isNotNull() & F.col(mes).between(*VALID_MONTHS)
@@ -76,6 +80,8 @@ class RequestScope:
     last_year: int | None
     first_month: tuple[int, int] | None
     last_month: tuple[int, int] | None
+    months: tuple[tuple[int, int], ...] | None = None
+    years: tuple[int, ...] | None = None
 
     @property
     def empty(self) -> bool:
@@ -95,6 +101,8 @@ def plan_requests(review_requests: DataFrame) -> RequestScope:
         F.min(key).alias("m0"), F.max(key).alias("m1"),
     ).first()
     m0, m1 = stats["m0"], stats["m1"]
+    months = _few_values(valid, key)
+    years = _few_values(valid, F.col("ano"))
     return RequestScope(
         cells=cells, requests=requests,
         n_cells=int(stats["n_cells"] or 0),
@@ -102,4 +110,15 @@ def plan_requests(review_requests: DataFrame) -> RequestScope:
         first_year=stats["y0"], last_year=stats["y1"],
         first_month=(m0 // 100, m0 % 100) if m0 is not None else None,
         last_month=(m1 // 100, m1 % 100) if m1 is not None else None,
+        months=tuple((k // 100, k % 100) for k in months) if months is not None else None,
+        years=tuple(years) if years is not None else None,
     )
+
+
+def _few_values(df: DataFrame, expr) -> list[int] | None:
+    """The distinct values of ``expr``, sorted, when there are at most
+    ``PERIOD_LIST_LIMIT`` of them; None otherwise. At most one more value
+    than the limit reaches the driver."""
+    values = [r[0] for r in df.select(expr.alias("v")).distinct()
+              .limit(PERIOD_LIST_LIMIT + 1).collect()]
+    return sorted(values) if len(values) <= PERIOD_LIST_LIMIT else None
