@@ -48,8 +48,11 @@ def with_ordinal(df: DataFrame, group_col: str, order_cols: Sequence[str],
         Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     n_pieces = offsets.count()
-    offsets = maybe_broadcast(offsets.select("_pid", group_col, "_first", "_offset"), n_pieces)
-    numbered = ranged.join(offsets, ["_pid", group_col], "inner")
+    offsets = maybe_broadcast(
+        offsets.select(F.col("_pid").alias("_opid"), F.col(group_col).alias("_ogroup"),
+                       "_first", "_offset"), n_pieces)
+    cond = (ranged["_pid"] == offsets["_opid"]) & ranged[group_col].eqNullSafe(offsets["_ogroup"])
+    numbered = ranged.join(offsets, cond, "inner")
     return numbered.withColumn(
         out, (F.col("_rid") - F.col("_first") + F.col("_offset")).cast("bigint")
-    ).drop("_tie", "_pid", "_rid", "_first", "_offset")
+    ).drop("_tie", "_pid", "_rid", "_first", "_offset", "_opid", "_ogroup")
