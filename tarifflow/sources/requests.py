@@ -89,11 +89,36 @@ class RequestScope:
 
 
 def plan_requests(review_requests: DataFrame) -> RequestScope:
-    """Clean the cover sheets and measure them in one small job."""
+    """Clean the cover sheets and measure them, usually in one small job.
+
+    The valid rows are aggregated per requested month; when there are at
+    most ``PERIOD_LIST_LIMIT`` months, every figure is summed from those few
+    rows. Otherwise a second aggregate gives the totals and the period is
+    pushed as one range.
+    """
     cells = listed_cells(review_requests)
     requests = valid_requests(review_requests)
     valid = review_requests.where(request_is_valid())
     key = F.col("ano") * 100 + F.col("mes")
+    per_month = (valid.groupBy(key.alias("k"))
+                 .agg(F.count_distinct("request_id").alias("n_requests"),
+                      F.count(F.when(cell_is_filled(), 1)).alias("n_cells"))
+                 .limit(PERIOD_LIST_LIMIT + 1).collect())
+    if len(per_month) <= PERIOD_LIST_LIMIT:
+        keys = sorted(r["k"] for r in per_month)
+        months = tuple((k // 100, k % 100) for k in keys)
+        years = tuple(sorted({y for y, _ in months}))
+        return RequestScope(
+            cells=cells, requests=requests,
+            n_cells=sum(int(r["n_cells"]) for r in per_month),
+            # A request spread over several months is counted once per
+            # month: an upper bound, which is what broadcast sizing needs.
+            n_requests=sum(int(r["n_requests"]) for r in per_month),
+            first_year=years[0] if years else None,
+            last_year=years[-1] if years else None,
+            first_month=months[0] if months else None,
+            last_month=months[-1] if months else None,
+            months=months, years=years)
     stats: Row = valid.agg(
         F.count_distinct("request_id").alias("n_requests"),
         F.count(F.when(cell_is_filled(), 1)).alias("n_cells"),
@@ -101,24 +126,11 @@ def plan_requests(review_requests: DataFrame) -> RequestScope:
         F.min(key).alias("m0"), F.max(key).alias("m1"),
     ).first()
     m0, m1 = stats["m0"], stats["m1"]
-    months = _few_values(valid, key)
-    years = _few_values(valid, F.col("ano"))
     return RequestScope(
         cells=cells, requests=requests,
         n_cells=int(stats["n_cells"] or 0),
         n_requests=int(stats["n_requests"] or 0),
         first_year=stats["y0"], last_year=stats["y1"],
-        first_month=(m0 // 100, m0 % 100) if m0 is not None else None,
-        last_month=(m1 // 100, m1 % 100) if m1 is not None else None,
-        months=tuple((k // 100, k % 100) for k in months) if months is not None else None,
-        years=tuple(years) if years is not None else None,
+        first_month=(m0 // 100, m0 % 100), last_month=(m1 // 100, m1 % 100),
+        months=None, years=None,
     )
-
-
-def _few_values(df: DataFrame, expr) -> list[int] | None:
-    """The distinct values of ``expr``, sorted, when there are at most
-    ``PERIOD_LIST_LIMIT`` of them; None otherwise. At most one more value
-    than the limit reaches the driver."""
-    values = [r[0] for r in df.select(expr.alias("v")).distinct()
-              .limit(PERIOD_LIST_LIMIT + 1).collect()]
-    return sorted(values) if len(values) <= PERIOD_LIST_LIMIT else None
