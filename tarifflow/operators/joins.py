@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def maybe_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its checked size ``n_rows`` is within ``limit``;
-    otherwise ``df`` unchanged, leaving the choice to the planner."""
-    return F.broadcast(df) if n_rows <= limit else df
+def maybe_broadcast(df: DataFrame, n_rows: int, limit: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its checked size ``n_rows`` is within ``limit``
+    (default ``BROADCAST_ROW_LIMIT``); otherwise ``df`` unchanged, leaving
+    the choice to the planner."""
+    bound = BROADCAST_ROW_LIMIT if limit is None else limit
+    return F.broadcast(df) if n_rows <= bound else df
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Column | Sequence[str],
-               n_small: int, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               n_small: int, how: str = "inner", limit: int | None = None) -> DataFrame:
     """Join ``big`` with a side of ``n_small`` rows, broadcasting it when the
     count is within ``limit``."""
     return big.join(maybe_broadcast(small, n_small, limit), on, how)
@@ -59,3 +60,30 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order_col: str,
 def explode_years(df: DataFrame, year_col: str, back: int, out: str = "yr") -> DataFrame:
     """One row per year from ``year_col - back`` to ``year_col``."""
     return df.withColumn(out, F.explode(F.sequence(F.col(year_col) - back, F.col(year_col))))
+
+
+# Number of buckets a hot key is spread over when the small side is too large
+# to broadcast.
+SALT_BUCKETS = 32
+
+
+def join_cells(big: DataFrame, small: DataFrame, condition, n_small: int,
+               how: str = "inner", limit: int | None = None,
+               buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` with a small side of ``n_small`` checked rows.
+
+    ``condition(big, small)`` builds the join condition. Within ``limit`` the
+    small side is broadcast and ``big`` is not shuffled. Beyond it the join
+    shuffles, and each big-side row gets a salt (its position modulo
+    ``buckets``) while the small side is repeated once per salt, so a key
+    holding a large share of ``big`` is spread over ``buckets`` tasks
+    instead of one. The salt comes from the row's position in its input
+    split, which is stable when a task is retried.
+    """
+    if n_small <= (BROADCAST_ROW_LIMIT if limit is None else limit):
+        small = F.broadcast(small)
+        return big.join(small, condition(big, small), how)
+    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+    salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    cond = condition(salted_big, salted_small) & (salted_big["_salt"] == salted_small["_salt_s"])
+    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")

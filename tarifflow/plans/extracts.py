@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.functions import columns as C
-from tarifflow.operators.joins import join_small, latest_per_group, maybe_broadcast
+from tarifflow.operators.joins import join_cells, latest_per_group, maybe_broadcast
 from tarifflow.sources.requests import RequestScope
 from tarifflow.sources.schemas import CODE_COLUMNS
 
@@ -87,8 +87,20 @@ def _year_range(scope: RequestScope, col: str, back: int = 0, shift: int = 0,
                     for lo, hi in merged])
 
 
-def _cells(scope: RequestScope, *cols: str) -> DataFrame:
-    return maybe_broadcast(scope.cells.select(*cols), scope.n_cells)
+def _cells(scope: RequestScope, *cols) -> DataFrame:
+    return scope.cells.select(*cols)
+
+
+def _join_cells(rows: DataFrame, cells: DataFrame, scope: RequestScope, pairs) -> DataFrame:
+    """Join source rows with cover-sheet cells on ``pairs`` of (row column,
+    cell column): broadcast when the cells are few, salted shuffle beyond."""
+    def condition(big, small):
+        out = None
+        for a, b in pairs:
+            c = big[a] == small[b]
+            out = c if out is None else out & c
+        return out
+    return join_cells(rows, cells, condition, scope.n_cells)
 
 
 # ---------------------------------------------------------------------------
@@ -103,9 +115,8 @@ def _facts_for_cells(tariff_facts: DataFrame, scope: RequestScope,
              .withColumn("_mes", F.month("dataRevrea")))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano"), F.col("mes").alias("_mes_req"))
-    cond = ((facts["IdAgente"] == cells["_agent"]) & (facts["Ano"] == cells["_ano"])
-            & (facts["_mes"] == cells["_mes_req"]))
-    return facts.join(cells, cond, "inner")
+    return _join_cells(facts, cells, scope,
+                       [("IdAgente", "_agent"), ("Ano", "_ano"), ("_mes", "_mes_req")])
 
 
 def company_facts(tariff_facts: DataFrame, scope: RequestScope) -> DataFrame:
@@ -194,8 +205,8 @@ def latest_versions(upload_log: DataFrame, scope: RequestScope) -> DataFrame:
     latest = latest_uploads(uploads).withColumn("_ano", F.year("dataRevrea"))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano_req"))
-    cond = (latest["idagente"] == cells["_agent"]) & (latest["_ano"] == cells["_ano_req"])
-    return latest.join(cells, cond, "inner").select(
+    joined = _join_cells(latest, cells, scope, [("idagente", "_agent"), ("_ano", "_ano_req")])
+    return joined.select(
         "request_id", "pos", "idagente", "versao", "DatadeRegistro")
 
 
@@ -318,8 +329,8 @@ def prior_b1_tariffs(applied_tariffs: DataFrame, scope: RequestScope) -> DataFra
         & C.residential_b1_applied())
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    (F.col("ano") - 1).alias("_prior"))
-    cond = (tariffs["IdAgente"] == cells["_agent"]) & (tariffs["AnoRef"] == cells["_prior"])
-    return tariffs.join(cells, cond, "inner").select(
+    joined = _join_cells(tariffs, cells, scope, [("IdAgente", "_agent"), ("AnoRef", "_prior")])
+    return joined.select(
         "request_id", "pos", "IdAgente", "AnoRef", "BaseTarifaria", "SUBGRUPO",
         "TUSD", "TE")
 
@@ -353,8 +364,8 @@ def company_petitions(petitions: DataFrame, scope: RequestScope) -> DataFrame:
            .withColumn("Ano", F.year("DataRevRea")))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano"))
-    cond = (pet["idAgente"] == cells["_agent"]) & (pet["Ano"] == cells["_ano"])
-    return pet.join(cells, cond, "inner").select(
+    joined = _join_cells(pet, cells, scope, [("idAgente", "_agent"), ("Ano", "_ano")])
+    return joined.select(
         "request_id", "pos", "Ano", "idAgente", "carta", "TipoProcesso")
 
 
@@ -411,8 +422,8 @@ def current_network_tariffs(network_tariffs: DataFrame, scope: RequestScope) ->
                       F.col("chosen_year").alias("_year")))
     rows = network_tariffs.where(
         _year_range(scope, "AnoRef", back=1, is_date=False) & C.network_conditions())
-    cond = (rows["AGENTE_TAR"] == chosen["_agent"]) & (rows["AnoRef"] == chosen["_year"])
-    return rows.join(chosen, cond, "inner").select(
+    joined = _join_cells(rows, chosen, scope, [("AGENTE_TAR", "_agent"), ("AnoRef", "_year")])
+    return joined.select(
         "request_id", "pos", "AGENTE_TAR", "SAMP_POSTO_TARIFARIO", "SAMP_SUBGRUPO",
         "AnoRef", "IdAgente", F.col("Nao_se_aplica").alias("Tarifa"))
 
