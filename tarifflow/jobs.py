@@ -169,7 +169,10 @@ def text_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_requests(spark: SparkSession, root: str) -> DataFrame:
-    return S.load_requests(_read(spark, root, "review_requests"))
+    """The clean list of listed agents; rejected requests are written, with
+    the failed check, to a folder below the shared checkpoint folder."""
+    rejected = f"{new_work_dir(spark, 'load_requests')}/rejected_requests"
+    return S.load_requests(_read(spark, root, "review_requests"), rejected_path=rejected)
 
 
 def request_cell_summary(spark: SparkSession, root: str) -> DataFrame:
