@@ -134,3 +134,14 @@ def plan_requests(review_requests: DataFrame) -> RequestScope:
         first_month=(m0 // 100, m0 % 100), last_month=(m1 // 100, m1 % 100),
         months=None, years=None,
     )
+
+
+def requests_from_sheet(spark, ano: int | None, mes: int | None, agents, request_id: int = 1):
+    """The request table of one cover sheet typed by hand: its year, month
+    and agent cells in order (``None`` for a blank cell). A sheet with no
+    agents is one row with a blank cell, so it still counts as a request."""
+    from tarifflow.sources.schemas import REVIEW_REQUESTS
+    cells = list(agents) or [None]
+    rows = [(request_id, ano, mes, pos, None if a is None else float(a))
+            for pos, a in enumerate(cells)]
+    return spark.createDataFrame(rows, REVIEW_REQUESTS)

@@ -107,3 +107,18 @@ def test_review_report_job_counts(spark, data_dir):
     counts = jobs.review_report(spark, f"{data_dir}/sf0.001")
     assert counts.columns == ["request_id", "result", "rows"]
     assert counts.where(F.col("rows") < 0).count() == 0
+
+
+def test_report_as_csv_with_headers(spark, data_dir, work_dir):
+    from tarifflow.sources.requests import requests_from_sheet
+    root = f"{data_dir}/sf0.001"
+    sources, requests = _sources(spark, root)
+    first = requests.where("ano IS NOT NULL AND mes BETWEEN 1 AND 12").orderBy("request_id").first()
+    agents = [r.idAgente for r in requests.where(F.col("request_id") == first.request_id)
+              .orderBy("pos").collect()]
+    sheet = requests_from_sheet(spark, first.ano, first.mes, agents, first.request_id)
+    counts = R.run_review_report(spark, sources, sheet, work_dir, fmt="csv")
+    parquet_counts = R.run_review_report(spark, sources, sheet, f"{work_dir}/pq")
+    assert rows_of(counts.toPandas()) == rows_of(parquet_counts.toPandas())
+    header = spark.read.text(f"{work_dir}/company_facts").first()
+    assert header is None or header.value.startswith("request_id,pos,sigla")
