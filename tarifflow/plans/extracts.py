@@ -241,18 +241,30 @@ JOIN t ON u.idagente = t.idagente AND u.dataRevrea = t.dataRevrea AND u.DatadeRe
 # Residential B1 tariffs
 
 
+def events_at_latest_date(tariff_events: DataFrame, years: DataFrame,
+                          n_years: int) -> DataFrame:
+    """Per year ``ano`` of ``years`` and agent: the tariff acts on the
+    agent's latest effective date within ``ano`` and the year before (ties
+    kept), with ``ano`` attached. The choice depends only on the year, so it
+    is made once per year, however many cover sheets ask for it."""
+    windows = maybe_broadcast(
+        years.select("ano", F.explode(F.array(F.col("ano"), F.col("ano") - 1)).alias("_yr")),
+        2 * n_years)
+    events = tariff_events.withColumn("_ev_year", F.year("DataVigencia"))
+    windowed = (events.join(windows, events["_ev_year"] == windows["_yr"], "inner")
+                .drop("_yr", "_ev_year"))
+    return latest_per_group(windowed, ["ano", "Empresa"], "DataVigencia")
+
+
 def current_events(tariff_events: DataFrame, requests: DataFrame,
                    n_requests: int) -> DataFrame:
     """Per request and agent, the tariff acts on the agent's latest effective
     date within the request year and the year before (ties kept), with
     ``request_id`` and ``ano`` attached."""
-    req = maybe_broadcast(
-        requests.select("request_id", "ano",
-                        F.explode(F.array(F.col("ano"), F.col("ano") - 1)).alias("_yr")),
-        2 * n_requests)
-    events = tariff_events.withColumn("_ev_year", F.year("DataVigencia"))
-    windowed = events.join(req, events["_ev_year"] == req["_yr"], "inner").drop("_yr", "_ev_year")
-    return latest_per_group(windowed, ["request_id", "Empresa"], "DataVigencia")
+    years = requests.select("ano").distinct()
+    chosen = events_at_latest_date(tariff_events, years, n_requests)
+    req = maybe_broadcast(requests.select("request_id", F.col("ano").alias("_ano")), n_requests)
+    return chosen.join(req, chosen["ano"] == req["_ano"], "inner").drop("_ano")
 
 
 def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
@@ -262,13 +274,16 @@ def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
 
     The latest act is chosen first and its type tested afterwards: an agent
     whose latest act is not ordinary gets nothing, with no fallback to an
-    earlier act. Rows are distinct per request, sorted by ``sigla``.
+    earlier act. Rows are distinct per request, sorted by ``sigla``. Acts,
+    facts and the distinct rows are computed once per requested year; the
+    cover sheets are attached last.
     """
-    events = (current_events(
-        tariff_events.where(_year_range(scope, "DataVigencia", back=1)),
-        scope.requests, scope.n_requests)
+    years = scope.requests.select("ano").distinct()
+    events = (events_at_latest_date(
+        tariff_events.where(_year_range(scope, "DataVigencia", back=1)), years,
+        scope.n_requests)
         .where(C.is_ordinary_event())
-        .select("request_id", F.col("Empresa").alias("_agent"),
+        .select(F.col("ano").alias("_req_ano"), F.col("Empresa").alias("_agent"),
                 F.col("DataVigencia").alias("_date"),
                 C.resolution_label().alias("Resolucao")))
     facts = (tariff_facts
@@ -276,10 +291,14 @@ def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
                     & C.sreag_reported())
              .select("sigla", "dataRevrea", "IdAgente", "idSREAg", "valor"))
     cond = (facts["IdAgente"] == events["_agent"]) & (facts["dataRevrea"] == events["_date"])
-    rows = (facts.join(events, cond, "inner")
-            .select("request_id", "sigla", F.year("dataRevrea").alias("Ano"),
-                    "IdAgente", "idSREAg", "valor", "Resolucao")
-            .distinct())
+    per_year = (facts.join(events, cond, "inner")
+                .select("_req_ano", "sigla", F.year("dataRevrea").alias("Ano"),
+                        "IdAgente", "idSREAg", "valor", "Resolucao")
+                .distinct())
+    req = maybe_broadcast(scope.requests.select("request_id", F.col("ano").alias("_ano")),
+                          scope.n_requests)
+    rows = per_year.join(req, per_year["_req_ano"] == req["_ano"], "inner").select(
+        "request_id", "sigla", "Ano", "IdAgente", "idSREAg", "valor", "Resolucao")
     return rows.orderBy(F.col("request_id").asc(), F.col("sigla").asc_nulls_first(),
                         "Ano", "IdAgente", "idSREAg", "valor", "Resolucao")
 
