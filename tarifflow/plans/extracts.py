@@ -10,7 +10,7 @@ date or year range.
 Output columns start with ``request_id`` (and ``pos`` for per-cell extracts),
 followed by the extract's own columns in report order.
 
-Each extract also has a reference formulation in SQL (the ``*_SQL``
+Each extract is also stated in SQL (the ``*_SQL``
 constants, written for DuckDB over the same tables). They state the same
 result with a grouped maximum joined back where the Spark plan differs, and
 serve as independent checks in the tests.

@@ -1,6 +1,6 @@
 """Declared schemas of the six source tables and the cover-sheet table.
 
-Column names are those of the source system; they are the output contract of
+Column names are those of the source system; they also name the output columns of
 the extracts, so they are kept as spelt there.
 """
 

@@ -76,7 +76,8 @@ def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{landing}/batch={batch_id}")
-        touched = batch.select("idagente").distinct()
+        touched = (spark.read.schema(UPLOAD_LOG).format(fmt).load(f"{landing}/batch={batch_id}")
+                   .select("idagente").distinct())
         landed = (spark.read.format(fmt).load(landing)
                   .where(F.col("batch") <= batch_id).select(*UPLOAD_COLUMNS))
         history = landed.join(touched, "idagente", "left_semi")

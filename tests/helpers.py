@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet
+"""Comparison helpers: run the SQL statement of a query in DuckDB over the same Parquet
 tables and compare multisets of rows with a Spark result."""
 
 from __future__ import annotations
