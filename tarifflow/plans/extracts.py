@@ -87,6 +87,18 @@ def _year_range(scope: RequestScope, col: str, back: int = 0, shift: int = 0,
                     for lo, hi in merged])
 
 
+def _prune_years(df: DataFrame, scope: RequestScope, back: int = 0) -> DataFrame:
+    """On a lake copy partitioned by year, also filter the partition column,
+    so whole years are skipped without opening their files."""
+    from tarifflow.sources.tables import PART_YEAR
+    if PART_YEAR not in df.columns or scope.first_year is None:
+        return df
+    if scope.years:
+        wanted = sorted({y - k for y in scope.years for k in range(back + 1)})
+        return df.where(F.col(PART_YEAR).isin(wanted))
+    return df.where(F.col(PART_YEAR).between(scope.first_year - back, scope.last_year))
+
+
 def _cells(scope: RequestScope, *cols) -> DataFrame:
     return scope.cells.select(*cols)
 
@@ -109,7 +121,7 @@ def _join_cells(rows: DataFrame, cells: DataFrame, scope: RequestScope, pairs) -
 
 def _facts_for_cells(tariff_facts: DataFrame, scope: RequestScope,
                      profile: Column) -> DataFrame:
-    facts = (tariff_facts
+    facts = (_prune_years(tariff_facts, scope)
              .where(_month_range(scope, "dataRevrea") & profile)
              .withColumn("Ano", F.year("dataRevrea"))
              .withColumn("_mes", F.month("dataRevrea")))
@@ -201,7 +213,7 @@ def latest_uploads(upload_log: DataFrame) -> DataFrame:
 def latest_versions(upload_log: DataFrame, scope: RequestScope) -> DataFrame:
     """For each listed agent and each of its review dates in the requested
     year, the uploads made at the latest non-draft upload time."""
-    uploads = upload_log.where(_year_range(scope, "dataRevrea"))
+    uploads = _prune_years(upload_log, scope).where(_year_range(scope, "dataRevrea"))
     latest = latest_uploads(uploads).withColumn("_ano", F.year("dataRevrea"))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano_req"))
@@ -280,13 +292,14 @@ def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
     """
     years = scope.requests.select("ano").distinct()
     events = (events_at_latest_date(
-        tariff_events.where(_year_range(scope, "DataVigencia", back=1)), years,
+        _prune_years(tariff_events, scope, back=1)
+        .where(_year_range(scope, "DataVigencia", back=1)), years,
         scope.n_requests)
         .where(C.is_ordinary_event())
         .select(F.col("ano").alias("_req_ano"), F.col("Empresa").alias("_agent"),
                 F.col("DataVigencia").alias("_date"),
                 C.resolution_label().alias("Resolucao")))
-    facts = (tariff_facts
+    facts = (_prune_years(tariff_facts, scope, back=1)
              .where(_year_range(scope, "dataRevrea", back=1) & C.b1_profile()
                     & C.sreag_reported())
              .select("sigla", "dataRevrea", "IdAgente", "idSREAg", "valor"))
@@ -379,7 +392,7 @@ WHERE t.evento = 0 AND {_RESIDENTIAL_B1_SQL}
 def company_petitions(petitions: DataFrame, scope: RequestScope) -> DataFrame:
     """Petition letters of each listed agent whose review date falls in the
     request year."""
-    pet = (petitions.where(_year_range(scope, "DataRevRea"))
+    pet = (_prune_years(petitions, scope).where(_year_range(scope, "DataRevRea"))
            .withColumn("Ano", F.year("DataRevRea")))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano"))

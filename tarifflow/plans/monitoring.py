@@ -183,9 +183,14 @@ FROM tariff_facts
 def facts_in_month(tariff_facts: DataFrame, year: int, month: int) -> DataFrame:
     """All fact rows of one calendar review month, all agents. Written as a
     date range so the filter reaches the Parquet scan."""
+    from tarifflow.sources.tables import PART_YEAR
     start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
-    return tariff_facts.where((F.col("dataRevrea") >= start)
-                              & (F.col("dataRevrea") < F.add_months(start, 1)))
+    facts = tariff_facts
+    if PART_YEAR in facts.columns:
+        facts = facts.where(F.col(PART_YEAR) == year)
+    return (facts.where((F.col("dataRevrea") >= start)
+                        & (F.col("dataRevrea") < F.add_months(start, 1)))
+            .select(*FACT_STORED_COLUMNS))
 
 
 def facts_in_month_sql(year: int, month: int) -> str:
@@ -195,7 +200,7 @@ def facts_in_month_sql(year: int, month: int) -> str:
 
 def profile_facts(tariff_facts: DataFrame, profile) -> DataFrame:
     """Fact rows whose codes all lie in the given profile, codes as stored."""
-    return tariff_facts.where(C.in_profile(profile))
+    return tariff_facts.where(C.in_profile(profile)).select(*FACT_STORED_COLUMNS)
 
 
 def profile_facts_sql(profile) -> str:

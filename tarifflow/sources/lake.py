@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.sources.schemas import SCHEMAS, YEAR_SOURCE
-from tarifflow.sources.tables import conform
-
-PART_YEAR = "part_year"
+from tarifflow.sources.tables import PART_YEAR, conform
 
 
 def partition_column(name: str) -> str:
@@ -35,29 +33,39 @@ def copy_table(df: DataFrame, name: str, out: str, fmt: str = "parquet",
     col, kind = YEAR_SOURCE[name]
     part = partition_column(name)
     if kind == "date":
-        df = df.withColumn(PART_YEAR, F.year(col))
+        df = df.drop(PART_YEAR).withColumn(PART_YEAR, F.year(col))
     (df.write.mode("overwrite").option("maxRecordsPerFile", str(max_records_per_file))
      .partitionBy(part).format(fmt).save(out))
     written = read_copy(df.sparkSession, name, out, fmt).count()
-    read = conform(df.drop(PART_YEAR) if kind == "date" else df, name).count()
+    read = df.count()
     if written != read:
         raise RuntimeError(f"copy of {name}: read {read} rows, wrote {written}")
     return written
 
 
-def read_copy(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a lake copy back with the declared schema and column order.
-    A filter on the year prunes partitions."""
+def read_copy(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+              keep_partition_column: bool = False) -> DataFrame:
+    """Read a lake copy back with the declared schema and column order, the
+    source again. With ``keep_partition_column`` a date-keyed table keeps
+    ``part_year``, which the extracts filter on to prune whole years."""
     declared = SCHEMAS[name]
     col, kind = YEAR_SOURCE[name]
     df = spark.read.format(fmt).load(path)
     if kind == "date":
-        df = df.drop(PART_YEAR)
+        if not keep_partition_column:
+            df = df.drop(PART_YEAR)
     else:
         df = df.withColumn(col, F.col(col).cast(declared[col].dataType))
     return conform(df, name)
 
 
+def read_lake(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The six source tables from a lake folder written by
+    :func:`snapshot_tables`, with their year partition columns kept."""
+    return {name: read_copy(spark, name, f"{root}/{name}", fmt, keep_partition_column=True)
+            for name in YEAR_SOURCE}
+
+
 def snapshot_tables(spark: SparkSession, sources: dict[str, DataFrame], out: str,
                     fmt: str = "parquet") -> DataFrame:
     """Copy each source table to ``{out}/{name}``; one row per table with the

@@ -36,12 +36,20 @@ def check_schema(actual: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+# Partition column of lake copies of date-keyed tables (the date's year).
+PART_YEAR = "part_year"
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Validate ``df`` against the declared schema of ``name`` and select the
-    declared columns in order."""
+    declared columns in order. A lake copy's year partition column is kept
+    after them, so filters on it prune whole partitions."""
     declared = SCHEMAS[name]
     check_schema(df.schema, declared, name)
-    return df.select(*[df[f.name] for f in declared.fields])
+    cols = [df[f.name] for f in declared.fields]
+    if PART_YEAR in df.columns:
+        cols.append(df[PART_YEAR])
+    return df.select(*cols)
 
 
 def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",

@@ -59,3 +59,22 @@ def test_jdbc_reader_partitions_the_scan(spark, data_dir, work_dir):
     assert back.rdd.getNumPartitions() == 4
     assert rows_of(back.toPandas()) == rows_of(src.toPandas())
     assert back.where(F.col("Empresa") > 10).count() == src.where(F.col("Empresa") > 10).count()
+
+
+def test_extracts_over_a_lake_copy_prune_years(spark, data_dir, work_dir):
+    from tarifflow.plans import report as R
+    from tarifflow.sources.requests import plan_requests
+    from tarifflow.sources.tables import read_sources
+
+    tables = read_sources(spark, f"{data_dir}/odd")
+    requests = tables.pop("review_requests")
+    lake.snapshot_tables(spark, tables, work_dir)
+    copies = lake.read_lake(spark, work_dir)
+    scope = plan_requests(requests)
+    direct = R.build_extracts(tables, scope)
+    from_lake = R.build_extracts(copies, scope)
+    for name in R.EXTRACTS:
+        assert from_lake[name].columns == direct[name].columns, name
+        assert rows_of(from_lake[name].toPandas()) == rows_of(direct[name].toPandas()), name
+    plan = from_lake["company_facts"]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "part_year" in plan.split("PartitionFilters: [", 1)[1]
