@@ -50,3 +50,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tarifflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` of source data on
+    ``total_cores`` executor cores.
+
+    * Scan splits of 256 MB above 1 TB of input (128 MB below), so a 100 TB
+      scan is about 400,000 tasks: many waves, each task small enough to
+      stay in memory.
+    * Shuffle partitions: one per GiB of input, at least two per core, at
+      most 50,000. Adaptive execution then coalesces them towards 128 MB and
+      splits skewed ones, so small shuffles (the usual case here: filtered
+      or pre-aggregated rows) do not run as many tiny tasks.
+    * Runtime broadcast of join sides up to 64 MB, decided on measured
+      sizes.
+    """
+    tb = 1 << 40
+    gib = 1 << 30
+    shuffle = max(2 * total_cores, min(input_bytes // gib, 50_000))
+    return {
+        "spark.sql.files.maxPartitionBytes": str((256 if input_bytes > tb else 128) << 20),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    }
