@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.functions import columns as C
+from tarifflow.functions.periods import prune_years, requested_months, requested_years
 from tarifflow.operators.joins import maybe_broadcast
 from tarifflow.plans import extracts as X
 from tarifflow.sources.requests import (RequestScope, cell_is_filled, listed_agent,
@@ -139,7 +140,7 @@ GROUP BY y.request_id, y.pos, y.agent, y.Y
 def b1_events_dropped(tariff_events: DataFrame, scope: RequestScope) -> DataFrame:
     """Per request, agents whose latest acts in the request year and the year
     before include no ordinary one, so the current B1 extract skips them."""
-    events = tariff_events.where(X._year_range(scope, "DataVigencia", back=1))
+    events = tariff_events.where(requested_years(scope, "DataVigencia", back=1))
     latest = X.current_events(events, scope.requests, scope.n_requests)
     return (latest.groupBy("request_id", "Empresa")
             .agg(F.max("DataVigencia").alias("DataVigencia"),
@@ -166,19 +167,14 @@ HAVING count(*) FILTER (WHERE e.TipoEvento IS NULL
 """
 
 
-def _company_facts_with_date(tariff_facts: DataFrame, scope: RequestScope) -> DataFrame:
-    joined = X._facts_for_cells(tariff_facts, scope, C.general_profile())
-    out = [F.col(c) for c in X.FACT_COLUMNS]
-    out[X.FACT_COLUMNS.index("id_UC")] = C.recode_uc("id_UC").alias("id_UC")
-    return joined.select("request_id", "pos", *out, F.col("dataRevrea").alias("_date"))
-
-
 def latest_version_facts(tariff_facts: DataFrame, upload_log: DataFrame,
-                              scope: RequestScope) -> DataFrame:
-    """company_facts rows whose upload time equals the review's latest
-    non-draft upload time (agent and review date as keys)."""
-    facts = _company_facts_with_date(tariff_facts, scope)
-    times = (upload_log.where(X._month_range(scope, "dataRevrea") & C.sets_latest())
+                         scope: RequestScope) -> DataFrame:
+    """company_facts limited to each review's latest non-draft upload time,
+    so every listed agent shows one consistent set of figures. Facts of a
+    review without such a time are dropped; drafts made at that time stay."""
+    facts = X._company_facts(tariff_facts, scope, [F.col("dataRevrea").alias("_date")])
+    times = (prune_years(upload_log, scope)
+             .where(requested_months(scope, "dataRevrea") & C.sets_latest())
              .groupBy(F.col("idagente").alias("_a"), F.col("dataRevrea").alias("_d"))
              .agg(F.max("DatadeRegistro").alias("_t")))
     cond = ((facts["IdAgente"] == times["_a"]) & (facts["_date"] == times["_d"])
@@ -205,26 +201,28 @@ def agent_review_status(sources: dict[str, DataFrame], scope: RequestScope) -> D
     cells = maybe_broadcast(scope.cells.select("request_id", "pos", "idAgente", "ano", "mes"),
                             scope.n_cells)
 
-    facts = (sources["tariff_facts"]
-             .where(X._month_range(scope, "dataRevrea")
+    facts = (prune_years(sources["tariff_facts"], scope)
+             .where(requested_months(scope, "dataRevrea")
                     & (C.general_profile() | C.financial_profile()))
              .groupBy(F.col("IdAgente").alias("_a"), F.year("dataRevrea").alias("_y"),
                       F.month("dataRevrea").alias("_m"))
              .agg(F.count(F.when(C.general_profile(), 1)).alias("facts"),
                   F.count(F.when(C.financial_profile(), 1)).alias("financial")))
 
-    uploads = sources["upload_log"].where(X._year_range(scope, "dataRevrea"))
+    uploads = prune_years(sources["upload_log"], scope).where(
+        requested_years(scope, "dataRevrea"))
     versions = (X.latest_uploads(uploads)
                 .groupBy(F.col("idagente").alias("_a"), F.year("dataRevrea").alias("_y"))
                 .agg(F.count(F.lit(1)).alias("versions")))
 
     prior = (sources["applied_tariffs"]
-             .where(X._year_range(scope, "AnoRef", shift=-1, is_date=False)
+             .where(requested_years(scope, "AnoRef", shift=-1, is_date=False)
                     & C.residential_b1_applied())
              .groupBy(F.col("IdAgente").alias("_a"), (F.col("AnoRef") + 1).alias("_y"))
              .agg(F.count(F.lit(1)).alias("b1_prior")))
 
-    petitions = (sources["petitions"].where(X._year_range(scope, "DataRevRea"))
+    petitions = (prune_years(sources["petitions"], scope)
+                 .where(requested_years(scope, "DataRevRea"))
                  .groupBy(F.col("idAgente").alias("_a"), F.year("DataRevRea").alias("_y"))
                  .agg(F.count(F.lit(1)).alias("petitions")))
 

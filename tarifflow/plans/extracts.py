@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarifflow.functions import columns as C
+from tarifflow.functions.periods import prune_years, requested_months, requested_years
 from tarifflow.operators.joins import join_cells, latest_per_group, maybe_broadcast
 from tarifflow.sources.requests import RequestScope
 from tarifflow.sources.schemas import CODE_COLUMNS
@@ -30,75 +31,6 @@ FACT_COLUMNS = ("sigla", "Ano", "IdAgente", "idSREAg", *CODE_COLUMNS, "valor",
                 "DatadeRegistro")
 
 
-# ---------------------------------------------------------------------------
-# Period pruning
-
-
-def _date(y: int, m: int) -> Column:
-    return F.lit(f"{y:04d}-{m:02d}-01").cast("date")
-
-
-def _any_of(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def _month_range(scope: RequestScope, col: str) -> Column:
-    """Literal date ranges covering every requested review month: one range
-    per month when there are few, else one from the first to the last."""
-    if scope.first_month is None:
-        return F.lit(False)
-    if scope.months:
-        conds = []
-        for y, m in scope.months:
-            y_end, m_end = (y + 1, 1) if m == 12 else (y, m + 1)
-            conds.append((F.col(col) >= _date(y, m)) & (F.col(col) < _date(y_end, m_end)))
-        return _any_of(conds)
-    (y0, m0), (y1, m1) = scope.first_month, scope.last_month
-    y_end, m_end = (y1 + 1, 1) if m1 == 12 else (y1, m1 + 1)
-    return (F.col(col) >= _date(y0, m0)) & (F.col(col) < _date(y_end, m_end))
-
-
-def _year_range(scope: RequestScope, col: str, back: int = 0, shift: int = 0,
-                is_date: bool = True) -> Column:
-    """Literal ranges covering the requested years, each widened ``back``
-    years into the past and moved by ``shift`` years."""
-    if scope.first_year is None:
-        return F.lit(False)
-    if scope.years:
-        wanted = sorted({y + shift - k for y in scope.years for k in range(back + 1)})
-    else:
-        wanted = None
-    if not is_date:
-        if wanted is not None:
-            return F.col(col).isin(wanted)
-        return F.col(col).between(scope.first_year - back + shift, scope.last_year + shift)
-    spans = ([(y, y) for y in wanted] if wanted is not None
-             else [(scope.first_year - back + shift, scope.last_year + shift)])
-    merged: list[list[int]] = []
-    for lo, hi in spans:
-        if merged and lo <= merged[-1][1] + 1:
-            merged[-1][1] = hi
-        else:
-            merged.append([lo, hi])
-    return _any_of([(F.col(col) >= _date(lo, 1)) & (F.col(col) < _date(hi + 1, 1))
-                    for lo, hi in merged])
-
-
-def _prune_years(df: DataFrame, scope: RequestScope, back: int = 0) -> DataFrame:
-    """On a lake copy partitioned by year, also filter the partition column,
-    so whole years are skipped without opening their files."""
-    from tarifflow.sources.tables import PART_YEAR
-    if PART_YEAR not in df.columns or scope.first_year is None:
-        return df
-    if scope.years:
-        wanted = sorted({y - k for y in scope.years for k in range(back + 1)})
-        return df.where(F.col(PART_YEAR).isin(wanted))
-    return df.where(F.col(PART_YEAR).between(scope.first_year - back, scope.last_year))
-
-
 def _cells(scope: RequestScope, *cols) -> DataFrame:
     return scope.cells.select(*cols)
 
@@ -121,8 +53,8 @@ def _join_cells(rows: DataFrame, cells: DataFrame, scope: RequestScope, pairs) -
 
 def _facts_for_cells(tariff_facts: DataFrame, scope: RequestScope,
                      profile: Column) -> DataFrame:
-    facts = (_prune_years(tariff_facts, scope)
-             .where(_month_range(scope, "dataRevrea") & profile)
+    facts = (prune_years(tariff_facts, scope)
+             .where(requested_months(scope, "dataRevrea") & profile)
              .withColumn("Ano", F.year("dataRevrea"))
              .withColumn("_mes", F.month("dataRevrea")))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
@@ -131,14 +63,18 @@ def _facts_for_cells(tariff_facts: DataFrame, scope: RequestScope,
                        [("IdAgente", "_agent"), ("Ano", "_ano"), ("_mes", "_mes_req")])
 
 
+def _company_facts(tariff_facts: DataFrame, scope: RequestScope, extra=()) -> DataFrame:
+    joined = _facts_for_cells(tariff_facts, scope, C.general_profile())
+    out = [F.col(c) for c in FACT_COLUMNS]
+    out[FACT_COLUMNS.index("id_UC")] = C.recode_uc("id_UC").alias("id_UC")
+    return joined.select("request_id", "pos", *out, *extra)
+
+
 def company_facts(tariff_facts: DataFrame, scope: RequestScope) -> DataFrame:
     """Coded facts of each listed agent for the requested review year and
     month that pass the general code profile; afterwards three consumer-unit
     codes are renumbered (the filter sees the stored codes)."""
-    joined = _facts_for_cells(tariff_facts, scope, C.general_profile())
-    out = [F.col(c) for c in FACT_COLUMNS]
-    out[FACT_COLUMNS.index("id_UC")] = C.recode_uc("id_UC").alias("id_UC")
-    return joined.select("request_id", "pos", *out)
+    return _company_facts(tariff_facts, scope)
 
 
 def financial_items(tariff_facts: DataFrame, scope: RequestScope) -> DataFrame:
@@ -213,7 +149,7 @@ def latest_uploads(upload_log: DataFrame) -> DataFrame:
 def latest_versions(upload_log: DataFrame, scope: RequestScope) -> DataFrame:
     """For each listed agent and each of its review dates in the requested
     year, the uploads made at the latest non-draft upload time."""
-    uploads = _prune_years(upload_log, scope).where(_year_range(scope, "dataRevrea"))
+    uploads = prune_years(upload_log, scope).where(requested_years(scope, "dataRevrea"))
     latest = latest_uploads(uploads).withColumn("_ano", F.year("dataRevrea"))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano_req"))
@@ -292,15 +228,15 @@ def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
     """
     years = scope.requests.select("ano").distinct()
     events = (events_at_latest_date(
-        _prune_years(tariff_events, scope, back=1)
-        .where(_year_range(scope, "DataVigencia", back=1)), years,
+        prune_years(tariff_events, scope, back=1)
+        .where(requested_years(scope, "DataVigencia", back=1)), years,
         scope.n_requests)
         .where(C.is_ordinary_event())
         .select(F.col("ano").alias("_req_ano"), F.col("Empresa").alias("_agent"),
                 F.col("DataVigencia").alias("_date"),
                 C.resolution_label().alias("Resolucao")))
-    facts = (_prune_years(tariff_facts, scope, back=1)
-             .where(_year_range(scope, "dataRevrea", back=1) & C.b1_profile()
+    facts = (prune_years(tariff_facts, scope, back=1)
+             .where(requested_years(scope, "dataRevrea", back=1) & C.b1_profile()
                     & C.sreag_reported())
              .select("sigla", "dataRevrea", "IdAgente", "idSREAg", "valor"))
     cond = (facts["IdAgente"] == events["_agent"]) & (facts["dataRevrea"] == events["_date"])
@@ -357,7 +293,7 @@ def prior_b1_tariffs(applied_tariffs: DataFrame, scope: RequestScope) -> DataFra
     each listed agent for the year before the request year. Texts are
     compared ignoring case and trailing spaces and returned as stored."""
     tariffs = applied_tariffs.where(
-        _year_range(scope, "AnoRef", shift=-1, is_date=False)
+        requested_years(scope, "AnoRef", shift=-1, is_date=False)
         & C.residential_b1_applied())
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    (F.col("ano") - 1).alias("_prior"))
@@ -392,7 +328,7 @@ WHERE t.evento = 0 AND {_RESIDENTIAL_B1_SQL}
 def company_petitions(petitions: DataFrame, scope: RequestScope) -> DataFrame:
     """Petition letters of each listed agent whose review date falls in the
     request year."""
-    pet = (_prune_years(petitions, scope).where(_year_range(scope, "DataRevRea"))
+    pet = (prune_years(petitions, scope).where(requested_years(scope, "DataRevRea"))
            .withColumn("Ano", F.year("DataRevRea")))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    F.col("ano").alias("_ano"))
@@ -427,7 +363,7 @@ def chosen_network_years(network_tariffs: DataFrame, scope: RequestScope) -> Dat
     any network-tariff row of the agent (``chosen_year``, null if neither),
     with that year's row count and matching-row count."""
     years = network_year_rows(
-        network_tariffs.where(_year_range(scope, "AnoRef", back=1, is_date=False)))
+        network_tariffs.where(requested_years(scope, "AnoRef", back=1, is_date=False)))
     cells = scope.cells.select("request_id", "pos", "idAgente",
                                F.explode(F.array(F.col("ano"), F.col("ano") - 1)).alias("_yr"))
     cells = maybe_broadcast(cells, 2 * scope.n_cells)
@@ -453,7 +389,7 @@ def current_network_tariffs(network_tariffs: DataFrame, scope: RequestScope) ->
               .select("request_id", "pos", F.col("idAgente").alias("_agent"),
                       F.col("chosen_year").alias("_year")))
     rows = network_tariffs.where(
-        _year_range(scope, "AnoRef", back=1, is_date=False) & C.network_conditions())
+        requested_years(scope, "AnoRef", back=1, is_date=False) & C.network_conditions())
     joined = _join_cells(rows, chosen, scope, [("AGENTE_TAR", "_agent"), ("AnoRef", "_year")])
     return joined.select(
         "request_id", "pos", "AGENTE_TAR", "SAMP_POSTO_TARIFARIO", "SAMP_SUBGRUPO",
