@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarifflow.functions import columns as C
-from tarifflow.plans import extracts as X
+from tarifflow.functions.profiles import DRAFT_VERSION
 from tarifflow.sources.schemas import UPLOAD_LOG
 from tarifflow.streaming.common import read_stream, run_until_caught_up
 
-UPLOAD_COLUMNS = [f.name for f in UPLOAD_LOG.fields]
 LATEST_COLUMNS = ["idComentario", "idagente", "dataRevrea", "versao", "DatadeRegistro"]
 
 PROGRESS_SCHEMA = T.StructType([
@@ -57,35 +56,78 @@ def upload_progress_stream(spark: SparkSession, source: str, out: str, checkpoin
     return run_until_caught_up(writer, checkpoint)
 
 
+_REVIEW_STATE = "latest timestamp_ntz, kept string"
+# Fixed-width text form of upload times in the state, so text order is time order.
+_TIME_TEXT = "%Y-%m-%dT%H:%M:%S.%f"
+_LATEST_OUT = ("idagente int, dataRevrea date, idComentario bigint, versao int, "
+               "DatadeRegistro timestamp_ntz")
+
+
+def _review_latest(key, batches, state):
+    """Per review: fold the new uploads into the kept ones and emit the
+    review's uploads at its latest non-draft time.
+
+    The state keeps the latest time and only the uploads that can still be
+    returned: those at the latest time, and later ones (drafts or uploads
+    without a version) that a later non-draft upload at their time would
+    bring in. Everything older is dropped for good.
+    """
+    import json
+
+    import pandas as pd
+
+    agent, review_date = key
+    rows = []
+    if state.exists:
+        rows = json.loads(state.get[1])
+    for pdf in batches:
+        for ident, version, when in zip(pdf["idComentario"], pdf["versao"],
+                                        pdf["DatadeRegistro"]):
+            rows.append([int(ident), None if pd.isna(version) else int(version),
+                         None if pd.isna(when) else pd.Timestamp(when).strftime(_TIME_TEXT)])
+    finals = [r[2] for r in rows
+              if r[1] is not None and r[1] < DRAFT_VERSION and r[2] is not None]
+    latest = max(finals) if finals else None
+    kept = [r for r in rows if r[2] is not None and (latest is None or r[2] >= latest)]
+    state.update((pd.Timestamp(latest).to_pydatetime() if latest else None, json.dumps(kept)))
+    out = [r for r in kept if latest is not None and r[2] == latest]
+    if out:
+        yield pd.DataFrame({
+            "idagente": [agent] * len(out),
+            "dataRevrea": [review_date] * len(out),
+            "idComentario": [r[0] for r in out],
+            "versao": pd.array([r[1] for r in out], dtype="Int32"),
+            "DatadeRegistro": [pd.Timestamp(r[2]) for r in out],
+        })
+
+
 def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          fmt: str = "parquet", continuous: bool = False,
                          max_files_per_trigger: int | None = None):
     """Keep, per review, the uploads made at its latest non-draft upload time.
 
-    Each micro-batch is first landed under ``{out}/_landing/batch=<id>``
-    (rewritten whole if the batch is replayed). The agents it touches are
-    then recomputed from everything landed for them and their partitions of
-    ``{out}/latest`` are replaced (dynamic partition overwrite); other agents
-    are left in place. Late and out-of-order uploads therefore count in
-    full, and a later non-draft upload replaces the earlier ones of its
-    review.
+    A stateful stream keyed by review (agent and review date) keeps, in the
+    checkpointed state store, only the uploads that can still be returned,
+    so late and out-of-order uploads count in full and nothing is re-read.
+    Each batch emits the complete current uploads of the reviews it touched;
+    they replace those reviews' partitions of ``{out}/latest`` (dynamic
+    partition overwrite), leaving every other review in place. Replaying a
+    batch after a restart writes the same partitions again.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     stream = read_stream(spark, "upload_log", source,
                          max_files_per_trigger=max_files_per_trigger)
-    landing = f"{out}/_landing"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{landing}/batch={batch_id}")
-        touched = (spark.read.schema(UPLOAD_LOG).format(fmt).load(f"{landing}/batch={batch_id}")
-                   .select("idagente").distinct())
-        landed = (spark.read.format(fmt).load(landing)
-                  .where(F.col("batch") <= batch_id).select(*UPLOAD_COLUMNS))
-        history = landed.join(touched, "idagente", "left_semi")
-        latest = X.latest_uploads(history).select(*LATEST_COLUMNS)
-        (latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("idagente").format(fmt).save(f"{out}/latest"))
-
-    writer = stream.writeStream.foreachBatch(merge)
+    latest = (stream.select("idagente", "dataRevrea", "idComentario", "versao", "DatadeRegistro")
+              .groupBy("idagente", "dataRevrea")
+              .applyInPandasWithState(_review_latest, _LATEST_OUT, _REVIEW_STATE,
+                                      "Update", GroupStateTimeout.NoTimeout))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("idagente", "dataRevrea").format(fmt).save(f"{out}/latest"))
+
+    writer = latest.writeStream.outputMode("update").foreachBatch(publish)
     if continuous:
         return writer.option("checkpointLocation", checkpoint).start()
     return run_until_caught_up(writer, checkpoint)
