@@ -83,6 +83,10 @@ def join_cells(big: DataFrame, small: DataFrame, condition, n_small: int,
     if n_small <= (BROADCAST_ROW_LIMIT if limit is None else limit):
         small = F.broadcast(small)
         return big.join(small, condition(big, small), how)
+    if big.isStreaming:
+        # A stream has no stable row positions to salt with; each micro-batch
+        # joins the static side as planned by Spark.
+        return big.join(small, condition(big, small), how)
     salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
     salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     cond = condition(salted_big, salted_small) & (salted_big["_salt"] == salted_small["_salt_s"])

@@ -65,3 +65,16 @@ def test_fact_streams_land_every_row_once(spark, data_dir, work_dir):
     want = X.company_facts(facts, scope)
     got = spark.read.schema(want.schema).parquet(cf_out)
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
+
+
+def test_company_facts_stream_without_broadcast(spark, data_dir, work_dir, monkeypatch):
+    from tarifflow.operators import joins
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    root = f"{data_dir}/sf0.001"
+    facts = read_table(spark, "tariff_facts", f"{root}/tariff_facts.parquet")
+    scope = plan_requests(read_table(spark, "review_requests", f"{root}/review_requests.parquet"))
+    facts.write.parquet(f"{work_dir}/src/drop=0")
+    SF.company_facts_stream(spark, f"{work_dir}/src", scope, f"{work_dir}/out", f"{work_dir}/ck")
+    want = X.company_facts(facts, scope)
+    got = spark.read.schema(want.schema).parquet(f"{work_dir}/out")
+    assert rows_of(got.toPandas()) == rows_of(want.toPandas())
