@@ -122,3 +122,18 @@ def test_report_as_csv_with_headers(spark, data_dir, work_dir):
     assert rows_of(counts.toPandas()) == rows_of(parquet_counts.toPandas())
     header = spark.read.text(f"{work_dir}/company_facts").first()
     assert header is None or header.value.startswith("request_id,pos,sigla")
+
+
+def test_refresh_notices_changed_sources(spark, data_dir, work_dir):
+    from tarifflow.sources.tables import read_table
+    root = f"{data_dir}/sf0.001"
+    sources, requests = _sources(spark, root)
+    store = f"{work_dir}/store"
+    R.refresh_report(spark, sources, requests, store)
+    # New fact files: the same table without its upload versions above 5.
+    sources["tariff_facts"].where("versao <= 5").write.parquet(f"{work_dir}/facts")
+    changed = dict(sources, tariff_facts=read_table(spark, "tariff_facts", f"{work_dir}/facts"))
+    R.refresh_report(spark, changed, requests, store)
+    fresh_dir = f"{work_dir}/fresh"
+    R.run_review_report(spark, changed, requests, fresh_dir)
+    assert _stored(spark, store) == _stored(spark, fresh_dir)
