@@ -299,3 +299,8 @@ def review_upload_delays(spark: SparkSession, root: str) -> DataFrame:
 def tariff_effect_summary(spark: SparkSession, root: str) -> DataFrame:
     from tarifflow.plans.technical_notes import effect_distribution
     return effect_distribution(_read(spark, root, "tariff_events"))
+
+
+def upload_fact_counts(spark: SparkSession, root: str) -> DataFrame:
+    return M.upload_fact_counts(_read(spark, root, "upload_log"),
+                                _read(spark, root, "tariff_facts"))

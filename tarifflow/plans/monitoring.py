@@ -441,3 +441,33 @@ SELECT idagente, dataRevrea, count(*) AS uploads,
        CAST(max(DatadeRegistro) AS DATE) - dataRevrea AS days_to_last
 FROM upload_log GROUP BY idagente, dataRevrea
 """
+
+
+def upload_fact_counts(upload_log: DataFrame, tariff_facts: DataFrame) -> DataFrame:
+    """Every upload of the log with the number of fact rows it carried:
+    facts of the same agent, review date and upload time (repeats counted).
+    An upload without a time, or whose facts are missing, carries 0, so
+    uploads that loaded nothing stand out. Facts are counted per upload key
+    map-side first; the join sees one row per upload."""
+    per_upload = (tariff_facts.where(F.col("DatadeRegistro").isNotNull())
+                  .groupBy(F.col("IdAgente").alias("_a"), F.col("dataRevrea").alias("_d"),
+                           F.col("DatadeRegistro").alias("_t"))
+                  .agg(F.count(F.lit(1)).alias("_n")))
+    cond = ((upload_log["idagente"] == per_upload["_a"])
+            & (upload_log["dataRevrea"] == per_upload["_d"])
+            & (upload_log["DatadeRegistro"] == per_upload["_t"]))
+    return upload_log.join(per_upload, cond, "left").select(
+        "idComentario", "idagente", "dataRevrea", "versao", "DatadeRegistro",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("facts"))
+
+
+UPLOAD_FACT_COUNTS_SQL = """
+SELECT u.idComentario, u.idagente, u.dataRevrea, u.versao, u.DatadeRegistro,
+       coalesce(f.n, 0) AS facts
+FROM upload_log u LEFT JOIN (
+  SELECT IdAgente, dataRevrea, DatadeRegistro, count(*) AS n
+  FROM tariff_facts WHERE DatadeRegistro IS NOT NULL
+  GROUP BY IdAgente, dataRevrea, DatadeRegistro
+) f ON f.IdAgente = u.idagente AND f.dataRevrea = u.dataRevrea
+   AND f.DatadeRegistro = u.DatadeRegistro
+"""
