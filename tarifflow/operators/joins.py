@@ -1,8 +1,11 @@
 """Join operators.
 
-``join_small`` broadcasts a side only after checking its row count against a
-bound; above it the join shuffles, and adaptive execution splits skewed key
-partitions (one agent may hold a large share of the facts).
+A side is broadcast only after its row count has been checked against a
+bound (``maybe_broadcast``). Beyond the bound, ``join_cells`` salts the join
+so a key holding a large share of the big side (one agent may hold a large
+share of the facts) is spread over many tasks, and adaptive execution splits
+whatever skew remains. ``latest_per_group`` keeps the rows at their group's
+maximum, all ties included, without gathering any group in one task.
 """
 
 from __future__ import annotations
@@ -26,13 +29,6 @@ def maybe_broadcast(df: DataFrame, n_rows: int, limit: int | None = None) -> Dat
     return F.broadcast(df) if n_rows <= bound else df
 
 
-def join_small(big: DataFrame, small: DataFrame, on: Column | Sequence[str],
-               n_small: int, how: str = "inner", limit: int | None = None) -> DataFrame:
-    """Join ``big`` with a side of ``n_small`` rows, broadcasting it when the
-    count is within ``limit``."""
-    return big.join(maybe_broadcast(small, n_small, limit), on, how)
-
-
 def latest_per_group(df: DataFrame, keys: Sequence[str], order_col: str,
                      eligible: Column | None = None) -> DataFrame:
     """Rows holding their group's largest ``order_col``, all ties kept.
