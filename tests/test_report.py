@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarifflow import jobs
@@ -63,8 +64,9 @@ def _stored(spark, store):
     return {n: rows_of(spark.read.parquet(f"{store}/{n}").toPandas()) for n in R.EXTRACTS}
 
 
-def test_refresh_equals_fresh_report(spark, data_dir, work_dir):
-    root = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refresh_equals_fresh_report(spark, data_dir, work_dir, folder):
+    root = f"{data_dir}/{folder}"
     sources, requests = _sources(spark, root)
     ids = [r[0] for r in requests.select("request_id").distinct().orderBy("request_id").collect()]
     store = f"{work_dir}/store"
