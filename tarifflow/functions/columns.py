@@ -61,11 +61,12 @@ def normal_text(col: Column | str) -> Column:
     return F.lower(F.rtrim(c))
 
 
-def is_ordinary_event(col: Column | str = "TipoEvento") -> Column:
+def is_ordinary_event(col: Column | str = "TipoEvento",
+                      collation: str = REPORT_COLLATION) -> Column:
     """A tariff act counts as ordinary when its type is null or reads
     ``Ordinário`` under the report's text comparison."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | text_equals(c, P.ORDINARY_EVENT)
+    return c.isNull() | text_equals(c, P.ORDINARY_EVENT, collation)
 
 
 def recode(col: Column | str, mapping: Mapping[int, int]) -> Column:
@@ -108,10 +109,10 @@ def network_conditions() -> Column:
             & in_profile(P.NETWORK_CODE_LISTS))
 
 
-def residential_b1_applied() -> Column:
+def residential_b1_applied(collation: str = REPORT_COLLATION) -> Column:
     """Applied ordinary conventional residential B1 tariff rows."""
     return ((F.col("evento") == P.ORDINARY_TARIFF_EVENTO)
-            & texts_equal(P.RESIDENTIAL_B1_TEXT))
+            & texts_equal(P.RESIDENTIAL_B1_TEXT, collation))
 
 
 def is_draft(col: Column | str = "versao") -> Column:

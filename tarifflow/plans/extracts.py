@@ -216,7 +216,8 @@ def current_events(tariff_events: DataFrame, requests: DataFrame,
 
 
 def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
-                       scope: RequestScope) -> DataFrame:
+                       scope: RequestScope,
+                       collation: str = C.REPORT_COLLATION) -> DataFrame:
     """Residential B1 tariff facts of every agent at its latest ordinary
     tariff act of the request year or the year before, labelled with the act.
 
@@ -224,14 +225,16 @@ def current_b1_tariffs(tariff_facts: DataFrame, tariff_events: DataFrame,
     whose latest act is not ordinary gets nothing, with no fallback to an
     earlier act. Rows are distinct per request, sorted by ``sigla``. Acts,
     facts and the distinct rows are computed once per requested year; the
-    cover sheets are attached last.
+    cover sheets are attached last. ``collation`` decides how the act type
+    is compared with ``Ordinário`` (by default ignoring case and trailing
+    spaces; ``UNICODE_CI_AI_RTRIM`` would also ignore accents).
     """
     years = scope.requests.select("ano").distinct()
     events = (events_at_latest_date(
         prune_years(tariff_events, scope, back=1)
         .where(requested_years(scope, "DataVigencia", back=1)), years,
         scope.n_requests)
-        .where(C.is_ordinary_event())
+        .where(C.is_ordinary_event(collation=collation))
         .select(F.col("ano").alias("_req_ano"), F.col("Empresa").alias("_agent"),
                 F.col("DataVigencia").alias("_date"),
                 C.resolution_label().alias("Resolucao")))
@@ -288,13 +291,15 @@ ORDER BY request_id, sigla NULLS FIRST
 """
 
 
-def prior_b1_tariffs(applied_tariffs: DataFrame, scope: RequestScope) -> DataFrame:
+def prior_b1_tariffs(applied_tariffs: DataFrame, scope: RequestScope,
+                     collation: str = C.REPORT_COLLATION) -> DataFrame:
     """Applied conventional residential B1 tariffs (network and energy) of
     each listed agent for the year before the request year. Texts are
-    compared ignoring case and trailing spaces and returned as stored."""
+    compared under ``collation`` (by default ignoring case and trailing
+    spaces) and returned as stored."""
     tariffs = applied_tariffs.where(
         requested_years(scope, "AnoRef", shift=-1, is_date=False)
-        & C.residential_b1_applied())
+        & C.residential_b1_applied(collation))
     cells = _cells(scope, "request_id", "pos", F.col("idAgente").alias("_agent"),
                    (F.col("ano") - 1).alias("_prior"))
     joined = _join_cells(tariffs, cells, scope, [("IdAgente", "_agent"), ("AnoRef", "_prior")])
