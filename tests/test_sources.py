@@ -78,3 +78,29 @@ def test_extracts_over_a_lake_copy_prune_years(spark, data_dir, work_dir):
         assert rows_of(from_lake[name].toPandas()) == rows_of(direct[name].toPandas()), name
     plan = from_lake["company_facts"]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "part_year" in plan.split("PartitionFilters: [", 1)[1]
+
+
+def test_company_facts_over_jdbc_pushes_the_period(spark, data_dir, work_dir):
+    # Embedded Derby database that only this process sees; no server.
+    from tarifflow.plans import extracts as X
+    from tarifflow.sources.requests import plan_requests
+
+    root = f"{data_dir}/sf0.001"
+    url = f"jdbc:derby:memory:facts{abs(hash(work_dir))};create=true"
+    facts = read_table(spark, "tariff_facts", f"{root}/tariff_facts.parquet")
+    try:
+        facts.write.format("jdbc").option("url", url).option("dbtable", "FACTS").save()
+    except Exception as exc:
+        pytest.skip(f"no embedded JDBC driver available: {exc}")
+    over_jdbc = read_jdbc_table(spark, "tariff_facts", url, "FACTS",
+                                properties={"preferTimestampNTZ": "true"},
+                                partition_column="IdAgente", lower_bound=0,
+                                upper_bound=20000, num_partitions=4)
+    # Same columns and types; JDBC adds its own column metadata.
+    assert over_jdbc.schema.simpleString() == facts.schema.simpleString()
+    scope = plan_requests(read_table(spark, "review_requests",
+                                     f"{root}/review_requests.parquet"))
+    got = X.company_facts(over_jdbc, scope)
+    assert rows_of(got.toPandas()) == rows_of(X.company_facts(facts, scope).toPandas())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters:" in plan and "dataRevrea" in plan.split("PushedFilters:", 1)[1]
