@@ -63,42 +63,52 @@ _LATEST_OUT = ("idagente int, dataRevrea date, idComentario bigint, versao int,
                "DatadeRegistro timestamp_ntz")
 
 
-def _review_latest(key, batches, state):
-    """Per review: fold the new uploads into the kept ones and emit the
-    review's uploads at its latest non-draft time.
-
-    The state keeps the latest time and only the uploads that can still be
-    returned: those at the latest time, and later ones (drafts or uploads
-    without a version) that a later non-draft upload at their time would
-    bring in. Everything older is dropped for good.
+def _review_latest_fn(draft_version: int = DRAFT_VERSION, time_text: str = _TIME_TEXT):
+    """Build the per-review state function.
+
+    It is built here, as a closure over plain values, so Spark ships it to
+    the executors by value: they need pandas, not this package.
     """
-    import json
-
-    import pandas as pd
-
-    agent, review_date = key
-    rows = []
-    if state.exists:
-        rows = json.loads(state.get[1])
-    for pdf in batches:
-        for ident, version, when in zip(pdf["idComentario"], pdf["versao"],
-                                        pdf["DatadeRegistro"]):
-            rows.append([int(ident), None if pd.isna(version) else int(version),
-                         None if pd.isna(when) else pd.Timestamp(when).strftime(_TIME_TEXT)])
-    finals = [r[2] for r in rows
-              if r[1] is not None and r[1] < DRAFT_VERSION and r[2] is not None]
-    latest = max(finals) if finals else None
-    kept = [r for r in rows if r[2] is not None and (latest is None or r[2] >= latest)]
-    state.update((pd.Timestamp(latest).to_pydatetime() if latest else None, json.dumps(kept)))
-    out = [r for r in kept if latest is not None and r[2] == latest]
-    if out:
-        yield pd.DataFrame({
-            "idagente": [agent] * len(out),
-            "dataRevrea": [review_date] * len(out),
-            "idComentario": [r[0] for r in out],
-            "versao": pd.array([r[1] for r in out], dtype="Int32"),
-            "DatadeRegistro": [pd.Timestamp(r[2]) for r in out],
-        })
+
+    def review_latest(key, batches, state):
+        """Per review: fold the new uploads into the kept ones and emit the
+        review's uploads at its latest non-draft time.
+
+        The state keeps the latest time and only the uploads that can still
+        be returned: those at the latest time, and later ones (drafts or
+        uploads without a version) that a later non-draft upload at their
+        time would bring in. Everything older is dropped for good.
+        """
+        import json
+
+        import pandas as pd
+
+        agent, review_date = key
+        rows = []
+        if state.exists:
+            rows = json.loads(state.get[1])
+        for pdf in batches:
+            for ident, version, when in zip(pdf["idComentario"], pdf["versao"],
+                                            pdf["DatadeRegistro"]):
+                rows.append([int(ident), None if pd.isna(version) else int(version),
+                             None if pd.isna(when) else pd.Timestamp(when).strftime(time_text)])
+        finals = [r[2] for r in rows
+                  if r[1] is not None and r[1] < draft_version and r[2] is not None]
+        latest = max(finals) if finals else None
+        kept = [r for r in rows if r[2] is not None and (latest is None or r[2] >= latest)]
+        state.update((pd.Timestamp(latest).to_pydatetime() if latest else None,
+                      json.dumps(kept)))
+        out = [r for r in kept if latest is not None and r[2] == latest]
+        if out:
+            yield pd.DataFrame({
+                "idagente": [agent] * len(out),
+                "dataRevrea": [review_date] * len(out),
+                "idComentario": [r[0] for r in out],
+                "versao": pd.array([r[1] for r in out], dtype="Int32"),
+                "DatadeRegistro": [pd.Timestamp(r[2]) for r in out],
+            })
+
+    return review_latest
 
 
 def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -120,7 +130,7 @@ def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint:
                          max_files_per_trigger=max_files_per_trigger)
     latest = (stream.select("idagente", "dataRevrea", "idComentario", "versao", "DatadeRegistro")
               .groupBy("idagente", "dataRevrea")
-              .applyInPandasWithState(_review_latest, _LATEST_OUT, _REVIEW_STATE,
+              .applyInPandasWithState(_review_latest_fn(), _LATEST_OUT, _REVIEW_STATE,
                                       "Update", GroupStateTimeout.NoTimeout))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -78,3 +78,21 @@ def test_company_facts_stream_without_broadcast(spark, data_dir, work_dir, monke
     want = X.company_facts(facts, scope)
     got = spark.read.schema(want.schema).parquet(f"{work_dir}/out")
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
+
+
+def test_state_function_loads_without_this_package(tmp_path):
+    """Executors get the per-review state function by value: it must load in
+    a Python process that cannot import this package."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    payload = cloudpickle.dumps(SU._review_latest_fn())
+    probe = ("import pickle, sys; f = pickle.loads(sys.stdin.buffer.read()); "
+             "import importlib.util; "
+             "print(callable(f), importlib.util.find_spec('tarifflow') is None)")
+    done = subprocess.run([sys.executable, "-c", probe], input=payload, cwd=tmp_path,
+                          capture_output=True, env={"PATH": "/usr/bin:/bin"}, timeout=120)
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.decode().split() == ["True", "True"]
