@@ -56,59 +56,61 @@ def upload_progress_stream(spark: SparkSession, source: str, out: str, checkpoin
     return run_until_caught_up(writer, checkpoint)
 
 
-_REVIEW_STATE = "latest timestamp_ntz, kept string"
+_AGENT_STATE = "kept string"
 # Fixed-width text form of upload times in the state, so text order is time order.
 _TIME_TEXT = "%Y-%m-%dT%H:%M:%S.%f"
 _LATEST_OUT = ("idagente int, dataRevrea date, idComentario bigint, versao int, "
                "DatadeRegistro timestamp_ntz")
 
 
-def _review_latest_fn(draft_version: int = DRAFT_VERSION, time_text: str = _TIME_TEXT):
-    """Build the per-review state function.
+def _agent_latest_fn(draft_version: int = DRAFT_VERSION, time_text: str = _TIME_TEXT):
+    """Build the per-agent state function.
 
     It is built here, as a closure over plain values, so Spark ships it to
     the executors by value: they need pandas, not this package.
     """
 
-    def review_latest(key, batches, state):
-        """Per review: fold the new uploads into the kept ones and emit the
-        review's uploads at its latest non-draft time.
+    def agent_latest(key, batches, state):
+        """Per agent: fold the new uploads into each review's kept uploads and
+        emit the agent's uploads at each review's latest non-draft time.
 
-        The state keeps the latest time and only the uploads that can still
-        be returned: those at the latest time, and later ones (drafts or
-        uploads without a version) that a later non-draft upload at their
+        For every review the state keeps only the uploads that can still be
+        returned: those at the review's latest time, and later ones (drafts
+        or uploads without a version) that a later non-draft upload at their
         time would bring in. Everything older is dropped for good.
         """
+        import datetime
         import json
 
         import pandas as pd
 
-        agent, review_date = key
-        rows = []
-        if state.exists:
-            rows = json.loads(state.get[1])
+        (agent,) = key
+        reviews = json.loads(state.get[0]) if state.exists else {}
         for pdf in batches:
-            for ident, version, when in zip(pdf["idComentario"], pdf["versao"],
-                                            pdf["DatadeRegistro"]):
-                rows.append([int(ident), None if pd.isna(version) else int(version),
-                             None if pd.isna(when) else pd.Timestamp(when).strftime(time_text)])
-        finals = [r[2] for r in rows
-                  if r[1] is not None and r[1] < draft_version and r[2] is not None]
-        latest = max(finals) if finals else None
-        kept = [r for r in rows if r[2] is not None and (latest is None or r[2] >= latest)]
-        state.update((pd.Timestamp(latest).to_pydatetime() if latest else None,
-                      json.dumps(kept)))
-        out = [r for r in kept if latest is not None and r[2] == latest]
-        if out:
-            yield pd.DataFrame({
-                "idagente": [agent] * len(out),
-                "dataRevrea": [review_date] * len(out),
-                "idComentario": [r[0] for r in out],
-                "versao": pd.array([r[1] for r in out], dtype="Int32"),
-                "DatadeRegistro": [pd.Timestamp(r[2]) for r in out],
-            })
-
-    return review_latest
+            for day, ident, version, when in zip(pdf["dataRevrea"], pdf["idComentario"],
+                                                 pdf["versao"], pdf["DatadeRegistro"]):
+                if pd.isna(when):
+                    continue
+                reviews.setdefault(pd.Timestamp(day).date().isoformat(), []).append(
+                    [int(ident), None if pd.isna(version) else int(version),
+                     pd.Timestamp(when).strftime(time_text)])
+        out = []
+        for day, rows in reviews.items():
+            finals = [r[2] for r in rows if r[1] is not None and r[1] < draft_version]
+            latest = max(finals) if finals else None
+            if latest is not None:
+                rows[:] = [r for r in rows if r[2] >= latest]
+                out.extend([day, *r] for r in rows if r[2] == latest)
+        state.update((json.dumps(reviews),))
+        yield pd.DataFrame({
+            "idagente": pd.array([agent] * len(out), dtype="Int32"),
+            "dataRevrea": [datetime.date.fromisoformat(r[0]) for r in out],
+            "idComentario": pd.array([r[1] for r in out], dtype="Int64"),
+            "versao": pd.array([r[2] for r in out], dtype="Int32"),
+            "DatadeRegistro": [pd.Timestamp(r[3]) for r in out],
+        })
+
+    return agent_latest
 
 
 def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -116,26 +118,27 @@ def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint:
                          max_files_per_trigger: int | None = None):
     """Keep, per review, the uploads made at its latest non-draft upload time.
 
-    A stateful stream keyed by review (agent and review date) keeps, in the
-    checkpointed state store, only the uploads that can still be returned,
-    so late and out-of-order uploads count in full and nothing is re-read.
-    Each batch emits the complete current uploads of the reviews it touched;
-    they replace those reviews' partitions of ``{out}/latest`` (dynamic
-    partition overwrite), leaving every other review in place. Replaying a
-    batch after a restart writes the same partitions again.
+    A stateful stream keyed by agent keeps, in the checkpointed state store,
+    only the uploads that can still be returned for each of the agent's
+    reviews, so late and out-of-order uploads count in full and nothing is
+    re-read. Each batch emits the complete current result of the agents it
+    touched; it replaces those agents' partitions of ``{out}/latest``
+    (dynamic partition overwrite), leaving every other agent in place.
+    Replaying a batch after a restart writes the same partitions again.
+    Uploads without a time can never be at a latest time and are not kept.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     stream = read_stream(spark, "upload_log", source,
                          max_files_per_trigger=max_files_per_trigger)
     latest = (stream.select("idagente", "dataRevrea", "idComentario", "versao", "DatadeRegistro")
-              .groupBy("idagente", "dataRevrea")
-              .applyInPandasWithState(_review_latest_fn(), _LATEST_OUT, _REVIEW_STATE,
+              .groupBy("idagente")
+              .applyInPandasWithState(_agent_latest_fn(), _LATEST_OUT, _AGENT_STATE,
                                       "Update", GroupStateTimeout.NoTimeout))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("idagente", "dataRevrea").format(fmt).save(f"{out}/latest"))
+         .partitionBy("idagente").format(fmt).save(f"{out}/latest"))
 
     writer = latest.writeStream.outputMode("update").foreachBatch(publish)
     if continuous:

@@ -81,14 +81,14 @@ def test_company_facts_stream_without_broadcast(spark, data_dir, work_dir, monke
 
 
 def test_state_function_loads_without_this_package(tmp_path):
-    """Executors get the per-review state function by value: it must load in
+    """Executors get the per-agent state function by value: it must load in
     a Python process that cannot import this package."""
     import subprocess
     import sys
 
     from pyspark import cloudpickle
 
-    payload = cloudpickle.dumps(SU._review_latest_fn())
+    payload = cloudpickle.dumps(SU._agent_latest_fn())
     probe = ("import pickle, sys; f = pickle.loads(sys.stdin.buffer.read()); "
              "import importlib.util; "
              "print(callable(f), importlib.util.find_spec('tarifflow') is None)")
