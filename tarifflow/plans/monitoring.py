@@ -64,11 +64,13 @@ def analyst_activity(upload_log: DataFrame) -> DataFrame:
     """Per analyst login: uploads, drafts, distinct reviews worked on and the
     last upload time. Logins are compared as stored; a missing login is one
     group."""
-    return upload_log.groupBy("usuario").agg(
-        F.count(F.lit(1)).alias("uploads"),
-        F.count(F.when(C.is_draft(), 1)).alias("drafts"),
-        F.count_distinct("idagente", "dataRevrea").alias("reviews"),
-        F.max("DatadeRegistro").alias("last_upload"))
+    per_review = upload_log.groupBy("usuario", "idagente", "dataRevrea").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(C.is_draft(), 1)).alias("_d"),
+        F.max("DatadeRegistro").alias("_t"))
+    return per_review.groupBy("usuario").agg(
+        F.sum("_n").alias("uploads"), F.sum("_d").alias("drafts"),
+        F.count(F.lit(1)).alias("reviews"), F.max("_t").alias("last_upload"))
 
 
 ANALYST_ACTIVITY_SQL = """
@@ -110,13 +112,20 @@ GROUP BY f.IdAgente, f.dataRevrea, f.DatadeRegistro
 
 def profile_coverage(tariff_facts: DataFrame) -> DataFrame:
     """Per agent and review date: fact rows, rows passing each code profile
-    and distinct upload times."""
-    return tariff_facts.groupBy("IdAgente", "dataRevrea").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.count(F.when(C.general_profile(), 1)).alias("general"),
-        F.count(F.when(C.financial_profile(), 1)).alias("financial"),
-        F.count(F.when(C.b1_profile(), 1)).alias("b1"),
-        F.count_distinct("DatadeRegistro").alias("uploads"))
+    and distinct upload times.
+
+    Counted per upload first (combined map-side), then per review, where
+    each non-null upload time is one row: the distinct count needs no
+    row-doubling rewrite."""
+    per_upload = tariff_facts.groupBy("IdAgente", "dataRevrea", "DatadeRegistro").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(C.general_profile(), 1)).alias("_g"),
+        F.count(F.when(C.financial_profile(), 1)).alias("_f"),
+        F.count(F.when(C.b1_profile(), 1)).alias("_b"))
+    return per_upload.groupBy("IdAgente", "dataRevrea").agg(
+        F.sum("_n").alias("facts"), F.sum("_g").alias("general"),
+        F.sum("_f").alias("financial"), F.sum("_b").alias("b1"),
+        F.count("DatadeRegistro").alias("uploads"))
 
 
 PROFILE_COVERAGE_SQL = f"""
@@ -341,9 +350,10 @@ GROUP BY n.AGENTE_TAR, n.AnoRef
 def petitions_by_year(petitions: DataFrame) -> DataFrame:
     """Petition rows and distinct letters per agent and review year; rows
     without a review date form their agent's group with a null year."""
-    return (petitions.groupBy("idAgente", F.year("DataRevRea").alias("Ano"))
-            .agg(F.count(F.lit(1)).alias("petitions"),
-                 F.count_distinct("carta").alias("letters")))
+    per_letter = petitions.groupBy("idAgente", F.year("DataRevRea").alias("Ano"), "carta").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_letter.groupBy("idAgente", "Ano").agg(
+        F.sum("_n").alias("petitions"), F.count("carta").alias("letters"))
 
 
 PETITIONS_BY_YEAR_SQL = """
