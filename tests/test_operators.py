@@ -59,3 +59,29 @@ def test_broadcast_only_below_the_checked_size(spark):
     assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString() or \
         "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_salted_join_spreads_a_hot_key(spark, monkeypatch):
+    """Made-up rows: one key holds a third of the big side. With the
+    broadcast bound at zero and adaptive execution off, only the salt can
+    spread it; no task may get the whole hot key."""
+    from tarifflow.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(30_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2)
+            .cast("int").alias("k"), F.col("id").alias("v"))
+        small = spark.range(1, 502).select(F.col("id").cast("int").alias("k2"))
+        out = joins.join_cells(big, small, lambda b, s: b["k"] == s["k2"], n_small=501)
+        hot = (out.where(F.col("k") == 1).groupBy(F.spark_partition_id().alias("p"))
+               .count().collect())
+        assert sum(r["count"] for r in hot) == 10_000
+        assert len(hot) >= 8
+        assert max(r["count"] for r in hot) <= 10_000 // 4
+        assert out.count() == 30_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
