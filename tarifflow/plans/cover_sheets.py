@@ -52,12 +52,17 @@ def request_cell_summary(review_requests: DataFrame) -> DataFrame:
     """One line per request: validity and how its agent cells are filled."""
     filled = cell_is_filled()
     whole = F.col("idAgente") == F.floor("idAgente")
-    summary = review_requests.groupBy("request_id").agg(
-        F.max("ano").alias("ano"), F.max("mes").alias("mes"),
-        F.count(F.lit(1)).alias("cells"),
-        F.count(F.when(filled, 1)).alias("filled"),
-        F.count_distinct(F.when(filled, listed_agent())).alias("agents"),
-        F.count(F.when(filled & ~whole, 1)).alias("fractional"))
+    # Per sheet and agent first, so the distinct agents are plain rows.
+    per_agent = review_requests.groupBy(
+        "request_id", F.when(filled, listed_agent()).alias("_agent")).agg(
+        F.max("ano").alias("_ano"), F.max("mes").alias("_mes"),
+        F.count(F.lit(1)).alias("_cells"),
+        F.count(F.when(filled, 1)).alias("_filled"),
+        F.count(F.when(filled & ~whole, 1)).alias("_fractional"))
+    summary = per_agent.groupBy("request_id").agg(
+        F.max("_ano").alias("ano"), F.max("_mes").alias("mes"),
+        F.sum("_cells").alias("cells"), F.sum("_filled").alias("filled"),
+        F.count("_agent").alias("agents"), F.sum("_fractional").alias("fractional"))
     return summary.select(
         "request_id", "ano", "mes",
         F.coalesce(request_is_valid(), F.lit(False)).alias("valid"),
