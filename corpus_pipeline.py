@@ -1,2 +1,70 @@
-"""From raw documents to token ids in five stages."""
-STAGES = []
+"""From raw documents to token ids in five stages.
+
+Every stage is a function of ``(spark, docs, folder)``, where ``folder`` holds
+the source tables, and gets what the stage before it kept. All but the last
+return documents with the columns they came with.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarifflow.llm import bpe, mixing, quality, secret_scan, shingle_join
+from tarifflow.llm.tables import read, stored
+from tarifflow.session import new_work_dir
+
+
+def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that the quality rules reject."""
+    return quality.judged(docs, quality.default_vocabulary()).where("kept").select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each group of copies and near copies."""
+    groups = shingle_join.similar_documents(docs)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace every secret in the texts by its kind."""
+    found = secret_scan.with_secrets(docs, new_work_dir(spark, "secret-ledger"))
+    clean = found.withColumn("text", F.when(F.size("secrets") > 0, secret_scan.masked())
+                             .otherwise(F.col("text")))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or leave out documents so that the sources reach their targets.
+    A document that the mix takes in part counts as a whole one if that is half
+    of it or more."""
+    sized = mixing.sized_documents(docs)
+    taken = mixing.taken_words(sized, mixing.source_targets(sized))
+    times = taken.where("size > 0").select(
+        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return (docs.join(times.where("times > 0"), "doc_id")
+            .withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``(doc_id, source, ids)``: the token ids of every document."""
+    return docs.select("doc_id", "source",
+                       bpe.encoded(F.col("text"), bpe.default_vocabulary()).alias("ids"))
+
+
+STAGES = [
+    ("quality rules", keep_good_text),
+    ("n-gram Jaccard join", keep_one_of_each_group),
+    ("secret scans", mask_secrets),
+    ("mixing sources", mix_sources),
+    ("BPE encoding", tokenize),
+]
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table; each result is written and
+    read again, so a stage never repeats the work of those before it."""
+    docs = read(spark, folder, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-").lower())
+    return docs
