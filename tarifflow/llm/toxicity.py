@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from math import log1p
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -35,8 +36,8 @@ SECOND_PERSON = frozenset("""
 """.split())
 NEAR = 5
 
-WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*|]+[^\W\d_]+)+|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+# A word may hide letters behind digits and marks, as in "id1ot" or "st*pid".
+WORD = re.compile(r"[^\W\d_]+(?:[0-9@$!*|]+[^\W\d_]+)*")
 LETTERS = str.maketrans("013457@$!|", "oieastasil")
 REPEATED = re.compile(r"(.)\1+")
 CAPITAL = re.compile(r"[A-ZÀ-ÖØ-Þ]")
@@ -52,36 +53,44 @@ BEGINNINGS = range(3, 9)
 REMEMBERED = 500_000
 
 
+# What a word can be.
+INSULT, SECOND, DISGUISED = 1, 2, 4
+
+
 class Lexicon(dict):
-    """Whether a word is an insult, or starts like one. Remembers its answers."""
+    """What each word is, as a sum of the three marks. Remembers its answers."""
 
     def __init__(self, beginnings: frozenset[str]):
         super().__init__()
         self.beginnings = beginnings
 
-    def __missing__(self, word: str) -> bool:
+    def __missing__(self, word: str) -> int:
+        plain = word.translate(LETTERS)
+        forms = {plain, plain.replace("*", ""), plain.replace("*", "u"), REPEATED.sub(r"\1", plain)}
+        insult = word in INSULTS or any(word[:n] in self.beginnings for n in BEGINNINGS)
+        hidden = not insult and not INSULTS.isdisjoint(forms)
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = word in INSULTS or any(
-            word[:n] in self.beginnings for n in BEGINNINGS)
+        self[word] = found = (INSULT * (insult or hidden) + SECOND * (word in SECOND_PERSON)
+                              + DISGUISED * (hidden or not word.isalpha()))
         return found
 
 
 def measured(text: str, lexicon: Lexicon) -> tuple[float, ...]:
     """The ``FEATURES`` of a text; all 0 for an empty one."""
-    words = WORD.findall(text.lower())
+    words = np.fromiter(map(lexicon.__getitem__, WORD.findall(text.lower())), np.uint8)
     n, chars = max(1, len(words)), max(1, len(text))
-    insults = [i for i, hit in enumerate(map(lexicon.__getitem__, words)) if hit]
-    you = [] if SECOND_PERSON.isdisjoint(words) else [
-        i for i, w in enumerate(words) if w in SECOND_PERSON]
-    around = {i + d for i in you for d in range(-NEAR, NEAR + 1)} if insults else ()
-    odd = [m[0].lower() for m in DISGUISED.finditer(text)]
-    plain = [w.translate(LETTERS).replace("*", "") for w in odd]
-    hidden = sum(w in INSULTS or REPEATED.sub(r"\1", w) in INSULTS for w in plain)
-    capitals = len(CAPITAL.findall(text))
-    return (len(insults) / n, float(len(insults)), float(sum(i in around for i in insults)),
-            len(you) / n, capitals / chars, sum(map(text.count, MARKS)) / chars,
-            float(hidden), len(odd) / n, log1p(len(words)))
+    insult, second = words & INSULT > 0, np.flatnonzero(words & SECOND)
+    insults = np.flatnonzero(insult)
+    near = 0
+    if len(insults) and len(second):
+        after = np.searchsorted(second, insults)
+        gaps = [np.abs(second[np.clip(after - d, 0, len(second) - 1)] - insults) for d in (0, 1)]
+        near = int((np.minimum(*gaps) <= NEAR).sum())
+    odd = words & DISGUISED > 0
+    return (len(insults) / n, float(len(insults)), float(near), len(second) / n,
+            len(CAPITAL.findall(text)) / chars, sum(map(text.count, MARKS)) / chars,
+            float((odd & insult).sum()), odd.sum() / n, log1p(len(words)))
 
 
 def features(docs: DataFrame, beginnings: frozenset[str], text: str = "text") -> DataFrame:
