@@ -166,12 +166,12 @@ def notices(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
 
 def ordinary_paragraphs(docs: DataFrame) -> list[str]:
-    """The first paragraph of up to ``SAMPLE`` documents that don't speak of
-    licences at all, chosen by a hash of their ids."""
-    plain = docs.where(~F.lower(whole_text()).rlike("licen[cs]|spdx|copyright|permission"))
-    rows = plain.orderBy(F.xxhash64("doc_id"), "doc_id").select(
-        F.split_part("text", F.lit("\n"), F.lit(1)).alias("p")).limit(SAMPLE).collect()
-    return [r["p"] for r in rows if r["p"]]
+    """The first paragraph of up to ``SAMPLE`` documents, chosen by a hash of
+    their ids, if it is of usual length and doesn't speak of licences."""
+    first = docs.select("doc_id", F.split_part("text", F.lit("\n"), F.lit(1)).alias("p")).where(
+        F.length("p").between(1, 500) & ~F.lower("p").rlike("licen[cs]|spdx|copyright|permission"))
+    rows = first.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()
+    return [r["p"] for r in rows]
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
