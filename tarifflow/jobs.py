@@ -16,6 +16,7 @@ from tarifflow.plans import cover_sheets as S
 from tarifflow.plans import extracts as X
 from tarifflow.plans import monitoring as M
 from tarifflow.plans import report as R
+from tarifflow.plans import reviews as V
 from tarifflow.sources.schemas import SOURCE_SCHEMAS
 from tarifflow.sources.requests import plan_requests
 from tarifflow.sources.tables import read_table, table_path
@@ -362,3 +363,28 @@ def upload_fact_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every upload of the log with the number of fact rows it carried."""
     return M.upload_fact_counts(_read(spark, root, "upload_log"),
                                 _read(spark, root, "tariff_facts"))
+
+
+def agent_tariff_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent and year, the applied B1 tariff, its change from the year before and
+    the average effect of the year's tariff acts."""
+    return V.agent_tariff_panel(_read(spark, root, "applied_tariffs"),
+                                _read(spark, root, "tariff_events"))
+
+
+def financial_year_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each agent's financial items beside those of the year before."""
+    return V.financial_year_comparison(_read(spark, root, "tariff_facts"),
+                                       _read(spark, root, "upload_log"))
+
+
+def upload_value_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each review between its two latest non-draft uploads."""
+    return V.upload_value_changes(_read(spark, root, "tariff_facts"),
+                                  _read(spark, root, "upload_log"))
+
+
+def review_dossier(spark: SparkSession, root: str) -> DataFrame:
+    """Everything held on each agent and date, in one row."""
+    return V.review_dossier(_read(spark, root, "tariff_facts"), _read(spark, root, "upload_log"),
+                            _read(spark, root, "tariff_events"), _read(spark, root, "petitions"))

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tarifflow.session import DEFAULT_CONF
@@ -33,12 +34,11 @@ def spark() -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8"))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
+    # A folder that the cluster has set already, in its defaults, stays.
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tarifflow-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tarifflow-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
