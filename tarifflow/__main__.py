@@ -15,6 +15,7 @@ import inspect
 import sys
 
 from tarifflow import jobs
+from tarifflow.sources.tables import CSV_OPTIONS
 
 
 def job_names() -> list[str]:
@@ -46,10 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = getattr(jobs, args.job)(spark, args.root)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
-        if args.format == "csv":
-            writer = writer.option("header", "true")
-        writer.save(args.out)
+        options = CSV_OPTIONS if args.format == "csv" else {}
+        result.write.mode("overwrite").format(args.format).options(**options).save(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

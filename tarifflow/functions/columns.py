@@ -127,7 +127,3 @@ def sets_latest(version: Column | str = "versao",
     v = F.col(version) if isinstance(version, str) else version
     t = F.col(time) if isinstance(time, str) else time
     return (v < P.DRAFT_VERSION) & t.isNotNull()
-
-
-def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))

@@ -53,14 +53,9 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order_col: str,
     return out.drop(*renamed.values(), "_latest")
 
 
-def explode_years(df: DataFrame, year_col: str, back: int, out: str = "yr") -> DataFrame:
-    """One row per year from ``year_col - back`` to ``year_col``."""
-    return df.withColumn(out, F.explode(F.sequence(F.col(year_col) - back, F.col(year_col))))
-
-
 # Number of buckets a hot key is spread over when the small side is too large
 # to broadcast.
-SALT_BUCKETS = 32
+SALT_BUCKETS = 64
 
 
 def join_cells(big: DataFrame, small: DataFrame, condition, n_small: int,
@@ -70,20 +65,16 @@ def join_cells(big: DataFrame, small: DataFrame, condition, n_small: int,
 
     ``condition(big, small)`` builds the join condition. Within ``limit`` the
     small side is broadcast and ``big`` is not shuffled. Beyond it the join
-    shuffles, and each big-side row gets a salt (its position modulo
+    shuffles, and each big-side row gets a salt (a hash of its values modulo
     ``buckets``) while the small side is repeated once per salt, so a key
     holding a large share of ``big`` is spread over ``buckets`` tasks
-    instead of one. The salt comes from the row's position in its input
-    split, which is stable when a task is retried.
+    instead of one. A hash works alike for streams and tables and is the same
+    when a task is retried.
     """
     if n_small <= (BROADCAST_ROW_LIMIT if limit is None else limit):
         small = F.broadcast(small)
         return big.join(small, condition(big, small), how)
-    if big.isStreaming:
-        # A stream has no stable row positions to salt with; each micro-batch
-        # joins the static side as planned by Spark.
-        return big.join(small, condition(big, small), how)
-    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
     salted_small = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     cond = condition(salted_big, salted_small) & (salted_big["_salt"] == salted_small["_salt_s"])
     return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_s")

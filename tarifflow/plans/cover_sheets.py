@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tarifflow.functions import columns as C
 from tarifflow.functions.periods import prune_years, requested_months, requested_years
-from tarifflow.operators.joins import maybe_broadcast
 from tarifflow.plans import extracts as X
 from tarifflow.sources.requests import (RequestScope, cell_is_filled, listed_agent,
                                         rejected_requests, request_is_valid)
@@ -203,8 +202,7 @@ def agent_review_status(sources: dict[str, DataFrame], scope: RequestScope) -> D
     joined to the cells, which gives the same numbers as counting the
     extracts' rows without producing them.
     """
-    cells = maybe_broadcast(scope.cells.select("request_id", "pos", "idAgente", "ano", "mes"),
-                            scope.n_cells)
+    cells = scope.cells.select("request_id", "pos", "idAgente", "ano", "mes")
 
     facts = (prune_years(sources["tariff_facts"], scope)
              .where(requested_months(scope, "dataRevrea")

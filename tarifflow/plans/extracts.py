@@ -371,7 +371,6 @@ def chosen_network_years(network_tariffs: DataFrame, scope: RequestScope) -> Dat
         network_tariffs.where(requested_years(scope, "AnoRef", back=1, is_date=False)))
     cells = scope.cells.select("request_id", "pos", "idAgente",
                                F.explode(F.array(F.col("ano"), F.col("ano") - 1)).alias("_yr"))
-    cells = maybe_broadcast(cells, 2 * scope.n_cells)
     cond = (years["AGENTE_TAR"] == cells["idAgente"]) & (years["AnoRef"] == cells["_yr"])
     found = (cells.join(years, cond, "left")
              .groupBy("request_id", "pos", "idAgente")

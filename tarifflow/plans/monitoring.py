@@ -138,11 +138,6 @@ FROM tariff_facts GROUP BY IdAgente, dataRevrea
 """
 
 
-# Largest number of repeated row hashes that is broadcast to filter the fact
-# table; beyond it the candidate rows are found with a shuffled semi join.
-REPEATED_HASH_BROADCAST_LIMIT = 5_000_000
-
-
 def duplicate_fact_rows(tariff_facts: DataFrame) -> DataFrame:
     """Each distinct fact row that occurs more than once, with its number of
     copies. Nulls group together; text is compared exactly.
@@ -150,17 +145,12 @@ def duplicate_fact_rows(tariff_facts: DataFrame) -> DataFrame:
     Grouping by all columns would shuffle the whole fact table. Instead, the
     64-bit hashes of the rows are counted first (8 bytes per row, combined
     map-side), and only rows whose hash occurs more than once -- the
-    repeats plus rare collisions -- are grouped by their full contents. The
-    hash set is broadcast when its checked size allows.
+    repeats plus rare collisions -- are grouped by their full contents.
     """
-    from tarifflow.operators.joins import maybe_broadcast
     hashed = tariff_facts.withColumn("_h", F.xxhash64(*FACT_STORED_COLUMNS))
     repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= 2).select("_h"))
-    n_repeated = repeated.count()
-    candidates = hashed.join(maybe_broadcast(repeated, n_repeated,
-                                             REPEATED_HASH_BROADCAST_LIMIT),
-                             "_h", "left_semi")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     return (candidates.groupBy(*FACT_STORED_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))

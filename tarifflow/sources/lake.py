@@ -6,13 +6,14 @@ declared columns and types. Tables keyed by a date get a partition column
 that year column itself. Reading a copy back through :func:`read_copy` gives
 the source again.
 
-The copy keeps the input partitioning (no shuffle), so no year is gathered
-into one task; ``max_records_per_file`` bounds the size of each file.
+Rows are rebalanced by year before they are written: small years are merged into
+few files, large ones are split over several tasks. ``max_records_per_file``
+bounds the size of each file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.sources.schemas import SCHEMAS, YEAR_SOURCE
@@ -27,20 +28,17 @@ def partition_column(name: str) -> str:
 def copy_table(df: DataFrame, name: str, out: str, fmt: str = "parquet",
                max_records_per_file: int = 5_000_000) -> int:
     """Write one conformed source table to ``out`` partitioned by year, replacing
-    any earlier copy, and return the number of rows written (checked equal
-    to the number read)."""
+    any earlier copy, and return the number of rows, counted as they pass."""
     df = conform(df, name)
     col, kind = YEAR_SOURCE[name]
     part = partition_column(name)
     if kind == "date":
         df = df.drop(PART_YEAR).withColumn(PART_YEAR, F.year(col))
-    (df.write.mode("overwrite").option("maxRecordsPerFile", str(max_records_per_file))
+    passed = Observation()
+    (df.hint("rebalance", F.col(part)).observe(passed, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("maxRecordsPerFile", str(max_records_per_file))
      .partitionBy(part).format(fmt).save(out))
-    written = read_copy(df.sparkSession, name, out, fmt).count()
-    read = df.count()
-    if written != read:
-        raise RuntimeError(f"copy of {name}: read {read} rows, wrote {written}")
-    return written
+    return passed.get["rows"]
 
 
 def read_copy(spark: SparkSession, name: str, path: str, fmt: str = "parquet",

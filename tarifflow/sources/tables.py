@@ -52,6 +52,16 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+# Written and read with these, a text file gives back every text as it was: outer
+# blanks, quotes, line breaks, and empty text apart from null, which is written as
+# \N as database exports do.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "\\N", "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                options: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table from files.

@@ -9,6 +9,9 @@ from tarifflow.plans import extracts as X
 from tarifflow.sources.requests import RequestScope
 from tarifflow.streaming.common import read_stream, run_until_caught_up
 
+# Files that a batch writes for each review year, at most.
+FILES_PER_YEAR = 8
+
 
 def fact_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        fmt: str = "parquet", continuous: bool = False,
@@ -23,7 +26,10 @@ def fact_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     """
     stream = read_stream(spark, "tariff_facts", source,
                          max_files_per_trigger=max_files_per_trigger)
-    landed = stream.withColumn("Ano", F.year("dataRevrea"))
+    # Each year goes to a few tasks, so a backlog does not end in one small file
+    # for every input split and year.
+    part = F.pmod(F.xxhash64(*stream.columns), F.lit(FILES_PER_YEAR))
+    landed = stream.withColumn("Ano", F.year("dataRevrea")).repartition("Ano", part)
     writer = landed.writeStream.format(fmt).partitionBy("Ano").option("path", out)
     if continuous:
         return writer.option("checkpointLocation", checkpoint).start()
@@ -47,10 +53,6 @@ def company_facts_stream(spark: SparkSession, source: str, scope: RequestScope,
     return run_until_caught_up(writer, checkpoint)
 
 
-def read_landed(spark: SparkSession, out: str, schema, fmt: str = "parquet") -> DataFrame:
-    return spark.read.schema(schema).format(fmt).load(out)
-
-
 FACT_INGEST_SQL = """
 SELECT *, CAST(year(dataRevrea) AS INTEGER) AS Ano FROM tariff_facts
 """

@@ -139,3 +139,40 @@ def test_refresh_notices_changed_sources(spark, data_dir, work_dir):
     fresh_dir = f"{work_dir}/fresh"
     R.run_review_report(spark, changed, requests, fresh_dir)
     assert _stored(spark, store) == _stored(spark, fresh_dir)
+
+
+@pytest.mark.parametrize("change", ["sheets", "sources"])
+def test_refresh_after_a_stop_merges_what_it_is_given(spark, data_dir, work_dir, monkeypatch, change):
+    sources, requests = _sources(spark, f"{data_dir}/sf0.001")
+    last = requests.where("ano IS NOT NULL AND mes BETWEEN 1 AND 12").agg(F.max("request_id")).first()[0]
+    store, before, after = f"{work_dir}/store", dict(sources), dict(sources)
+    sheets = requests.where(F.col("request_id") != last) if change == "sheets" else requests
+    if change == "sources":
+        after["petitions"] = sources["petitions"].where("idAgente % 2 = 0")
+
+    def stop(*args):
+        raise InterruptedError("stopped before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(R, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            R.refresh_report(spark, before, sheets, store, sources_version="before")
+    R.refresh_report(spark, after, requests, store,
+                     sources_version="after" if change == "sources" else "before")
+    R.run_review_report(spark, after, requests, f"{work_dir}/fresh")
+    assert _stored(spark, store) == _stored(spark, f"{work_dir}/fresh")
+
+
+def test_csv_output_keeps_every_text(spark, data_dir, work_dir):
+    """Some texts get blanks, quotes, line breaks or nothing at all, for the test."""
+    sources, requests = _sources(spark, f"{data_dir}/odd")
+    odd = F.element_at(F.array(*map(F.lit, ["  both  ", 'a "quote", \\', "two\nlines\r\nthree", "", " "])),
+                       F.pmod(F.xxhash64("resumo"), F.lit(5)).cast("int") + 1)
+    sources["petitions"] = sources["petitions"].withColumn(
+        "carta", F.when(F.col("carta").isNotNull(), odd))
+    R.run_review_report(spark, sources, requests, f"{work_dir}/parquet")
+    R.run_review_report(spark, sources, requests, f"{work_dir}/csv", fmt="csv")
+    for name in R.EXTRACTS:
+        stored = spark.read.parquet(f"{work_dir}/parquet/{name}")
+        text = R._read_back(spark, f"{work_dir}/csv/{name}", stored.schema, "csv")
+        assert stored.count() and stored.exceptAll(text).count() == text.exceptAll(stored).count() == 0
