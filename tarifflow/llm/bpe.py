@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarifflow.llm.tables import read, whole_text
+from tarifflow.llm.tables import kept, read, whole_text
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 LONG = 2_000
 
 # Where blanks are part of tokens, a token can start with one blank, and runs of
@@ -140,14 +140,9 @@ def _composes_apart(text: str, at: int) -> bool:
                + unicodedata.normalize(form, after) for form in ("NFC", "NFD"))
 
 
-_LOADED: dict[str, Codec] = {}
-
-
 def codec(path: str) -> Codec:
-    """One codec for each file and worker process, with what it remembers."""
-    if path not in _LOADED:
-        _LOADED[path] = Codec(path)
-    return _LOADED[path]
+    """The codec of a vocabulary file, with the pieces that it remembers."""
+    return kept(Codec, path)
 
 
 def encoded(text: Column, path: str) -> Column:

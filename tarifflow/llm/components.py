@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tarifflow.llm.tables import stored
 
 
-def _towards_least(edges: DataFrame, upwards: bool) -> DataFrame:
-    """Join neighbours to the least node next to them: those above a node if
-    ``upwards``, else those below it and the node itself."""
+def _neighbours_to_least(edges: DataFrame) -> DataFrame:
+    """Join the greater neighbours of every node to the least node next to it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    around = both if upwards else both.where("b < a")
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    moved = around.join(least, "a")
-    if upwards:
-        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b")))
-    return moved.where("a <> b").distinct()
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    return both.where("b > a").join(least, "a").select(
+        F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _smaller_to_least(edges: DataFrame) -> DataFrame:
+    """Join every node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    return (edges.join(least, "a").select(
+        F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        .where("a <> b").distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -40,6 +41,6 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
-        edges = stored(_towards_least(_towards_least(edges, True), False), "edges")
+        edges = stored(_smaller_to_least(_neighbours_to_least(edges)), "edges")
     least = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(least)

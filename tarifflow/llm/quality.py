@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read, whole_text
+from tarifflow.llm.tables import kept, read, whole_text
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 VOCABULARY = "piece_bpe_32k.model"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, letters_per_token double, byte_share double, "
@@ -110,7 +110,7 @@ def measures(text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf(MEASURES)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fertility = _fertility(vocabulary)
+        fertility = kept(Fertility, vocabulary)
         for texts in batches:
             yield pd.DataFrame([_measure(t, fertility) for t in texts],
                                columns=[m.split()[0] for m in MEASURES.split(", ")])
@@ -118,16 +118,6 @@ def measures(text: Column, vocabulary: str) -> Column:
     return measure(text)
 
 
-_LOADED: dict[str, Fertility] = {}
-
-
-def _fertility(vocabulary: str) -> Fertility:
-    """One vocabulary for each worker process, with the words it has met."""
-    if vocabulary not in _LOADED:
-        _LOADED[vocabulary] = Fertility(vocabulary)
-    return _LOADED[vocabulary]
-
-
 def _measure(text: str, fertility: Fertility) -> tuple:
     words = text.encode().split()
     chars = len(text) - sum(map(text.count, BLANKS))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+_KEPT: dict[tuple, Any] = {}
+
+
+def kept(make: Callable[[str], Any], path: str) -> Any:
+    """``make(path)``, kept by the worker process until it needs another one.
+    Workers serve many tasks, and vocabularies with all the words that they have
+    met are large, so there is one at a time."""
+    if (make, path) not in _KEPT:
+        _KEPT.clear()
+        _KEPT[make, path] = make(path)
+    return _KEPT[make, path]
