@@ -2,9 +2,10 @@
 tables and returns the job's result as a DataFrame.
 
 The tables are read from ``{root}/{name}.parquet`` with declared schemas.
-Jobs that write (the report run, snapshots, streams) place their output in a
-fresh folder below the session's shared checkpoint folder and return what
-they wrote, read back.
+Jobs that write (the report run, snapshots, streams) return what they wrote,
+read back. Given a ``work`` folder they keep output and progress there, and the
+next run with it continues; otherwise they take a fresh folder below the
+session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -249,6 +250,11 @@ def agent_review_status(spark: SparkSession, root: str) -> DataFrame:
     return S.agent_review_status(_sources(spark, root), _scope(spark, root))
 
 
+def latest_versions_ordinals(spark: SparkSession, root: str) -> DataFrame:
+    """latest_versions with the 0-based row index exported beside it, per request."""
+    return X.latest_versions_ordinals(_read(spark, root, "upload_log"), _scope(spark, root))
+
+
 def company_facts_ordinals(spark: SparkSession, root: str) -> DataFrame:
     """company_facts with the 0-based row index exported beside it, per request."""
     return X.company_facts_ordinals(_read(spark, root, "tariff_facts"), _scope(spark, root))
@@ -258,19 +264,18 @@ def company_facts_ordinals(spark: SparkSession, root: str) -> DataFrame:
 # Report runs (write below the shared checkpoint folder)
 
 
-
-def review_report(spark: SparkSession, root: str) -> DataFrame:
+def review_report(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the whole report for every cover sheet; return the row counts."""
-    out = new_work_dir(spark, "review_report")
+    out = work or new_work_dir(spark, "review_report")
     return R.run_review_report(spark, _sources(spark, root),
                                _read(spark, root, "review_requests"), out)
 
 
-def refresh_report_requests(spark: SparkSession, root: str) -> DataFrame:
+def refresh_report_requests(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Merge the report of every cover sheet into a report store (first into
     an empty store, then again, which changes nothing); return the stored
     row counts."""
-    store = new_work_dir(spark, "report_store")
+    store = work or new_work_dir(spark, "report_store")
     sources = _sources(spark, root)
     requests = _read(spark, root, "review_requests")
     R.refresh_report(spark, sources, requests, store)
@@ -281,50 +286,50 @@ def refresh_report_requests(spark: SparkSession, root: str) -> DataFrame:
 # Streams (run until caught up with the files present, then read back)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_work_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
+    base = work or new_work_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def fact_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+def fact_ingest_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Land the fact table's files as a stream into a table partitioned by review year."""
     from tarifflow.streaming.facts import fact_ingest_stream as run
-    out, checkpoint = _stream_dirs(spark, "fact_ingest")
+    out, checkpoint = _stream_dirs(spark, "fact_ingest", work)
     run(spark, table_path(root, "tariff_facts"), out, checkpoint)
     columns = [f.name for f in SOURCE_SCHEMAS["tariff_facts"].fields] + ["Ano"]
     return spark.read.parquet(out).select(*columns)
 
 
-def company_facts_stream(spark: SparkSession, root: str) -> DataFrame:
+def company_facts_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep company_facts of the cover sheets current while fact files arrive."""
     from tarifflow.streaming.facts import company_facts_stream as run
-    out, checkpoint = _stream_dirs(spark, "company_facts_stream")
+    out, checkpoint = _stream_dirs(spark, "company_facts_stream", work)
     scope = _scope(spark, root)
     run(spark, table_path(root, "tariff_facts"), scope, out, checkpoint)
     schema = X.company_facts(_read(spark, root, "tariff_facts"), scope).schema
     return spark.read.schema(schema).parquet(out)
 
 
-def upload_latest_stream(spark: SparkSession, root: str) -> DataFrame:
+def upload_latest_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep each review's uploads at its latest non-draft time as upload files arrive."""
     from tarifflow.streaming import uploads as U
-    out, checkpoint = _stream_dirs(spark, "upload_latest")
+    out, checkpoint = _stream_dirs(spark, "upload_latest", work)
     U.upload_latest_stream(spark, table_path(root, "upload_log"), out, checkpoint)
     return U.read_latest(spark, out)
 
 
-def upload_progress_stream(spark: SparkSession, root: str) -> DataFrame:
+def upload_progress_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running per-review upload counters as upload files arrive."""
     from tarifflow.streaming import uploads as U
-    out, checkpoint = _stream_dirs(spark, "upload_progress")
+    out, checkpoint = _stream_dirs(spark, "upload_progress", work)
     U.upload_progress_stream(spark, table_path(root, "upload_log"), out, checkpoint)
     return U.read_progress(spark, out)
 
 
-def snapshot_source_tables(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_source_tables(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Copy the six source tables into a lake folder partitioned by year."""
     from tarifflow.sources.lake import snapshot_tables
-    out = new_work_dir(spark, "lake")
+    out = work or new_work_dir(spark, "lake")
     return snapshot_tables(spark, _sources(spark, root), out)
 
 

@@ -456,6 +456,25 @@ def company_facts_ordinals(tariff_facts: DataFrame, scope: RequestScope) -> Data
     return numbered.select("request_id", "ordinal", *order)
 
 
+def latest_versions_ordinals(upload_log: DataFrame, scope: RequestScope) -> DataFrame:
+    """latest_versions with its 0-based row index, numbered like that of
+    company_facts."""
+    from tarifflow.operators.ordinals import with_ordinal
+    order = ["pos", "idagente", "versao", "DatadeRegistro"]
+    numbered = with_ordinal(latest_versions(upload_log, scope), "request_id", order)
+    return numbered.select("request_id", "ordinal", *order)
+
+
+LATEST_VERSIONS_ORDINALS_SQL = f"""
+WITH lv AS ({LATEST_VERSIONS_SQL})
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY pos, idagente,
+         versao ASC NULLS FIRST, DatadeRegistro) - 1 AS ordinal,
+       pos, idagente, versao, DatadeRegistro
+FROM lv
+"""
+
+
 COMPANY_FACTS_ORDINALS_SQL = f"""
 WITH cf AS ({COMPANY_FACTS_SQL})
 SELECT request_id,

@@ -82,13 +82,19 @@ def read_jdbc_table(spark: SparkSession, name: str, url: str, table: str,
                     partition_column: str | None = None,
                     lower_bound: int | None = None,
                     upper_bound: int | None = None,
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None,
+                    names: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table from an operational database over JDBC.
 
-    Give ``partition_column`` with its bounds to read in parallel; without them
-    the whole table comes through one connection. Connection details come from
-    the caller.
+    Give ``partition_column`` with its bounds to read in parallel. A small table
+    can come through one connection, if asked for with ``num_partitions=1``.
+    ``names`` gives the declared name of each column that the database calls
+    otherwise, as ``{"BaseTarifária": "BaseTarifaria"}``. Connection details come
+    from the caller.
     """
+    if partition_column is None and num_partitions != 1:
+        raise ValueError("name a partition_column and its bounds, or read through one "
+                         "connection with num_partitions=1")
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
@@ -97,7 +103,7 @@ def read_jdbc_table(spark: SparkSession, name: str, url: str, table: str,
                   .option("lowerBound", str(lower_bound))
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
-    return conform(reader.load(), name)
+    return conform(reader.load().withColumnsRenamed(dict(names or {})), name)
 
 
 def table_path(root: str, name: str, layout: str = "{root}/{name}.parquet") -> str:

@@ -33,128 +33,120 @@ def upload_counters(uploads: DataFrame) -> DataFrame:
         F.max(F.when(~C.is_draft(), F.col("versao"))).alias("last_version"))
 
 
+def _write_changes(out: str, fmt: str):
+    """A sink for the reviews that a batch changed. Each batch has a folder of its
+    own, so a replay after a restart writes the same folder again and reviews that
+    did not change are left alone."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").format(fmt).save(f"{out}/batch={batch_id}")
+    return write
+
+
+def _current(spark: SparkSession, schema: T.StructType, out: str, fmt: str) -> DataFrame:
+    """What the last batch that changed a review wrote of it."""
+    rows = spark.read.schema(schema.add("batch", "long")).format(fmt).load(out)
+    last = rows.groupBy("idagente", "dataRevrea").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["idagente", "dataRevrea", "batch"])
+
+
+def _start(writer, checkpoint: str, continuous: bool):
+    if continuous:
+        return writer.option("checkpointLocation", checkpoint).start()
+    return run_until_caught_up(writer, checkpoint)
+
+
 def upload_progress_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            fmt: str = "parquet", continuous: bool = False,
                            max_files_per_trigger: int | None = None):
-    """Running per-review upload counters.
+    """Running per-review upload counters, read with :func:`read_progress`.
 
-    The counters are a streaming aggregation whose state (one row per
-    review) lives in the checkpoint; late rows update their review's
-    counters. Each batch rewrites the whole counters table at ``out``, so
-    replaying a batch after a restart writes the same table again.
+    The counters are a streaming aggregation whose state (one row per review)
+    lives in the checkpoint; late rows update their review's counters. Each batch
+    writes the counters that it changed.
     """
     stream = read_stream(spark, "upload_log", source,
                          max_files_per_trigger=max_files_per_trigger)
+    writer = (upload_counters(stream).writeStream.outputMode("update")
+              .foreachBatch(_write_changes(out, fmt)))
+    return _start(writer, checkpoint, continuous)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(out)
 
-    writer = (upload_counters(stream).writeStream.outputMode("complete")
-              .foreachBatch(publish))
-    if continuous:
-        return writer.option("checkpointLocation", checkpoint).start()
-    return run_until_caught_up(writer, checkpoint)
-
-
-_AGENT_STATE = "kept string"
-# Fixed-width text form of upload times in the state, so text order is time order.
-_TIME_TEXT = "%Y-%m-%dT%H:%M:%S.%f"
 _LATEST_OUT = ("idagente int, dataRevrea date, idComentario bigint, versao int, "
                "DatadeRegistro timestamp_ntz")
 
 
-def _agent_latest_fn(draft_version: int = DRAFT_VERSION, time_text: str = _TIME_TEXT):
-    """Build the per-agent state function.
+def _review_latest_fn(draft_version: int = DRAFT_VERSION):
+    """Build the per-review state function.
 
     It is built here, as a closure over plain values, so Spark ships it to
     the executors by value: they need pandas, not this package.
     """
 
-    def agent_latest(key, batches, state):
-        """Per agent: fold the new uploads into each review's kept uploads and
-        emit the agent's uploads at each review's latest non-draft time.
+    def review_latest(key, batches, state):
+        """Add the new uploads of a review to the kept ones and return those at
+        its latest non-draft time.
 
-        For every review the state keeps only the uploads that can still be
-        returned: those at the review's latest time, and later ones (drafts
-        or uploads without a version) that a later non-draft upload at their
-        time would bring in. Everything older is dropped for good.
+        The state keeps only the uploads that can still be returned: those at
+        the latest time, and later ones (drafts or uploads without a version)
+        that a later non-draft upload at their time would bring in.
         """
-        import datetime
         import json
 
         import pandas as pd
 
-        (agent,) = key
-        reviews = json.loads(state.get[0]) if state.exists else {}
-        for pdf in batches:
-            for day, ident, version, when in zip(pdf["dataRevrea"], pdf["idComentario"],
-                                                 pdf["versao"], pdf["DatadeRegistro"]):
-                if pd.isna(when):
-                    continue
-                reviews.setdefault(pd.Timestamp(day).date().isoformat(), []).append(
-                    [int(ident), None if pd.isna(version) else int(version),
-                     pd.Timestamp(when).strftime(time_text)])
-        out = []
-        for day, rows in reviews.items():
-            finals = [r[2] for r in rows if r[1] is not None and r[1] < draft_version]
-            latest = max(finals) if finals else None
-            if latest is not None:
-                rows[:] = [r for r in rows if r[2] >= latest]
-                out.extend([day, *r] for r in rows if r[2] == latest)
-        state.update((json.dumps(reviews),))
+        columns = ["idComentario", "versao", "time"]
+        parts = [pd.DataFrame(json.loads(state.get[0]), columns=columns)] if state.exists else []
+        for new in batches:
+            new = new[new["DatadeRegistro"].notna()]
+            parts.append(new.assign(
+                time=new["DatadeRegistro"].astype("datetime64[us]").astype("int64"))[columns])
+        rows = pd.concat([p.astype({"versao": "Int32"}) for p in parts], ignore_index=True)
+        latest = rows["time"][(rows["versao"] < draft_version).fillna(False)].max()
+        if pd.notna(latest):
+            rows = rows[rows["time"] >= latest]
+        state.update((rows.to_json(orient="values"),))
+        found = rows[rows["time"] == latest]
         yield pd.DataFrame({
-            "idagente": pd.array([agent] * len(out), dtype="Int32"),
-            "dataRevrea": [datetime.date.fromisoformat(r[0]) for r in out],
-            "idComentario": pd.array([r[1] for r in out], dtype="Int64"),
-            "versao": pd.array([r[2] for r in out], dtype="Int32"),
-            "DatadeRegistro": [pd.Timestamp(r[3]) for r in out],
-        })
+            "idagente": key[0], "dataRevrea": key[1], "idComentario": found["idComentario"],
+            "versao": found["versao"],
+            "DatadeRegistro": found["time"].astype("int64").astype("datetime64[us]")})
 
-    return agent_latest
+    return review_latest
 
 
 def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          fmt: str = "parquet", continuous: bool = False,
                          max_files_per_trigger: int | None = None):
-    """Keep, per review, the uploads made at its latest non-draft upload time.
-
-    A stateful stream keyed by agent keeps, in the checkpointed state store,
-    only the uploads that can still be returned for each of the agent's
-    reviews, so late and out-of-order uploads count in full and nothing is
-    re-read. Each batch emits the complete current result of the agents it
-    touched; it replaces those agents' partitions of ``{out}/latest``
-    (dynamic partition overwrite), leaving every other agent in place.
-    Replaying a batch after a restart writes the same partitions again.
-    Uploads without a time can never be at a latest time and are not kept.
+    """Keep, per review, the uploads made at its latest non-draft upload time;
+    read them with :func:`read_latest`.
+
+    A stateful stream keyed by review keeps, in the checkpointed state store,
+    only the uploads that can still be returned, so late and out-of-order uploads
+    count in full, nothing is re-read, and the reviews of a large agent spread
+    over all tasks. Each batch writes the reviews that it touched. Uploads without
+    a time can never be at a latest time and are not kept.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     stream = read_stream(spark, "upload_log", source,
                          max_files_per_trigger=max_files_per_trigger)
-    latest = (stream.select("idagente", "dataRevrea", "idComentario", "versao", "DatadeRegistro")
-              .groupBy("idagente")
-              .applyInPandasWithState(_agent_latest_fn(), _LATEST_OUT, _AGENT_STATE,
+    latest = (stream.select(*LATEST_COLUMNS).groupBy("idagente", "dataRevrea")
+              .applyInPandasWithState(_review_latest_fn(), _LATEST_OUT, "kept string",
                                       "Update", GroupStateTimeout.NoTimeout))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("idagente").format(fmt).save(f"{out}/latest"))
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(publish)
-    if continuous:
-        return writer.option("checkpointLocation", checkpoint).start()
-    return run_until_caught_up(writer, checkpoint)
+    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(out, fmt))
+    return _start(writer, checkpoint, continuous)
 
 
 def read_latest(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
     """The current latest uploads kept by :func:`upload_latest_stream`."""
     schema = T.StructType([f for f in UPLOAD_LOG.fields if f.name in LATEST_COLUMNS])
-    return (spark.read.schema(schema).format(fmt).load(f"{out}/latest")
-            .select(*LATEST_COLUMNS))
+    return _current(spark, schema, out, fmt).select(*LATEST_COLUMNS)
 
 
 def read_progress(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.schema(PROGRESS_SCHEMA).format(fmt).load(out)
+    """The current counters kept by :func:`upload_progress_stream`."""
+    schema = T.StructType(list(PROGRESS_SCHEMA.fields))
+    return _current(spark, schema, out, fmt).select(*PROGRESS_SCHEMA.names)
 
 
 UPLOAD_PROGRESS_SQL = """

@@ -61,6 +61,22 @@ def test_jdbc_reader_partitions_the_scan(spark, data_dir, work_dir):
     assert back.where(F.col("Empresa") > 10).count() == src.where(F.col("Empresa") > 10).count()
 
 
+def test_jdbc_reader_maps_column_names(spark, data_dir, work_dir):
+    # Embedded Derby database that only this process sees; no server.
+    url = f"jdbc:derby:memory:names{abs(hash(work_dir))};create=true"
+    src = read_table(spark, "applied_tariffs", f"{data_dir}/sf0.001/applied_tariffs.parquet")
+    try:
+        (src.withColumnRenamed("BaseTarifaria", "BaseTarifária")
+         .write.format("jdbc").option("url", url).option("dbtable", "TARIFFS").save())
+    except Exception as exc:
+        pytest.skip(f"no embedded JDBC driver available: {exc}")
+    back = read_jdbc_table(spark, "applied_tariffs", url, "TARIFFS", num_partitions=1,
+                           names={"BaseTarifária": "BaseTarifaria"})
+    assert rows_of(back.toPandas()) == rows_of(src.toPandas())
+    with pytest.raises(ValueError, match="partition_column"):
+        read_jdbc_table(spark, "applied_tariffs", url, "TARIFFS")
+
+
 def test_extracts_over_a_lake_copy_prune_years(spark, data_dir, work_dir):
     from tarifflow.plans import report as R
     from tarifflow.sources.requests import plan_requests
