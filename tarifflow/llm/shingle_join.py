@@ -50,19 +50,15 @@ def shingle_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
     """The distinct hashes, ascending, of the runs of ``width`` words in each
     text, A-Z lower-cased. A shorter text is one run; one without words is
     empty."""
-    words = [t.encode().lower().split() for t in texts]
-    flat = np.empty(sum(map(len, words)), object)
-    flat[:] = [w for each in words for w in each]
-    hashes, end = pd.util.hash_array(flat, categorize=False), 0
-    for each in words:
-        start, end = end, end + len(each)
-        if not each:
-            yield hashes[:0]
+    for text in texts:  # one by one: the words of a whole batch need much memory
+        words = np.array(text.encode().lower().split(), object)
+        if not len(words):
+            yield np.empty(0, np.uint64)
             continue
-        of = min(width, len(each))
-        runs = np.full(len(each) - of + 1, of, np.uint64)
+        hashes, of = pd.util.hash_array(words, categorize=False), min(width, len(words))
+        runs = np.full(len(words) - of + 1, of, np.uint64)
         for i in range(of):
-            runs = mixed(runs + hashes[start + i:start + i + len(runs)])
+            runs = mixed(runs + hashes[i:i + len(runs)])
         yield np.unique(runs)
 
 
