@@ -5,9 +5,9 @@ by n-grams with its transpose. It is worked out in blocks, and only where a pair
 can still reach the wanted Jaccard similarity:
 
 1. Documents with equal sets of n-grams become one row of the matrix.
-2. The n-grams are dealt by hash into as many column blocks as two similar sets
-   of that size can differ in, plus one. Similar rows then agree in some block,
-   so rows that agree in a block are put into one family.
+2. The n-grams are dealt by hash into column blocks, several times anew. Similar
+   rows have the same least n-grams in some run of neighbouring blocks, so rows
+   that agree in such a run are put into one family.
 3. Within each family, overlap counts are accumulated over blocks of columns,
    and pairs below the bound that follows from their sizes are discarded.
 
@@ -17,7 +17,7 @@ Large families are cut into chunks, and each pair of chunks is a task of its own
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -27,11 +27,15 @@ from pyspark.sql import functions as F
 from tarifflow.llm.components import components
 from tarifflow.llm.tables import read, stored, whole_text
 
-# Column blocks compared for each document. At the similarity asked for, two sets
-# agree in a block with probability 0.37 or more, so all of them miss a link with
-# a probability below 1e-8, and with much less above that similarity.
-BLOCKS = 48
-REPEATS = 5
+# Runs of column blocks compared for each document. Two sets of the similarity asked
+# for agree in a run with probability AGREE or more, so all runs together miss a link
+# with a probability below 1e-8, and with much less above that similarity.
+RUNS = 48
+AGREE = 0.32
+# So many runs come from one dealing of a set. Smaller sets than SMALL would leave most
+# blocks empty and agree by chance; they are dealt anew for every run.
+RUNS_AT_ONCE = 8
+SMALL = 64
 CHUNK = 512
 COLUMNS = 4096
 FEW = 16
@@ -62,45 +66,39 @@ def shingle_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
         yield np.unique(runs)
 
 
-class Bounds:
-    """What follows for sets whose Jaccard similarity is ``percent`` or more."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.edges = [1]
-        while self.edges[-1] < 1 << 40:
-            self.edges.append(max(self.edges[-1] + 1, ceil(self.edges[-1] * 1.5)))
-
-    def blocks(self, size: int) -> list[tuple[int, int]]:
-        """``(class, column blocks)`` for the size class of a set, and for the
-        next one if a similar set can be in it."""
-        at = int(np.searchsorted(self.edges, size, "right"))
-        near = [at] + [at + 1] * (size * 100 // self.percent >= self.edges[at])
-        differ = [2 * (self.edges[c] - 1) * (100 - self.percent) // (100 + self.percent)
-                  for c in near]
-        return [(c, d + 1) for c, d in zip(near, differ) if d]
-
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One number for the content of each column block that isn't empty."""
-        found = []
-        for size_class, blocks in self.blocks(len(shingles)):
-            for repeat in range(min(REPEATS, ceil(BLOCKS / blocks))):
-                at = np.sort(mixed(shingles + np.uint64(repeat))) if repeat else shingles
-                limits = np.arange(min(blocks, BLOCKS) + 1, dtype=np.float64) * (2.0 ** 64 / blocks)
-                ends = np.searchsorted(at, np.minimum(limits, 2.0 ** 64 - 2048).astype(np.uint64))
-                if blocks <= BLOCKS:
-                    ends[-1] = len(at)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(at ^ M1), dtype=np.uint64)])
-                full = np.flatnonzero(ends[1:] > ends[:-1])
-                place = np.uint64((size_class * REPEATS + repeat) * BLOCKS) + full.astype(np.uint64)
-                found.append(mixed(sums[ends[full + 1]] - sums[ends[full]] + mixed(place)))
-        return np.concatenate(found) if found else shingles[:0]
+def run_contents(shingles: np.ndarray, dealings: np.ndarray, runs: int, length: int) -> np.ndarray:
+    """Deal a set into ``runs * length`` column blocks, once for each number in
+    ``dealings`` (ascending, below 64). One number for the least elements of every
+    run of ``length`` blocks that isn't empty."""
+    top = dealings[:, None] << np.uint64(58)
+    dealt = np.sort((mixed(shingles + dealings[:, None]) >> np.uint64(6)) | top, axis=1).ravel()
+    starts = np.arange(runs * length, dtype=np.uint64) * np.uint64(2 ** 58 // (runs * length))
+    at = np.searchsorted(dealt, (top + starts).ravel())
+    full = np.diff(at, append=len(dealt)) > 0
+    least = np.where(full, mixed(dealt[np.minimum(at, len(dealt) - 1)]), np.uint64(0))
+    found = least.reshape(-1, length).sum(1, dtype=np.uint64)
+    return mixed(found[full.reshape(-1, length).any(1)])
+
+
+def candidate_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Numbers of which sets with a Jaccard similarity of ``percent`` or more have
+    one in common. Sets that can be similar to both small and large ones have the
+    keys of both."""
+    length = max(1, int(log(AGREE) / log(min(percent, 99) / 100)))
+    found = [shingles[:0]]
+    if 0 < len(shingles) < SMALL:
+        found.append(run_contents(shingles, np.arange(RUNS, dtype=np.uint64), 1, length))
+    if len(shingles) * 100 >= SMALL * percent:
+        dealings = np.arange(RUNS // RUNS_AT_ONCE, dtype=np.uint64)
+        parts = min(len(dealings), 1 + len(shingles) // 50_000)  # long texts need much memory
+        found += [run_contents(shingles, part, RUNS_AT_ONCE, length)
+                  for part in np.array_split(dealings, parts)]
+    return np.concatenate(found)
 
 
 def signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, node, keys)``: ``node`` is the same for equal sets
-    and ``keys`` has the contents of their column blocks."""
-    bounds = Bounds(percent)
+    and ``keys`` has the contents of their runs of column blocks."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -108,7 +106,7 @@ def signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for s in shingle_sets(rows.text, width):
                 sizes.append(len(s))
                 nodes.append(int(mixed(s).sum(dtype=np.uint64).astype(np.int64)))
-                keys.append(bounds.keys(s).view(np.int64))
+                keys.append(candidate_keys(s, percent).view(np.int64))
             yield pd.DataFrame({"doc_id": rows.doc_id, "n_shingles": sizes, "node": nodes,
                                 "keys": keys})
 
@@ -117,8 +115,8 @@ def signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def families(rows: DataFrame) -> DataFrame:
-    """``(node, component)``: nodes that agree in a column block, directly or
-    through others, have the same component; nodes alone are left out."""
+    """``(node, component)``: nodes that agree in a run of column blocks, directly
+    or through others, have the same component; nodes alone are left out."""
     blocks = rows.select("node", F.explode("keys").alias("key"))
     shared = blocks.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("_most"))
     shared = shared.where("b < _most").drop("_most")

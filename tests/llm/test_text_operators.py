@@ -124,3 +124,14 @@ def test_quality_measures(documents, texts, no_documents):
         assert row.base_failed == (len(words) < 20 or 100 * row.n_repeat_words > 30 * len(words))
         assert not (row.base_failed and row.kept)
     assert quality.judged(no_documents, quality.default_vocabulary()).collect() == []
+
+
+def test_sets_at_the_threshold_share_a_key():
+    rng = np.random.default_rng(2)
+    for percent in (80, 90):
+        for size in (10, 50, 60, 70, 100, 2_000):
+            union = rng.integers(0, 2 ** 64, size, np.uint64)
+            apart = size * (100 - percent) // 100
+            keys = [shingle_join.candidate_keys(s, percent) for s in (union, union[apart:])]
+            assert len(np.intersect1d(*keys))
+    assert not len(shingle_join.candidate_keys(union[:0], 80))
