@@ -19,7 +19,19 @@ from pyspark.sql import functions as F
 from tarifflow.llm.tables import read, whole_text
 from tarifflow.session import new_work_dir
 
-RULES_VERSION = 1
+RULES_VERSION = 2
+
+# A private key with its body: all up to the END line or, if that is missing, the
+# header fields and lines of base64 that follow. Line ends can be escaped, and
+# lines can be quoted or commented out.
+KEY_LINE = r"-----{} [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+BETWEEN = r"""(?:[\s"'>#*|,;+]|\\+[nrt])*+"""
+LINE_END = r"""(?=[ \t"',;]*+(?:[\r\n\\]|\Z))"""
+PRIVATE_KEY = re.compile(
+    KEY_LINE.format("BEGIN")
+    + r"(?:(?:[^-]++|-(?!----))*+" + KEY_LINE.format("END")
+    + rf"|(?:{BETWEEN}[A-Za-z-]++: [^\r\n\\]*+)*+(?:{BETWEEN}[A-Za-z0-9+/]{{24,}}+={{0,2}}+)++"
+    + rf"(?:{BETWEEN}[A-Za-z0-9+/]++(?:={{1,2}}|{LINE_END}))?)?")
 
 # Each kind: a pattern, the group that holds the secret, and its least length.
 RULES = {
@@ -28,7 +40,7 @@ RULES = {
         re.ASCII | re.IGNORECASE), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----"), 0, 0),
+    "private_key": (PRIVATE_KEY, 0, 0),
     "web_token": (re.compile(r"eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}", re.ASCII), 0, 0),
     "code_host": (re.compile(r"\bgh[opsu]_[A-Za-z0-9]{36}\b", re.ASCII), 0, 0),
 }

@@ -91,6 +91,21 @@ def test_secrets_of_made_up_texts():
     assert secret_scan.spans_in("") == []
 
 
+def test_private_keys_are_masked_whole(spark):
+    body = [("Zx9+/kQ" * 10)[i:i + 64] for i in range(6)] + ["Zx9kQ=="]  # a made-up key
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    keys = ["\n".join([begin, *body, end]), "\r\n".join([begin, *fields, *body, end]),
+            "\\n".join([begin, *body, end]), "\n# ".join([begin, *body, end]),
+            "\n".join([begin, *body]), "\n".join([begin, *fields, *body]), " ".join([begin, *body]),
+            "\n".join([begin, *body[:3], "Zx9kQ"]), begin]
+    docs = spark.createDataFrame([(i, f"Before it.\n{key}\nAfter it, text.") for i, key in
+                                  enumerate(keys)], "doc_id long, text string")
+    found = secret_scan.with_secrets(docs, new_work_dir(spark, "test-ledger"))
+    assert {r.text for r in found.select(secret_scan.masked().alias("text")).collect()} == {
+        "Before it.\n[private_key]\nAfter it, text."}
+
+
 def test_ledger_scans_each_text_once(spark):
     ledger = new_work_dir(spark, "test-ledger")
     first = spark.createDataFrame([(1, "token = made-up-1"), (2, "token = made-up-1"), (3, None)],
