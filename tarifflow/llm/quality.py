@@ -4,7 +4,9 @@ Counting rules find texts that are too short or repeat themselves. The
 fertility rules then look at how a public vocabulary cuts the text: prose
 yields many letters for each token and varies the tokens, while shouting,
 symbol noise, tables, encoded data and unknown scripts fall outside the band
-of their language.
+of their language. Words with digits, such as phone numbers, card numbers and
+credentials, say nothing about prose and are left out of the letters per token,
+unless most of the text is made of them.
 """
 
 from __future__ import annotations
@@ -42,10 +44,10 @@ class Band(NamedTuple):
 # the band "" serves every other language.
 BANDS = {
     "": Band(1.4, 0.2, 0.35),
-    "de": Band(1.8, 0.2, 0.35),
-    "en": Band(1.72, 0.2, 0.35),
-    "es": Band(1.65, 0.2, 0.35),
-    "fr": Band(1.65, 0.2, 0.35),
+    "de": Band(1.95, 0.2, 0.35),
+    "en": Band(1.9, 0.2, 0.35),
+    "es": Band(1.72, 0.2, 0.35),
+    "fr": Band(1.7, 0.2, 0.35),
 }
 
 
@@ -77,9 +79,12 @@ class Fertility:
         from sentencepiece import SentencePieceProcessor
         self.model = SentencePieceProcessor(model_file=model_file)
         ids = range(self.model.vocab_size())
+        pieces = [self.model.IdToPiece(i) for i in ids]
         self.is_byte = np.array([self.model.IsByte(i) for i in ids])
-        self.letters = np.array([sum(map(str.isalpha, self.model.IdToPiece(i))) for i in ids])
+        self.letters = np.array([sum(map(str.isalpha, p)) for p in pieces])
         self.letters[self.is_byte] = 0
+        self.has_digit = np.array([any(map(str.isdigit, p)) for p in pieces]) & ~self.is_byte
+        self.begins_word = np.array([p.startswith("\u2581") for p in pieces])
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, words: list[bytes]) -> np.ndarray:
@@ -92,6 +97,18 @@ class Fertility:
             self.known.update((w, np.array(x, np.int32).tobytes()) for w, x in zip(new, coded))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
+    def without_numbers(self, ids: np.ndarray) -> np.ndarray:
+        """The tokens of the words without digits, or all tokens if those are
+        less than half of the words."""
+        digits = self.has_digit[ids]
+        if not digits.any():
+            return ids
+        word = np.cumsum(self.begins_word[ids])
+        numbers = np.bincount(word, digits) > 0
+        if 2 * numbers.sum() > word[-1]:
+            return ids
+        return ids[~numbers[word]]
+
     def measure(self, words: list[bytes]) -> tuple[float, float, float]:
         """Letters per token, share of byte tokens, and entropy of the tokens
         as a share of the most that so many tokens of this vocabulary can have."""
@@ -101,7 +118,8 @@ class Fertility:
         counts = np.unique(ids, return_counts=True)[1]
         entropy = np.log2(len(ids)) - (counts * np.log2(counts)).sum() / len(ids)
         most = np.log2(min(len(ids), len(self.is_byte)))
-        return self.letters[ids].mean(), self.is_byte[ids].mean(), entropy / most if most else 0.0
+        letters = self.letters[self.without_numbers(ids)].mean()
+        return letters, self.is_byte[ids].mean(), entropy / most if most else 0.0
 
 
 def measures(text: Column, vocabulary: str) -> Column:

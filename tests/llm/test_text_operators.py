@@ -141,6 +141,18 @@ def test_quality_measures(documents, texts, no_documents):
     assert quality.judged(no_documents, quality.default_vocabulary()).collect() == []
 
 
+def test_numbers_do_not_spoil_prose(spark):
+    # Made-up people and numbers.
+    clean = ("Please call Anna at +1 (487) 555-7209 or 555-0199 before noon and pay with the card "
+             "4736962573099581 or 4000123412341234 so that we can send the books to your home; "
+             "the account is 00417-99120-5538-21 and the key is 9f8e7d6c5b4a39281706f5e4d3c2b1a0.")
+    table = " ".join(f"row {i} {i * 7919} {i * 104729}" for i in range(30))
+    docs = spark.createDataFrame([(1, clean, "en"), (2, table, "en")],
+                                 "doc_id long, text string, lang string")
+    rows = quality.judged(docs, quality.default_vocabulary()).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, False]
+
+
 def test_sets_at_the_threshold_share_a_key():
     rng = np.random.default_rng(2)
     for percent in (80, 90):
