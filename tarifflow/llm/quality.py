@@ -3,8 +3,8 @@
 Counting rules find texts that are too short or repeat themselves. The
 fertility rules then look at how a public vocabulary cuts the text: prose
 yields many letters for each token and varies the tokens, while shouting,
-symbol noise, tables, encoded data and unknown scripts fall outside the band
-of their language. Words with digits, such as phone numbers, card numbers and
+symbol noise, tables and encoded data fall outside the band of their language
+or, for texts that are not in Latin letters, of their script. Words with digits, such as phone numbers, card numbers and
 credentials, say nothing about prose and are left out of the letters per token,
 unless most of the text is made of them.
 """
@@ -41,15 +41,71 @@ class Band(NamedTuple):
 
 
 # German and English words cut into fewer tokens than Spanish and French ones;
-# the band "" serves every other language.
+# the band "" serves every other language in Latin letters. The vocabulary knows
+# few words, and not all letters, of other scripts: their bands leave a margin of
+# about a third to what ordinary prose measures. "other" stands for the scripts
+# that it mostly cuts into bytes, where only the variety of the tokens tells.
 BANDS = {
     "": Band(1.4, 0.2, 0.35),
     "de": Band(1.95, 0.2, 0.35),
     "en": Band(1.9, 0.2, 0.35),
     "es": Band(1.72, 0.2, 0.35),
     "fr": Band(1.7, 0.2, 0.35),
+    "vi": Band(0.85, 0.2, 0.35),
+    "Arabic": Band(0.55, 0.2, 0.35),
+    "Armenian": Band(0.45, 0.4, 0.35),
+    "Bengali": Band(0.25, 0.4, 0.35),
+    "Cyrillic": Band(1.3, 0.2, 0.35),
+    "Devanagari": Band(0.28, 0.3, 0.35),
+    "Georgian": Band(0.55, 0.2, 0.35),
+    "Greek": Band(0.55, 0.2, 0.35),
+    "Han": Band(0.4, 0.5, 0.35),
+    "Hangul": Band(0.32, 0.45, 0.35),
+    "Hebrew": Band(0.55, 0.2, 0.35),
+    "Kana": Band(0.5, 0.4, 0.35),
+    "Tamil": Band(0.28, 0.3, 0.35),
+    "Thai": Band(0.5, 0.2, 0.35),
+    "other": Band(0.0, 1.0, 0.35),
+    "other unspaced": Band(0.0, 1.0, 0.35),
 }
 
+# Where the letters of a script begin; "" is Latin, None are signs.
+SCRIPTS = (
+    (0x0, ""), (0x370, "Greek"), (0x400, "Cyrillic"), (0x530, "Armenian"), (0x590, "Hebrew"),
+    (0x600, "Arabic"), (0x700, "other"), (0x750, "Arabic"), (0x780, "other"), (0x8A0, "Arabic"),
+    (0x900, "Devanagari"), (0x980, "Bengali"), (0xA00, "other"), (0xB80, "Tamil"), (0xC00, "other"),
+    (0xE00, "Thai"), (0xE80, "other unspaced"), (0x10A0, "Georgian"), (0x1100, "Hangul"),
+    (0x1200, "other"), (0x1780, "other unspaced"), (0x1800, "other"), (0x1D00, ""), (0x1F00, "Greek"),
+    (0x2000, None), (0x3040, "Kana"), (0x3100, "Han"), (0x3130, "Hangul"), (0x3190, None),
+    (0x3400, "Han"), (0xA000, "other"), (0xAC00, "Hangul"), (0xD7B0, None), (0xF900, "Han"),
+    (0xFB00, None), (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFE00, None), (0xFE70, "Arabic"),
+    (0xFF00, None), (0x20000, "Han"), (0x323B0, None))
+SCRIPT_STARTS = np.array([start for start, _ in SCRIPTS], np.uint32)
+# Scripts that put no blanks between words; two characters count as a word.
+UNSPACED = {"Han", "Kana", "Thai", "other unspaced"}
+
+
+def main_script(text: str) -> str:
+    """The script of most letters of a text, "" for Latin or none."""
+    if text.isascii():
+        return ""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    others = codes[codes >= SCRIPT_STARTS[1]]
+    if not len(others):
+        return ""
+    latin = codes[codes < SCRIPT_STARTS[1]]
+    lower = latin | 32
+    counts = {"": int(((lower >= 97) & (lower <= 122) | (latin >= 0xC0)).sum())}
+    ranges, times = np.unique(np.searchsorted(SCRIPT_STARTS, others, "right") - 1, return_counts=True)
+    for i, n in zip(ranges.tolist(), times.tolist()):
+        if (name := SCRIPTS[i][1]) is not None:
+            counts[name] = counts.get(name, 0) + n
+    return max(counts, key=counts.__getitem__)
+
+
+def base_failed(n_words: int, n_repeat_words: int) -> bool:
+    return n_words < 20 or 100 * n_repeat_words > 30 * n_words
+
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     """How many words lie in a run of ``window`` words that the text has twice
@@ -123,15 +179,17 @@ class Fertility:
 
 
 def measures(text: Column, vocabulary: str) -> Column:
-    """A struct of the measures of a text; null counts as empty, and an empty
-    text measures 0 throughout."""
+    """A struct of the measures of a text, its main script, and whether it fails
+    the counting rules when characters stand for words in scripts without blanks.
+    Null counts as empty, and an empty text measures 0 throughout."""
+    kind = f"{MEASURES}, script string, failed boolean"
 
-    @F.pandas_udf(MEASURES)
+    @F.pandas_udf(kind)
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fertility = kept(Fertility, vocabulary)
         for texts in batches:
             yield pd.DataFrame([_measure(t, fertility) for t in texts],
-                               columns=[m.split()[0] for m in MEASURES.split(", ")])
+                               columns=[m.split()[0] for m in kind.split(", ")])
 
     return measure(text)
 
@@ -140,8 +198,14 @@ def _measure(text: str, fertility: Fertility) -> tuple:
     words = text.encode().split()
     chars = len(text) - sum(map(text.count, BLANKS))
     lines = [line for line in text.split("\n") if line.strip(BLANKS)]
+    repeated, script = repeated_words(words), main_script(text)
+    if script in UNSPACED:
+        signs = [c.encode() for c in "".join(text.split())]
+        failed = base_failed(len(signs) // 2, repeated_words(signs) // 2)
+    else:
+        failed = base_failed(len(words), repeated)
     return (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-            repeated_words(words), *fertility.measure(words))
+            repeated, *fertility.measure(words), script, failed)
 
 
 def judged(docs: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS,
@@ -150,8 +214,10 @@ def judged(docs: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS,
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated
     runs. ``kept``: not ``base_failed``, and the fertility measures lie within
-    the band of the document's language, or the band ``""`` where the language
-    is null or has none. Columns of the same names in the input are replaced.
+    the band of the document's main script or, in Latin letters, of its language;
+    the band ``""`` serves where there is none. Texts in scripts without blanks
+    between words can be kept although ``base_failed`` finds too few words: for
+    ``kept``, two of their characters count as a word. Columns of the same names in the input are replaced.
     """
     found = docs.withColumn("_m", measures(whole_text(text), vocabulary))
     m = F.col("_m")
@@ -163,12 +229,13 @@ def judged(docs: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS,
                 & (m["token_entropy"] >= band.least_entropy_share))
 
     fits = within(bands[""])
+    key = F.when(m["script"] == "", F.col(lang)).otherwise(m["script"])
     for name, band in bands.items():
         if name:
-            fits = F.when(F.col(lang) == name, within(band)).otherwise(fits)
+            fits = F.when(key == name, within(band)).otherwise(fits)
     names = [x.split()[0] for x in MEASURES.split(", ")]
     return found.withColumns({n: m[n] for n in names}
-                             | {"base_failed": failed, "kept": ~failed & fits}).drop("_m")
+                             | {"base_failed": failed, "kept": ~m["failed"] & fits}).drop("_m")
 
 
 def default_vocabulary() -> str:

@@ -153,6 +153,45 @@ def test_numbers_do_not_spoil_prose(spark):
     assert [r.kept for r in rows] == [True, False]
 
 
+def test_clean_prose_in_every_script(spark):
+    prose = {
+        "Greek": "Η βιβλιοθήκη της πόλης ανοίγει κάθε μέρα στις εννέα. Οι επισκέπτες μπορούν να "
+                 "δανειστούν βιβλία για τρεις εβδομάδες και να διαβάσουν εφημερίδες στη μεγάλη αίθουσα.",
+        "Cyrillic": "Міська бібліотека відкривається щодня о дев'ятій годині. Відвідувачі можуть брати "
+                    "книжки на три тижні та читати газети у великій залі на першому поверсі будинку.",
+        "Armenian": "Քաղաքի գրադարանը բացվում է ամեն օր ժամը իննին։ Այցելուները կարող են գրքեր վերցնել "
+                    "երեք շաբաթով և թերթեր կարդալ մեծ դահլիճում։ Այնտեղ կա նաև սենյակ երեխաների համար։",
+        "Hebrew": "הספרייה העירונית נפתחת בכל יום בשעה תשע. המבקרים יכולים לשאול ספרים לשלושה שבועות "
+                  "ולקרוא עיתונים באולם הגדול שבקומה הראשונה של הבניין הישן.",
+        "Arabic": "تفتح مكتبة المدينة كل يوم في الساعة التاسعة. يمكن للزوار استعارة الكتب لمدة ثلاثة "
+                  "أسابيع وقراءة الصحف في القاعة الكبيرة في الطابق الأول من المبنى القديم.",
+        "Devanagari": "शहर का पुस्तकालय हर दिन सुबह नौ बजे खुलता है। पाठक तीन हफ्ते के लिए किताबें ले जा "
+                      "सकते हैं और पहली मंजिल के बड़े कमरे में अखबार पढ़ सकते हैं।",
+        "Bengali": "শহরের গ্রন্থাগার প্রতিদিন সকাল নয়টায় খোলে। পাঠকেরা তিন সপ্তাহের জন্য বই নিতে পারেন এবং "
+                   "বড় ঘরে বসে খবরের কাগজ পড়তে পারেন। সেখানে শিশুদের জন্য আলাদা ঘর আছে।",
+        "Tamil": "நகர நூலகம் தினமும் காலை ஒன்பது மணிக்குத் திறக்கும். வாசகர்கள் மூன்று வாரங்களுக்குப் புத்தகங்களை "
+                 "எடுத்துச் செல்லலாம், பெரிய அறையில் செய்தித்தாள் படிக்கலாம். அங்கே குழந்தைகளுக்கு ஒரு தனி அறை உண்டு.",
+        "Georgian": "ქალაქის ბიბლიოთეკა ყოველდღე ცხრა საათზე იღება. მკითხველს შეუძლია წიგნები სამი კვირით "
+                    "წაიღოს და დიდ დარბაზში გაზეთები წაიკითხოს. იქ ბავშვებისთვის ცალკე ოთახიც არის.",
+        "Hangul": "시립 도서관은 매일 아침 아홉 시에 문을 연다. 방문객은 책을 삼 주 동안 빌릴 수 있고 "
+                  "일 층의 큰 방에서 신문을 읽을 수 있다. 어린이를 위한 방도 따로 있다.",
+        "Han": "市立圖書館每天早上九點開門。讀者可以借書三個星期，也可以在一樓的大廳裡看報紙。"
+               "那裡還有一個給孩子們的房間，週末常常有人來講故事。",
+        "Kana": "市の図書館は毎日九時に開きます。利用者は本を三週間借りることができ、"
+                "一階の大きな部屋で新聞を読むこともできます。子供のための部屋もあります。",
+        "Thai": "ห้องสมุดของเมืองเปิดทุกวันตอนเก้าโมงเช้า ผู้อ่านยืมหนังสือได้สามสัปดาห์ "
+                "และอ่านหนังสือพิมพ์ในห้องใหญ่ชั้นล่างได้ มีห้องสำหรับเด็กด้วย",
+        "other": "ఉదయం సముద్రం మీద సూర్యుడు ఉదయించాడు, మత్స్యకారులు నిండిన వలలతో ఓడరేవుకు తిరిగి వచ్చారు. "
+                 "పిల్లలు చేపలను చూడటానికి పరుగెత్తారు, మహిళలు భోజనం సిద్ధం చేస్తూ వాతావరణం గురించి మాట్లాడారు.",
+    }
+    assert {s: quality.main_script(t) for s, t in prose.items()} == {s: s for s in prose}
+    rows = [(s, t, None) for s, t in prose.items()] + [("short", "你好，世界。", None),
+                                                       ("repeated", "今天天气很好我们去" * 20, "zh")]
+    docs = spark.createDataFrame(rows, "name string, text string, lang string")
+    found = quality.judged(docs, quality.default_vocabulary())
+    assert {r.name for r in found.where("kept").collect()} == set(prose)
+
+
 def test_sets_at_the_threshold_share_a_key():
     rng = np.random.default_rng(2)
     for percent in (80, 90):
