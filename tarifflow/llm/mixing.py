@@ -6,7 +6,9 @@ whose share of the targets the ``i``-th golden-ratio point falls into, so any
 stretch of the mix, however short, holds the sources in their proportions. The
 documents of a source are shuffled and cut into blocks of one slot's length,
 and the source's ``r``-th slot takes its ``r``-th block, starting over when all
-blocks have been taken.
+blocks have been taken. What a source still lacks after its slots, which can be all
+of a small one, is spread over the mix as remainders, and its last block is cut
+where the target is met.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,32 +88,58 @@ def placed(sized: DataFrame, seed: int = 0) -> DataFrame:
             .drop("_at", "_cell", "_source", "_in", "_offset", "_before"))
 
 
-def schedule(targets: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame:
-    """``(slot, source, rank)``: the source of every slot of the mix and how
-    many of the source's slots come before it."""
+def schedule(targets: DataFrame, slot_words: int = SLOT_WORDS,
+             most_repeats: int = 2) -> DataFrame:
+    """``(slot, source, rank, block, upto)``: the blocks of every slot of the mix.
+
+    ``rank`` counts the blocks that the source has taken before. ``upto`` is where
+    in the source's words the taking ends: before the end of the block only for
+    the last one. A slot has one block of its source, or none if that has met its
+    target, and the remainders of other sources that fall there.
+    """
     spark = targets.sparkSession
-    rows = [r for r in targets.collect() if r["target"] > 0]
+    rows = [r for r in targets.collect() if r["target"] > 0 and r["source_size"] > 0]
     total = sum(r["target"] for r in rows)
-    slots = round(total / slot_words)
-    upto = np.cumsum([r["target"] / total for r in rows]).tolist() if rows else []
+    slots = max(1, round(total / slot_words)) if rows else 0
+    shares = np.cumsum([r["target"] / total for r in rows])[:-1] if rows else np.zeros(0)
+
+    @F.pandas_udf("int")
+    def owner(points: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(shares, points, "right"))
+
     point = F.pmod((F.col("slot") + 0.5) * F.lit(GOLDEN), F.lit(1.0))
-    number: Column = F.lit(len(rows) - 1)
-    for i in reversed(range(len(rows) - 1)):
-        number = F.when(point < upto[i], i).otherwise(number)
     stretch = max(1, slots // 1000)
     laid = spark.range(slots).select(
         F.col("id").alias("slot"), F.floor(F.col("id") / stretch).alias("_stretch")
-    ).withColumn("_source", number)
+    ).withColumn("_source", owner(point))
     before = Window.partitionBy("_source").orderBy("_stretch").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = laid.groupBy("_source", "_stretch").count().withColumn(
+    counts = laid.groupBy("_source", "_stretch").count()
+    offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     within = Window.partitionBy("_source", "_stretch").orderBy("slot")
-    names = spark.createDataFrame([(i, r["source"]) for i, r in enumerate(rows)],
-                                  "_source int, source string")
-    return (laid.withColumn("_rank", F.row_number().over(within) - 1)
-            .join(offsets, ["_source", "_stretch"]).join(F.broadcast(names), "_source")
-            .select("slot", "source", (F.col("_rank") + F.col("_offset")).alias("rank")))
+    ranked = (laid.withColumn("_rank", F.row_number().over(within) - 1)
+              .join(offsets, ["_source", "_stretch"])
+              .select("slot", "_source", (F.col("_rank") + F.col("_offset")).alias("rank")))
+
+    wanted = []
+    for i, r in enumerate(rows):
+        size, words = r["source_size"], min(round(r["target"]), most_repeats * r["source_size"])
+        blocks = -(-size // slot_words)
+        needed = words // size * blocks + -(-(words % size) // slot_words)
+        wanted.append((i, r["source"], size, words, blocks, needed))
+    sources = spark.createDataFrame(wanted, "_source int, source string, _size long, _words long, "
+                                            "_blocks long, _needed long")
+    given = counts.groupBy("_source").agg(F.sum("count").alias("_given"))
+    lacking = (sources.join(given, "_source", "left")
+               .withColumn("_given", F.coalesce("_given", F.lit(0))).where("_needed > _given")
+               .select("_source", F.explode(F.sequence("_given", F.col("_needed") - 1)).alias("rank")))
+    place = F.pmod(F.xxhash64("_source", "rank"), F.lit(max(1, slots)))
+    everything = ranked.unionByName(lacking.withColumn("slot", place))
+    done = F.floor(F.col("rank") / F.col("_blocks")) * F.col("_size")
+    return (everything.join(F.broadcast(sources), "_source").where("rank < _needed")
+            .select("slot", "source", "rank", F.pmod("rank", "_blocks").alias("block"),
+                    F.least("_size", F.col("_words") - done).alias("upto")))
 
 
 def mix(sized: DataFrame, targets: DataFrame, slot_words: int = SLOT_WORDS,
@@ -120,25 +149,21 @@ def mix(sized: DataFrame, targets: DataFrame, slot_words: int = SLOT_WORDS,
 
     ``sized`` has ``doc_id``, ``source`` and ``size`` in words. Documents
     without words are never taken. The same documents and seed give the same
-    mix, whatever their order or partitioning. The last block of a source can
-    be shorter than a slot. A source is gone through ``most_repeats`` times at
-    most; should its slots ask for more, the last ones stay empty.
+    mix, whatever their order or partitioning. Every source gets its target to
+    the word, but is gone through ``most_repeats`` times at most. The last block
+    of a source can be shorter than a slot, and a slot with remainders of small
+    sources is longer.
     """
-    sizes = targets.select(
-        F.col("source").alias("_of"),
-        F.ceil(F.col("source_size") / slot_words).alias("blocks")).where("blocks > 0")
-    slots = (schedule(targets, slot_words).withColumnRenamed("source", "_source")
-             .join(F.broadcast(sizes), F.col("_source").eqNullSafe(F.col("_of")))
-             .where(F.col("rank") < most_repeats * F.col("blocks"))
-             .select("slot", "_source", F.pmod("rank", "blocks").alias("_block")))
+    slots = schedule(targets, slot_words, most_repeats).select(
+        "slot", F.col("source").alias("_source"), F.col("block").alias("_block"), "upto")
     end = F.col("start") + F.col("size")
     pieces = (placed(sized.select("doc_id", "source", "size").where("size > 0"), seed)
               .withColumn("block", F.explode(F.sequence(
                   F.floor(F.col("start") / slot_words), F.floor((end - 1) / slot_words)))))
     first = F.greatest(F.col("start"), F.col("block") * slot_words)
-    last = F.least(end, (F.col("block") + 1) * slot_words)
+    last = F.least(end, (F.col("block") + 1) * slot_words, F.col("upto"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    return pieces.join(slots, same).select(
+    return pieces.join(slots, same).where(last > first).select(
         "slot", "doc_id", "source", (first - F.col("start")).alias("first"),
         (last - first).alias("words"))
 

@@ -76,6 +76,17 @@ def test_mix_reaches_targets(spark, documents, no_documents):
     assert mixing.source_targets(mixing.sized_documents(no_documents)).collect() == []
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "large", 1_000) for i in range(300)]
+    rows += [(1_000 + i, f"small {i // 2}", 20 + i % 90) for i in range(1_200)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for part in (sized, sized.where("doc_id = 1007")):
+        targets = mixing.source_targets(part)
+        taken = {r.source: r.taken for r in mixing.taken_words(part, targets)
+                 .groupBy("source").agg({"taken": "sum"}).toDF("source", "taken").collect()}
+        assert all(abs(taken[t.source] - t.target) <= 1 for t in targets.collect())
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     rng = np.random.default_rng(1)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(300, 8)).round(1)]
