@@ -1,6 +1,6 @@
 """Find licence notices in documents and name their licence family.
 
-Every paragraph goes through a logistic regression on word pairs, trained on
+Every line, and every run of neighbouring lines as one paragraph, goes through a logistic regression on word pairs, trained on
 the usual wording of each family and on ordinary paragraphs as the class
 ``unknown``. A family counts only if its probability beats what held-out ordinary
 paragraphs reach. The closest wording of the family then confirms the finding or
@@ -75,6 +75,11 @@ WORDS = re.compile(r"\w+(?:[.-]\w+)*")
 # Paragraphs of the corpus that stand for ordinary text, at most.
 SAMPLE = 2_000
 CONFIRMED = 0.75
+# Marks that begin or end the lines of comments in source files.
+COMMENT = re.compile(r"^\s*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--|%+|>+|\.\.|rem\b|dnl\b)?\s*|\s*(?:\*+/|-->)?\s*$",
+                     re.IGNORECASE)
+# Lines joined to one notice, at most; the usual ones wrap over fewer.
+WRAPPED = 12
 
 
 def pairs(text: str) -> list[tuple[str, str]]:
@@ -96,6 +101,12 @@ class Model(NamedTuple):
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
+    def may_begin(self, line: str) -> bool:
+        """Whether a line has two neighbouring words of a notice, or is so short
+        that they can be cut apart by its end."""
+        found = pairs(line)
+        return len(found) < 2 or not self.columns.keys().isdisjoint(found)
+
     def judge(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability, and how much of its closest notice is there."""
         found = pairs(paragraph)
@@ -148,17 +159,49 @@ def train(spark: SparkSession, ordinary: list[str]) -> Model:
     return model._replace(least=max([0.5, *reached]))
 
 
+def notices_in(text: str, model: Model) -> list[tuple[int, str, float, float]]:
+    """``(line, family, probability, share)`` of every notice in a text.
+
+    A notice can be wrapped over several lines. From each line that has words of a
+    notice, up to ``WRAPPED`` lines without a blank one between them are joined,
+    without comment marks, as long as that brings more of a usual notice together.
+    Lines that belong to a wrapped notice are not reported again.
+    """
+    lines = text.split("\n")
+    found, at = [], 0
+    while at < len(lines):
+        best, stop = model.judge(lines[at]), at + 1
+        bare = COMMENT.sub("", lines[at])
+        if bare and not (best and best[2] == 1) and model.may_begin(bare):
+            joined = bare
+            for end in range(at + 1, min(at + WRAPPED, len(lines))):
+                bare = COMMENT.sub("", lines[end])
+                if not bare:
+                    break
+                joined += " " + bare
+                longer = model.judge(joined)
+                if longer and longer[2] > (best[2] if best else 0):
+                    # A notice of its own on the next line stays one.
+                    alone = model.judge(lines[end])
+                    if alone and alone[2] >= longer[2]:
+                        break
+                    best, stop = longer, end + 1
+        if best:
+            found.append((at, *best))
+        at = stop
+    return found
+
+
 def notices(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``(doc_id, paragraph, family, probability, confirmed)``: one row for each
-    paragraph with a licence notice; paragraphs are lines, counted from 0. Null
-    and empty texts have none. ``confirmed`` tells whether the paragraph has most
-    of a usual notice of the family."""
+    licence notice; ``paragraph`` is the line where it begins, counted from 0.
+    Null and empty texts have none. ``confirmed`` tells whether most of a usual
+    notice of the family is there."""
     kind = "array<struct<paragraph:int,family:string,probability:double,share:double>>"
 
     @F.pandas_udf(kind)
     def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [(i, *found) for i, line in enumerate(t.split("\n"))
-                                    if (found := model.judge(line))])
+        return texts.map(lambda t: notices_in(t, model))
 
     return (docs.select("doc_id", F.explode(find(whole_text(text))).alias("n"))
             .select("doc_id", "n.paragraph", "n.family", "n.probability",

@@ -38,6 +38,27 @@ def test_licence_notices(spark):
     assert found[0].confirmed
 
 
+def test_wrapped_licence_notices(spark):
+    mit = """# Permission is hereby granted, free of charge, to any person obtaining
+# a copy of this software and associated documentation files (the "Software"),
+# to deal in the Software without restriction, including without limitation"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    gpl = """// This program is free software: you can redistribute it and/or modify
+// it under the terms of the GNU General Public License as published by
+// the Free Software Foundation, either version 3 of the License, or"""
+    both = "Released under the MIT License.\nReleased under the BSD License."
+    docs = spark.createDataFrame(
+        [(i, f"A first line.\n\n{t}\n\nint main") for i, t in enumerate([mit, bsd, gpl, both])],
+        "doc_id long, text string")
+    model = licences.train(spark, ["The weather is fine today.", "Trains run late under the bridge."])
+    found = licences.notices(docs, model).orderBy("doc_id", "paragraph").collect()
+    assert [(r.doc_id, r.paragraph, r.family, r.confirmed) for r in found] == [
+        (0, 2, "MIT", True), (1, 2, "BSD", True), (2, 2, "GPL", True),
+        (3, 2, "MIT", True), (3, 3, "BSD", True)]
+
+
 def test_toxicity_on_held_out_rows(spark, words):
     rng = random.Random(3)
     rows = []
