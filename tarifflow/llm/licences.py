@@ -2,14 +2,16 @@
 
 Every line, and every run of neighbouring lines as one paragraph, goes through a logistic regression on word pairs, trained on
 the usual wording of each family and on ordinary paragraphs as the class
-``unknown``. A family counts only if its probability beats what held-out ordinary
-paragraphs reach. The closest wording of the family then confirms the finding or
+``unknown``. A family counts only if its probability beats what nearly all held-out
+ordinary paragraphs reach for it. The closest wording of the family then confirms the finding or
 leaves it as a guess.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -75,9 +77,8 @@ WORDS = re.compile(r"\w+(?:[.-]\w+)*")
 # Paragraphs of the corpus that stand for ordinary text, at most.
 SAMPLE = 2_000
 CONFIRMED = 0.75
-# Marks that begin or end the lines of comments in source files.
-COMMENT = re.compile(r"^\s*(?:/\*+|\*+/?|//+|#+|;+|--+|<!--|%+|>+|\.\.|rem\b|dnl\b)?\s*|\s*(?:\*+/|-->)?\s*$",
-                     re.IGNORECASE)
+# The share of held-out ordinary paragraphs that a family's probability must beat.
+BEATEN = 0.999
 # Lines joined to one notice, at most; the usual ones wrap over fewer.
 WRAPPED = 12
 
@@ -88,39 +89,43 @@ def pairs(text: str) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
+def closeness(found: Iterable[tuple[str, str]], family: str) -> float:
+    """How much of the family's closest notice is among the word pairs."""
+    have = set(found)
+    return max(len(have & wanted) / len(wanted) for wanted in NOTICE_PAIRS[family])
+
+
+NOTICE_PAIRS = {family: [set(pairs(n)) for n in notices if pairs(n)]
+                for family, notices in NOTICES.items()}
+
+
 class Model(NamedTuple):
     families: list[str]
     columns: dict[tuple[str, str], int]
     weights: np.ndarray
     bias: np.ndarray
-    least: float
+    least: np.ndarray
 
-    def probabilities(self, found: list[tuple[str, str]]) -> np.ndarray:
+    def probabilities(self, found: Iterable[tuple[str, str]]) -> np.ndarray:
         columns = list({self.columns[p] for p in found if p in self.columns})
         logits = self.bias + self.weights[:, columns].sum(1)
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
-    def may_begin(self, line: str) -> bool:
-        """Whether a line has two neighbouring words of a notice, or is so short
-        that they can be cut apart by its end."""
-        found = pairs(line)
-        return len(found) < 2 or not self.columns.keys().isdisjoint(found)
-
     def judge(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability, and how much of its closest notice is there."""
-        found = pairs(paragraph)
-        if self.columns.keys().isdisjoint(found):
+        return self.judge_pairs(frozenset(self.columns.keys() & pairs(paragraph)))
+
+    def judge_pairs(self, found: frozenset) -> tuple[str, float, float] | None:
+        """The same for the word pairs that a paragraph shares with the notices."""
+        if not found:
             return None
         chances = self.probabilities(found)
         best = int(chances.argmax())
         family = self.families[best]
-        if family == UNKNOWN or chances[best] <= self.least:
+        if family == UNKNOWN or chances[best] <= self.least[best]:
             return None
-        have = set(found)
-        share = max(len(have & set(pairs(n))) / len(set(pairs(n))) for n in NOTICES[family]
-                    if pairs(n))
-        return family, float(chances[best]), share
+        return family, float(chances[best]), closeness(found, family)
 
 
 def variants(notice: str) -> list[str]:
@@ -133,8 +138,11 @@ def variants(notice: str) -> list[str]:
 
 def train(spark: SparkSession, ordinary: list[str]) -> Model:
     """Fit the classifier to the notices and to ordinary paragraphs. Every other
-    ordinary paragraph is held out and sets the probability that a family has to
-    beat, one half at least."""
+    ordinary paragraph is held out, and they set the probability that each family
+    has to beat, one half at least. Paragraphs with most of a notice are not ordinary
+    and are left out."""
+    ordinary = [text for text in ordinary
+                if max(closeness(pairs(text), family) for family in NOTICES) < CONFIRMED]
     families = [UNKNOWN, *NOTICES]
     rows = [(v, families.index(f)) for f, notices in NOTICES.items() for n in notices
             for v in variants(n)]
@@ -154,35 +162,39 @@ def train(spark: SparkSession, ordinary: list[str]) -> Model:
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=100, weightCol="n").fit(
         data.select(array_to_vector("x").alias("features"), "label", F.log1p("n").alias("n")))
     model = Model(families, columns, fitted.coefficientMatrix.toArray(),
-                  fitted.interceptVector.toArray(), 0.0)
-    reached = [model.probabilities(pairs(text))[1:].max() for text in ordinary[1::2]]
-    return model._replace(least=max([0.5, *reached]))
+                  fitted.interceptVector.toArray(), np.full(len(families), 0.5))
+    reached = [model.probabilities(pairs(text)) for text in ordinary[1::2]]
+    if not reached:
+        return model
+    return model._replace(least=np.maximum(0.5, np.quantile(reached, BEATEN, 0, method="lower")))
 
 
-def notices_in(text: str, model: Model) -> list[tuple[int, str, float, float]]:
-    """``(line, family, probability, share)`` of every notice in a text.
+def notices_in(text: str, model: Model, judge: Callable) -> list[tuple[int, str, float, float]]:
+    """``(line, family, probability, share)`` of every notice in a text; ``judge``
+    is ``model.judge_pairs``, which may remember its answers.
 
     A notice can be wrapped over several lines. From each line that has words of a
-    notice, up to ``WRAPPED`` lines without a blank one between them are joined,
-    without comment marks, as long as that brings more of a usual notice together.
+    notice, up to ``WRAPPED`` lines without a blank one between them are joined as
+    long as that brings more of a usual notice together. Comment marks are no words.
     Lines that belong to a wrapped notice are not reported again.
     """
-    lines = text.split("\n")
+    lines = [WORDS.findall(line) for line in text.lower().split("\n")]
+    known = [frozenset(p for p in zip(w, w[1:]) if p in model.columns) for w in lines]
     found, at = [], 0
     while at < len(lines):
-        best, stop = model.judge(lines[at]), at + 1
-        bare = COMMENT.sub("", lines[at])
-        if bare and not (best and best[2] == 1) and model.may_begin(bare):
-            joined = bare
-            for end in range(at + 1, min(at + WRAPPED, len(lines))):
-                bare = COMMENT.sub("", lines[end])
-                if not bare:
-                    break
-                joined += " " + bare
-                longer = model.judge(joined)
+        best, stop, joined = judge(known[at]), at + 1, known[at]
+        for end in range(at + 1, min(at + WRAPPED, len(lines))):
+            if not lines[end] or not lines[end - 1]:
+                break
+            across = (lines[end - 1][-1], lines[end][0])
+            more = joined | known[end] | ({across} & model.columns.keys())
+            if not more:
+                break
+            if len(more) > len(joined):
+                joined, longer = more, judge(more)
                 if longer and longer[2] > (best[2] if best else 0):
                     # A notice of its own on the next line stays one.
-                    alone = model.judge(lines[end])
+                    alone = judge(known[end])
                     if alone and alone[2] >= longer[2]:
                         break
                     best, stop = longer, end + 1
@@ -201,7 +213,8 @@ def notices(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     @F.pandas_udf(kind)
     def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: notices_in(t, model))
+        judge = lru_cache(100_000)(model.judge_pairs)
+        return texts.map(lambda t: notices_in(t, model, judge))
 
     return (docs.select("doc_id", F.explode(find(whole_text(text))).alias("n"))
             .select("doc_id", "n.paragraph", "n.family", "n.probability",

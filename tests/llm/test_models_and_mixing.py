@@ -59,6 +59,14 @@ def test_wrapped_licence_notices(spark):
         (3, 2, "MIT", True), (3, 3, "BSD", True)]
 
 
+def test_a_notice_among_ordinary_paragraphs_hides_no_others(spark):
+    notice = "Released under CC BY 4.0."
+    ordinary = ["The weather is fine today.", notice, "Trains run late under the bridge."]
+    model = licences.train(spark, ordinary)
+    assert model.judge(notice)[0] == "CC"
+    assert model.judge("Released under the MIT License.")[0] == "MIT"
+
+
 def test_toxicity_on_held_out_rows(spark, words):
     rng = random.Random(3)
     rows = []
