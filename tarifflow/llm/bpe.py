@@ -17,15 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tarifflow.llm.tables import kept, read, whole_text
 
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED = 600_000
+# Pieces met lately; as many older ones are kept until they are met again or pushed out.
+REMEMBERED = 120_000
 LONG = 2_000
+# Bytes of text that are encoded at once, but for longer single texts.
+SLICE = 2_000_000
 
 # Where blanks are part of tokens, a token can start with one blank, and runs of
 # white space are cut by what follows them.
@@ -46,10 +52,12 @@ BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(
 
 class Codec(dict):
     """A vocabulary file of the tokenizers library. As a dictionary, it holds
-    the ids of the pieces met so far, as bytes of 32-bit integers."""
+    the ids of the pieces met lately, as bytes of 32-bit integers. When it is full,
+    its pieces become the older ones; those in use come back, rare ones go."""
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -63,20 +71,24 @@ class Codec(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(piece) > LONG:
             return array("i", [t[0] for t in self.unsplit(piece)]).tobytes()
-        plain = PLAIN.fullmatch(piece)
-        if plain and plain[2]:
-            coded = self[plain[1]] + self[plain[2]]
-        elif plain:
-            word = piece.lower() if self.lowers else piece
-            coded = array("i", [t.id for t in self.tokenizer.model.tokenize(
-                word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
-        else:
-            coded = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        coded = self.older.get(piece) or self.merged(piece)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self[piece] = coded
         return coded
 
+    def merged(self, piece: str) -> bytes:
+        """The ids of a piece that isn't remembered."""
+        plain = PLAIN.fullmatch(piece)
+        if plain and plain[2]:
+            return self[plain[1]] + self[plain[2]]
+        if plain:
+            word = piece.lower() if self.lowers else piece
+            return array("i", [t.id for t in self.tokenizer.model.tokenize(
+                word.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+        return array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
     def pieces(self, text: str) -> list[str]:
         if self.drops_blanks:
             return text.replace("\n", " ").split(" ")
@@ -155,6 +167,35 @@ def encoded(text: Column, path: str) -> Column:
     return encode(F.coalesce(text, F.lit("")))
 
 
+def slices(rows: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """The rows in order, a bounded size of text at a time."""
+    sizes = pc.fill_null(pc.binary_length(rows[text]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield rows.slice(start, end - start)
+
+
+def with_ids(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Put the token ids of every text in place of it, as an array named ``ids``
+    at the end; none for a null or empty text. Other columns stay, but for one
+    of that name. Large corpora need less memory this way than with ``encoded``."""
+    others = [c for c in docs.columns if c not in (text, ids)]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(path)
+        for batch in batches:
+            for rows in slices(batch, text):
+                found = [known.encode(each or "") for each in rows[text].to_pylist()]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                values = np.concatenate([*found, np.empty(0, np.int32)])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(rows.column, others), pa.ListArray.from_arrays(ends, values)], [*others, ids])
+
+    return docs.select(*others, text).mapInArrow(encode, T.StructType(
+        [docs.schema[c] for c in others] + [T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+
+
 def decoded(ids: Column, path: str) -> Column:
     """The text of an array of token ids; null ids give an empty text."""
 

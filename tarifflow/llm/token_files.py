@@ -20,13 +20,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
-from tarifflow.llm.bpe import codec
-from tarifflow.llm.tables import read, stored, whole_text
+from tarifflow.llm.bpe import BYTE_LETTERS, Codec
+from tarifflow.llm.tables import kept, read, stored, whole_text
 from tarifflow.session import new_work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+SHARDS = "doc_id long, n_tokens long, control binary, data binary, shard int"
+
+# Where byte-level vocabularies cut a text before they merge bytes.
+CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # For each control byte, the lengths of its four ids.
 LENGTHS = np.array([[1 + (byte >> shift & 3) for shift in (0, 2, 4, 6)] for byte in range(256)],
@@ -34,6 +39,22 @@ LENGTHS = np.array([[1 + (byte >> shift & 3) for shift in (0, 2, 4, 6)] for byte
 PLACES = np.arange(4, dtype=np.uint8)
 
 
+class ByteCodec(Codec):
+    """A byte-level vocabulary. Its ids are also the order of its merges, by which
+    whole texts are encoded faster than piece by piece."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        letters = {chr(letter): byte for byte, letter in BYTE_LETTERS.items()}
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        ranks = {bytes(letters.get(c, ord(c)) for c in token): i
+                 for i, token in enumerate(self.tokens) if token not in special}
+        self.merges = Encoding(path, pat_str=CUTS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.merges.encode_to_numpy(text, allowed_special="all")
+
+
 def packed(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of non-negative numbers below 2**32."""
     numbers = numbers.astype("<u4")
@@ -56,11 +77,11 @@ def unpacked(n: int, control: bytes, data: bytes) -> np.ndarray:
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int | None = END_ID,
               text: str = "text") -> DataFrame:
     """``(doc_id, ids)`` with the ids as bytes of little-endian integers, two
-    bytes each if the vocabulary allows. ``end_id`` closes every document; a
-    null or empty text has only that."""
+    bytes each if the vocabulary allows. ``vocabulary`` is a byte-level one.
+    ``end_id`` closes every document; a null or empty text has only that."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = codec(vocabulary)
+        known = kept(ByteCodec, vocabulary)
         kind = id_type(len(known.tokens))
         end = b"" if end_id is None else np.array([end_id], kind).tobytes()
         for rows in batches:
@@ -137,7 +158,7 @@ def _decoded(spark: SparkSession, folder: str, columns: str, what) -> DataFrame:
             yield rows[["doc_id", "shard"]].assign(
                 **{name: [r[name] for r in read_back] for name in names})
 
-    return spark.read.parquet(f"{folder}/shards").mapInPandas(
+    return spark.read.schema(SHARDS).parquet(f"{folder}/shards").mapInPandas(
         unpack, f"doc_id long, shard int, {columns}")
 
 
@@ -164,7 +185,7 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = default_vocabulary()
     tokens = stored(tokenized(read(spark, root, "documents"), vocabulary), "token-ids")
     folder = new_work_dir(spark, "token-files")
-    write_tokens(tokens, folder, len(codec(vocabulary).tokens))
+    write_tokens(tokens, folder, len(Codec(vocabulary).tokens))
     checks = _decoded(spark, folder, "n_tokens long, ids_crc32 long", lambda ids: {
         "n_tokens": len(ids), "ids_crc32": zlib.crc32(ids.tobytes())})
     return with_starts(stored(checks, "token-checks")).select(
