@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import stored
+from tarifflow.llm.tables import join_facts, stored
 
 
-def _neighbours_to_least(edges: DataFrame) -> DataFrame:
+def _neighbours_to_least(edges: DataFrame, total: int) -> DataFrame:
     """Join the greater neighbours of every node to the least node next to it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"),
+                                  F.count("*").alias("n"))
+    return join_facts(both.where("b > a"), least, "a", total).select(
         F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _smaller_to_least(edges: DataFrame) -> DataFrame:
+def _smaller_to_least(edges: DataFrame, total: int) -> DataFrame:
     """Join every node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    return (edges.join(least, "a").select(
+    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+    return (join_facts(edges, least, "a", total).select(
         F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         .where("a <> b").distinct())
 
@@ -31,7 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     Neighbours are joined to ever smaller nodes until every component is a star
     around its least one. The rounds grow with the logarithm of the longest
-    path, each handles every edge once, and no task gathers a component.
+    path, each handles every edge once, and no task gathers the edges of a node that has
+    many of them.
     """
     edges = stored(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
@@ -41,6 +43,6 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
-        edges = stored(_smaller_to_least(_neighbours_to_least(edges)), "edges")
+        edges = stored(_smaller_to_least(_neighbours_to_least(edges, now[0]), now[0]), "edges")
     least = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(least)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read, stored, whole_text
+from tarifflow.llm.tables import join_facts, read, stored, whole_text
 
 LEAST = 10
 ADDRESS = 16
@@ -30,8 +30,6 @@ BITS_PER_LINE = 8
 # Filters are united in segments of so many bytes, and have so many segments at most.
 SEGMENT = 1 << 14
 SEGMENTS = 1 << 13
-# A line with a larger share of all suspected ones than 1 in HOT is joined by broadcast.
-HOT = 2_000
 
 
 def address(line: bytes, least: int = LEAST) -> bytes | None:
@@ -130,12 +128,7 @@ def later_lines(suspects: DataFrame) -> DataFrame:
     firsts = stored(suspects.groupBy("line").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
         .where(F.col("first") < F.col("last")).drop("last"), "repeated-lines")
-    # Fewer than HOT lines can be so frequent. The join of the others has no hot key.
-    frequent = F.col("n") * HOT > suspects.count()
-    marked = suspects.join(F.broadcast(firsts.where(frequent).drop("n")), "line", "left")
-    others = marked.where("first IS NULL").drop("first").join(
-        firsts.where(~frequent).drop("n"), "line")
-    return marked.where("first IS NOT NULL").unionByName(others).where(
+    return join_facts(suspects, firsts, "line", suspects.count()).where(
         F.col("doc_id") > F.col("first")).drop("first")
 
 

@@ -183,6 +183,17 @@ def taken_words(sized: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("taken", F.coalesce("_taken", F.lit(0))).drop("_doc", "_taken"))
 
 
+def document_slots(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """``(doc_id, slot)``: one row for each time that the mix takes a document, with the
+    slot where it begins. The last time, half of it or more must be taken."""
+    starts = F.sort_array(F.collect_list(F.when(F.col("first") == 0, F.col("slot"))))
+    taken = mix(sized, targets).groupBy(F.col("doc_id").alias("id")).agg(
+        F.sum("words").alias("words"), starts.alias("starts"))
+    times = F.round(F.col("words") / F.col("size")).cast("int")
+    return (sized.join(taken, F.col("doc_id") == F.col("id"))
+            .select("doc_id", F.explode(F.slice("starts", F.lit(1), times)).alias("slot")))
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     sized = sized_documents(read(spark, root, "documents"))

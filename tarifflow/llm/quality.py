@@ -208,34 +208,48 @@ def _measure(text: str, fertility: Fertility) -> tuple:
             repeated, *fertility.measure(words), script, failed)
 
 
-def judged(docs: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS,
-           text: str = "text", lang: str = "lang") -> DataFrame:
-    """Add the measures, ``base_failed`` and ``kept`` to every document.
-
-    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated
-    runs. ``kept``: not ``base_failed``, and the fertility measures lie within
-    the band of the document's main script or, in Latin letters, of its language;
-    the band ``""`` serves where there is none. Texts in scripts without blanks
-    between words can be kept although ``base_failed`` finds too few words: for
-    ``kept``, two of their characters count as a word. Columns of the same names in the input are replaced.
-    """
-    found = docs.withColumn("_m", measures(whole_text(text), vocabulary))
-    m = F.col("_m")
-    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
-
+def _within_band(m: Column, lang: Column, bands: Mapping[str, Band]) -> Column:
+    """Whether the fertility measures lie within the band of the main script or, in
+    Latin letters, of the language; the band ``""`` serves where there is none."""
     def within(band: Band) -> Column:
         return ((m["letters_per_token"] >= band.least_letters_per_token)
                 & (m["byte_share"] <= band.most_byte_share)
                 & (m["token_entropy"] >= band.least_entropy_share))
 
     fits = within(bands[""])
-    key = F.when(m["script"] == "", F.col(lang)).otherwise(m["script"])
+    key = F.when(m["script"] == "", lang).otherwise(m["script"])
     for name, band in bands.items():
         if name:
             fits = F.when(key == name, within(band)).otherwise(fits)
-    names = [x.split()[0] for x in MEASURES.split(", ")]
-    return found.withColumns({n: m[n] for n in names}
-                             | {"base_failed": failed, "kept": ~m["failed"] & fits}).drop("_m")
+    return fits
+
+
+def is_good(text: Column, lang: Column, vocabulary: str,
+            bands: Mapping[str, Band] = BANDS) -> Column:
+    """Whether a text passes all rules. In scripts without blanks between words, two
+    characters count as a word. Null and empty texts don't pass."""
+    m = measures(F.coalesce(text, F.lit("")), vocabulary)
+    return ~m["failed"] & _within_band(m, lang, bands)
+
+
+def judged(docs: DataFrame, vocabulary: str, bands: Mapping[str, Band] = BANDS,
+           text: str = "text", lang: str = "lang") -> DataFrame:
+    """Add the measures, ``base_failed``, ``kept`` and ``good`` to every document.
+
+    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated
+    runs. ``kept``: not ``base_failed``, and the fertility measures lie within
+    their band. ``good``: what ``is_good`` says, which differs from ``kept`` only in
+    scripts without blanks between words. Columns of the same names in the input
+    are replaced.
+    """
+    rows = docs.select(F.struct("*").alias("row"), measures(whole_text(text), vocabulary).alias("m"))
+    m = F.col("m")
+    fits = _within_band(m, F.col("row")[lang], bands)
+    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+    added = {x.split()[0]: m[x.split()[0]] for x in MEASURES.split(", ")}
+    added |= {"base_failed": failed, "kept": ~failed & fits, "good": ~m["failed"] & fits}
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added),
+                       *(c.alias(name) for name, c in added.items()))
 
 
 def default_vocabulary() -> str:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read, whole_text
+from tarifflow.llm.tables import join_facts, read, stored, whole_text
 from tarifflow.session import new_work_dir
 
 RULES_VERSION = 2
@@ -87,22 +87,63 @@ def _seen(spark: SparkSession, ledger: str, rules: int) -> DataFrame:
     return entries.where(F.col("rules") == rules)
 
 
+def _addressed(docs: DataFrame, text: str) -> DataFrame:
+    """``(doc_id, text, blob)`` of all texts that aren't null or empty."""
+    return docs.where(F.length(text) > 0).select(
+        "doc_id", F.col(text).alias("text"), content_address(F.col(text)).alias("blob"))
+
+
+def _copies(addressed: DataFrame) -> DataFrame:
+    """Every distinct text by its address: the least document that has it and the
+    number ``n`` of documents."""
+    return stored(addressed.groupBy("blob").agg(F.min("doc_id").alias("first"),
+                                                F.count("*").alias("n")), "text-addresses")
+
+
+def _update(addressed: DataFrame, copies: DataFrame, ledger: str, rules: int) -> DataFrame:
+    spark = addressed.sparkSession
+    new = copies.join(_seen(spark, ledger, rules).select("blob"), "blob", "left_anti").select(
+        F.col("blob").alias("new"), "first")
+    one_each = addressed.join(
+        new, F.col("doc_id").eqNullSafe(F.col("first")) & (F.col("blob") == F.col("new")))
+    (one_each.select("blob", F.lit(rules).alias("rules"), scan("text").alias("spans"))
+     .write.mode("append").parquet(ledger))
+    return _seen(spark, ledger, rules).dropDuplicates(["blob"])
+
+
 def update_ledger(docs: DataFrame, ledger: str, text: str = "text",
                   rules: int = RULES_VERSION) -> DataFrame:
     """Scan the texts that the ledger in folder ``ledger`` does not have under
     this version of the rules, append them to it, and return its entries
-    ``(blob, rules, spans)`` for that version.
+    ``(blob, rules, spans)`` for that version. Null and empty texts have no entry.
 
-    A run that stops before its end appends nothing, so it can be repeated.
+    A run that stops before its end appends nothing, so it can be repeated. Of the
+    copies of a text, only one is moved and scanned.
     """
-    spark = docs.sparkSession
-    blobs = docs.select(content_address(whole_text(text)).alias("blob"),
-                        whole_text(text).alias("text"))
-    new = (blobs.join(_seen(spark, ledger, rules).select("blob"), "blob", "left_anti")
-           .groupBy("blob").agg(F.first("text").alias("text")))
-    (new.select("blob", F.lit(rules).alias("rules"), scan("text").alias("spans"))
-     .write.mode("append").parquet(ledger))
-    return _seen(spark, ledger, rules).dropDuplicates(["blob"])
+    addressed = _addressed(docs, text)
+    return _update(addressed, _copies(addressed), ledger, rules)
+
+
+def document_findings(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """``(doc_id, blob, secrets)`` of the documents that have secrets, after the
+    ledger has been brought up to date. Equal rows are there once."""
+    addressed = _addressed(docs, text)
+    copies = _copies(addressed)
+    entries = _update(addressed, copies, ledger, RULES_VERSION).where(F.size("spans") > 0)
+    facts = copies.join(entries, "blob").select("blob", "n", F.col("spans").alias("secrets"))
+    total = copies.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return join_facts(addressed.select("doc_id", "blob"), facts, "blob", total).dropDuplicates(
+        ["doc_id", "blob"])
+
+
+def _rows_with_secrets(docs: DataFrame, ledger: str, text: str) -> DataFrame:
+    """``(row, secrets)``: every input row as a struct, with what was found in it."""
+    found = document_findings(docs, ledger, text).select(F.struct("*").alias("found"))
+    rows = docs.select(F.struct("*").alias("row"), content_address(F.col(text)).alias("address"))
+    same = (F.col("row.doc_id").eqNullSafe(F.col("found.doc_id"))
+            & (F.col("address") == F.col("found.blob")))
+    return rows.join(found, same, "left").select(
+        "row", F.coalesce("found.secrets", F.array().cast(SPANS)).alias("secrets"))
 
 
 def with_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
@@ -110,12 +151,16 @@ def with_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
 
     Null and empty texts have none. An input column of that name is replaced.
     """
-    entries = update_ledger(docs, ledger, text).select(
-        F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).where(F.size("_spans") > 0)
-    addressed = docs.withColumn("_blob", content_address(whole_text(text)))
-    return (addressed.join(entries, "_blob", "left")
-            .withColumn("secrets", F.coalesce("_spans", F.array().cast(SPANS)))
-            .drop("_blob", "_spans"))
+    return _rows_with_secrets(docs, ledger, text).select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"), "secrets")
+
+
+def without_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """The documents with every secret in their texts masked; all other columns stay
+    as they are, whatever their names."""
+    clean = _rows_with_secrets(docs, ledger, text)
+    hidden = masked(F.col("row")[text], F.col("secrets"))
+    return clean.select(*((hidden if c == text else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -131,10 +176,10 @@ def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
                      dtype=object)
 
 
-def masked(text: str = "text", secrets: str = "secrets") -> Column:
+def masked(text: Column, secrets: Column) -> Column:
     """The text with each secret replaced by its kind in brackets; overlapping
     secrets are replaced together. A null text stays null."""
-    return F.pandas_udf(_masked, "string")(F.col(text), F.col(secrets))
+    return F.pandas_udf(_masked, "string")(text, secrets)
 
 
 def _joined(spans: Column) -> Column:
@@ -143,11 +188,12 @@ def _joined(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+def document_secrets(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
     """The secrets of every document: how many of the three basic kinds, a hash
-    of their places, and the places of all kinds."""
+    of their places, and the places of all kinds. With the ``ledger`` folder of an
+    earlier run, only texts that are new since then are scanned."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    found = with_secrets(docs, new_work_dir(spark, "secret-ledger"))
+    found = with_secrets(docs, ledger or new_work_dir(spark, "secret-ledger"))
     spans = F.col("secrets")
 
     def of(*kinds: str) -> Column:

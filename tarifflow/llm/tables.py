@@ -32,6 +32,21 @@ def whole_text(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, total: int,
+               often: int = 2_000) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row for each ``key`` and
+    knows in ``n`` how many rows have it.
+
+    Keys that more than one in ``often`` of all ``total`` rows have are joined by
+    broadcast. There are fewer than ``often`` of them, and the others can be shuffled
+    without one task getting much more than the rest.
+    """
+    frequent = F.col("n") * often > total
+    few = F.broadcast(facts.where(frequent).drop("n"))
+    others = rows.join(F.broadcast(facts.where(frequent).select(key)), key, "left_anti")
+    return rows.join(few, key).unionByName(others.join(facts.where(~frequent).drop("n"), key))
+
+
 _KEPT: dict[tuple, Any] = {}
 
 

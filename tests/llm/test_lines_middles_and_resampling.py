@@ -8,12 +8,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarifflow.llm import fill_middle, line_dedup, resampling
+from tarifflow.llm.tables import join_facts
 
 BLANKS = " \t\n\v\f\r"
 
@@ -49,9 +51,9 @@ def plain_line_dedup(rows):
     return kept
 
 
-@pytest.mark.parametrize("hot", [1, 2_000])
-def test_lines_of_earlier_documents_are_dropped(spark, lined, monkeypatch, hot):
-    monkeypatch.setattr(line_dedup, "HOT", hot)
+@pytest.mark.parametrize("often", [1, 50, 2_000])
+def test_lines_of_earlier_documents_are_dropped(spark, lined, monkeypatch, often):
+    monkeypatch.setattr(line_dedup, "join_facts", partial(join_facts, often=often))
     docs = spark.createDataFrame(lined, "doc_id long, text string").withColumns(
         {"lines": F.lit("clash"), "id": F.lit(1), "row": F.lit(2), "drop": F.lit(3)}).repartition(5)
     found = line_dedup.without_later_lines(docs)

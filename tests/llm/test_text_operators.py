@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarifflow.llm import bpe, quality, secret_scan, shingle_join, token_files
@@ -62,6 +65,24 @@ def test_tokens_equal_the_library(documents, texts):
                                 hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_ids_in_place_of_texts(documents, texts, no_documents):
+    path = bpe.default_vocabulary()
+    known = bpe.Codec(path)
+    found = bpe.with_ids(documents, path, ids="node")
+    assert found.columns == ["doc_id", "lang", "source", "n_chars", "node"]
+    assert {r.doc_id: r.node for r in found.collect()} == {
+        i: known.encode(t or "").tolist() for i, t in enumerate(texts)}
+    assert bpe.with_ids(no_documents, path).collect() == []
+
+
+def test_slices_are_bounded_by_their_text(texts, monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE", 5_000)
+    rows = pa.RecordBatch.from_pydict({"text": texts})
+    parts = [part["text"].to_pylist() for part in bpe.slices(rows, "text")]
+    assert sum(parts, []) == texts
+    assert all(sum(len((t or "").encode()) for t in part[:-1]) <= 5_000 for part in parts)
+
+
 def test_token_files_round_trip(spark, documents, texts):
     path, folder = token_files.default_vocabulary(), new_work_dir(spark, "test-tokens")
     library = Tokenizer.from_file(path)
@@ -74,6 +95,35 @@ def test_token_files_round_trip(spark, documents, texts):
     assert shards == sorted(shards)
 
 
+def test_token_files_of_a_folder(spark, documents, texts, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("corpus"))
+    documents.write.parquet(f"{root}/documents.parquet")
+    library = Tokenizer.from_file(token_files.default_vocabulary())
+    want, start = {}, 0
+    for doc_id, text in enumerate(texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        want[doc_id] = start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())
+        start += len(ids)
+    rows = token_files.document_token_files(spark, root).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in rows} == want and len(rows) == len(texts)
+
+
+def test_token_files_of_nothing(spark, no_documents, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("corpus"))
+    no_documents.write.parquet(f"{root}/documents.parquet")
+    assert token_files.document_token_files(spark, root).collect() == []
+
+
+def test_rare_pieces_are_forgotten(monkeypatch, texts):
+    monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    path = bpe.default_vocabulary()
+    known, library = bpe.Codec(path), Tokenizer.from_file(path)
+    for text in filter(None, texts):
+        known.encode("always here")
+        assert known.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(known) <= 51 and len(known.older) <= 51
+
+
 def test_packed_numbers():
     numbers = (2 ** np.random.default_rng(0).uniform(0, 32, 1001)).astype("<u4")
     for part in (numbers, numbers[:0], numbers[:1]):
@@ -102,7 +152,7 @@ def test_private_keys_are_masked_whole(spark):
     docs = spark.createDataFrame([(i, f"Before it.\n{key}\nAfter it, text.") for i, key in
                                   enumerate(keys)], "doc_id long, text string")
     found = secret_scan.with_secrets(docs, new_work_dir(spark, "test-ledger"))
-    assert {r.text for r in found.select(secret_scan.masked().alias("text")).collect()} == {
+    assert {r.text for r in found.select(secret_scan.masked(F.col("text"), F.col("secrets")).alias("text")).collect()} == {
         "Before it.\n[private_key]\nAfter it, text."}
 
 
@@ -111,11 +161,38 @@ def test_ledger_scans_each_text_once(spark):
     first = spark.createDataFrame([(1, "token = made-up-1"), (2, "token = made-up-1"), (3, None)],
                                   "doc_id long, text string")
     later = first.unionByName(spark.createDataFrame([(4, "secret: made-up-2")], first.schema))
-    assert secret_scan.update_ledger(first, ledger).count() == 2
-    found = secret_scan.with_secrets(later, ledger).withColumn("text", secret_scan.masked())
+    assert secret_scan.update_ledger(first, ledger).count() == 1
+    found = secret_scan.with_secrets(later, ledger).withColumn("text", secret_scan.masked(F.col("text"), F.col("secrets")))
     assert [(r.doc_id, r.text, len(r.secrets)) for r in found.orderBy("doc_id").collect()] == [
         (1, "[assign]", 1), (2, "[assign]", 1), (3, None, 0), (4, "[assign]", 1)]
-    assert spark.read.parquet(ledger).count() == 3
+    assert spark.read.parquet(ledger).count() == 2
+
+
+def test_secrets_of_every_copy(spark, documents, texts, no_documents, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("corpus"))
+    rng = random.Random(4)  # made-up credentials among the texts
+    made_up = ["token=abc123 ", "AKIA" + "B7" * 12, " api_key: 'zz/yy+xx'", "0123456789abcdef" * 2, "Secret=a"]
+    rows = [(i, t and t + rng.choice(made_up) + t[:50]) for i, t in enumerate(texts * 2)]
+    rows += [(len(rows) + i, "password = made-up-7") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(
+        f"{root}/documents.parquet")
+    rules = {"assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
+    want = {}
+    for doc_id, text in rows:
+        spans = [(m.start(), order, f"{kind}:{m.start()}:{m.end()}")
+                 for order, (kind, (pattern, group, least)) in enumerate(rules.items())
+                 for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+        counts = [sum(s[1] == order for s in spans) for order in range(3)]
+        joined = ",".join(s[2] for s in sorted(spans))
+        want[doc_id] = (*counts, hashlib.sha256(joined.encode()).hexdigest())
+    ledger = new_work_dir(spark, "test-ledger")
+    for _ in range(2):
+        found = secret_scan.document_secrets(spark, root, ledger).collect()
+        assert {r.doc_id: tuple(r)[1:5] for r in found} == want and len(found) == len(rows)
+    entries = spark.read.parquet(ledger)
+    assert entries.count() == len({t for _, t in rows if t})
+    assert secret_scan.with_secrets(no_documents, ledger).collect() == []
 
 
 def test_repeated_words(texts):
@@ -189,7 +266,10 @@ def test_clean_prose_in_every_script(spark):
                                                        ("repeated", "今天天气很好我们去" * 20, "zh")]
     docs = spark.createDataFrame(rows, "name string, text string, lang string")
     found = quality.judged(docs, quality.default_vocabulary())
-    assert {r.name for r in found.where("kept").collect()} == set(prose)
+    assert {r.name for r in found.where("good").collect()} == set(prose)
+    assert found.where("kept AND base_failed").count() == 0
+    assert found.where(quality.is_good(F.col("text"), F.col("lang"), quality.default_vocabulary())
+                       ).count() == len(prose)
 
 
 def test_sets_at_the_threshold_share_a_key():
