@@ -279,7 +279,22 @@ def refresh_report_requests(spark: SparkSession, root: str, work: str | None = N
     sources = _sources(spark, root)
     requests = _read(spark, root, "review_requests")
     R.refresh_report(spark, sources, requests, store)
-    return R.refresh_report(spark, sources, requests, store)
+    return R.refresh_report(spark, sources, requests, store).select(*R.COUNT_SCHEMA.names)
+
+
+def sync_lake_copy(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Bring a lake copy of the six source tables up to date, writing only the years that
+    differ; return the rows stored, added and removed per table and year."""
+    from tarifflow.sources.sync import sync_lake
+    return sync_lake(spark, _sources(spark, root), work or new_work_dir(spark, "lake_copy"))
+
+
+def report_update(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Bring the lake copy and then the stored report up to date; return the rows stored,
+    added and removed per request and extract."""
+    folder = work or new_work_dir(spark, "report_update")
+    return R.update_report(spark, _sources(spark, root), _read(spark, root, "review_requests"),
+                           f"{folder}/lake", f"{folder}/report")
 
 
 # ---------------------------------------------------------------------------

@@ -84,6 +84,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "review_requests": REVIEW_REQUESTS,
 }
 
+# Columns that the operational database calls otherwise.
+DATABASE_NAMES = {"BaseTarifária": "BaseTarifaria", "Nao se aplica": "Nao_se_aplica"}
+
 # The date or year column each source table is partitioned by in the lake copy.
 YEAR_SOURCE = {
     "tariff_facts": ("dataRevrea", "date"),

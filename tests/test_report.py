@@ -4,6 +4,7 @@ earlier results wholly, and the refresh merges by request."""
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,8 +61,12 @@ def test_rerun_leaves_no_old_rows(spark, data_dir, work_dir):
     assert {r.request_id for r in counts.collect()} <= {first}
 
 
+def _written(spark, out):
+    return {n: rows_of(spark.read.parquet(f"{out}/{n}").toPandas()) for n in R.EXTRACTS}
+
+
 def _stored(spark, store):
-    return {n: rows_of(spark.read.parquet(f"{store}/{n}").toPandas()) for n in R.EXTRACTS}
+    return {n: rows_of(df.toPandas()) for n, df in R.read_report(spark, store).items()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -79,30 +84,39 @@ def test_refresh_equals_fresh_report(spark, data_dir, work_dir, folder):
     merged = R.refresh_report(spark, sources, changed, store)
     fresh_dir = f"{work_dir}/fresh"
     fresh = R.run_review_report(spark, sources, changed, fresh_dir)
-    assert _stored(spark, store) == _stored(spark, fresh_dir)
-    assert rows_of(merged.toPandas()) == rows_of(fresh.toPandas())
+    assert _stored(spark, store) == _written(spark, fresh_dir)
+    counts = list(R.COUNT_SCHEMA.names)
+    assert rows_of(merged.select(counts).toPandas()) == rows_of(fresh.toPandas())
     # Merging again changes nothing.
     again = R.refresh_report(spark, sources, changed, store)
-    assert _stored(spark, store) == _stored(spark, fresh_dir)
-    assert rows_of(again.toPandas()) == rows_of(fresh.toPandas())
+    assert _stored(spark, store) == _written(spark, fresh_dir)
+    assert rows_of(again.select(counts).toPandas()) == rows_of(fresh.toPandas())
+    assert again.where("added > 0 OR removed > 0").count() == 0
 
 
-def test_refresh_resumes_after_stop_between_stage_and_publish(spark, data_dir, work_dir):
-    root = f"{data_dir}/sf0.001"
-    sources, requests = _sources(spark, root)
+def _files(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")
+            if "rejected_requests" not in p.parts}
+
+
+def test_refresh_leaves_other_parts_alone(spark, data_dir, work_dir):
+    sources, requests = _sources(spark, f"{data_dir}/sf0.001")
     store = f"{work_dir}/store"
     R.refresh_report(spark, sources, requests, store)
-    # Simulate a stop after staging: the staged state is complete but the
-    # published datasets are stale (here: removed rows of one extract).
-    R._set_phase(spark, store, "staged", R.sources_fingerprint(sources))
-    (spark.read.parquet(f"{store}/company_facts").limit(0)
-     .write.mode("overwrite").parquet(f"{work_dir}/empty"))
-    (spark.read.parquet(f"{work_dir}/empty").write.mode("overwrite")
-     .parquet(f"{store}/company_facts"))
+    before, rows = _files(store), _stored(spark, store)
     R.refresh_report(spark, sources, requests, store)
-    fresh_dir = f"{work_dir}/fresh"
-    R.run_review_report(spark, sources, requests, fresh_dir)
-    assert _stored(spark, store) == _stored(spark, fresh_dir)
+    assert _files(store) == before
+    # One petition year changes: only the petitions of that year's sheets are written anew.
+    year = requests.where("ano IS NOT NULL AND mes BETWEEN 1 AND 12").agg(F.max("ano")).first()[0]
+    twice = sources["petitions"].unionByName(sources["petitions"].where(F.year("DataRevRea") == year))
+    changes = R.refresh_report(spark, dict(sources, petitions=twice), requests, store)
+    after, now = _files(store), _stored(spark, store)
+    assert before.items() <= after.items()
+    new = {p.relative_to(store).parts for p in after.keys() - before.keys()}
+    assert {(p[0], p[2].split("-")[0]) for p in new} == {("company_petitions", f"part={year}")}
+    assert {n for n in R.EXTRACTS if now[n] != rows[n]} == {"company_petitions"}
+    added = changes.agg(F.sum("added"), F.sum("removed")).first()
+    assert tuple(added) == (sum((now["company_petitions"] - rows["company_petitions"]).values()), 0)
 
 
 def test_review_report_job_counts(spark, data_dir):
@@ -138,7 +152,7 @@ def test_refresh_notices_changed_sources(spark, data_dir, work_dir):
     R.refresh_report(spark, changed, requests, store)
     fresh_dir = f"{work_dir}/fresh"
     R.run_review_report(spark, changed, requests, fresh_dir)
-    assert _stored(spark, store) == _stored(spark, fresh_dir)
+    assert _stored(spark, store) == _written(spark, fresh_dir)
 
 
 @pytest.mark.parametrize("change", ["sheets", "sources"])
@@ -153,14 +167,16 @@ def test_refresh_after_a_stop_merges_what_it_is_given(spark, data_dir, work_dir,
     def stop(*args):
         raise InterruptedError("stopped before publishing")
 
+    R.refresh_report(spark, before, sheets.where("request_id % 2 = 0"), store)
+    shown = _stored(spark, store)
     with monkeypatch.context() as patched:
-        patched.setattr(R, "_publish", stop)
+        patched.setattr(R, "publish", stop)
         with pytest.raises(InterruptedError):
-            R.refresh_report(spark, before, sheets, store, sources_version="before")
-    R.refresh_report(spark, after, requests, store,
-                     sources_version="after" if change == "sources" else "before")
+            R.refresh_report(spark, before, sheets, store)
+    assert _stored(spark, store) == shown
+    R.refresh_report(spark, after, requests, store)
     R.run_review_report(spark, after, requests, f"{work_dir}/fresh")
-    assert _stored(spark, store) == _stored(spark, f"{work_dir}/fresh")
+    assert _stored(spark, store) == _written(spark, f"{work_dir}/fresh")
 
 
 def test_csv_output_keeps_every_text(spark, data_dir, work_dir):
