@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarifflow.functions.profiles import B1_PROFILE, FINANCIAL_PROFILE, GENERAL_PROFILE
 from tarifflow.plans import cover_sheets as S
 from tarifflow.plans import extracts as X
+from tarifflow.plans import figures as G
 from tarifflow.plans import monitoring as M
 from tarifflow.plans import report as R
 from tarifflow.plans import reviews as V
@@ -408,3 +409,16 @@ def review_dossier(spark: SparkSession, root: str) -> DataFrame:
     """Everything held on each agent and date, in one row."""
     return V.review_dossier(_read(spark, root, "tariff_facts"), _read(spark, root, "upload_log"),
                             _read(spark, root, "tariff_events"), _read(spark, root, "petitions"))
+
+
+def consolidated_figures(spark: SparkSession, root: str) -> DataFrame:
+    """One current figure per review and code combination, from the newest non-draft
+    upload that has it."""
+    return G.consolidated_figures(_read(spark, root, "tariff_facts"), _read(spark, root, "upload_log"))
+
+
+def ordinary_act_audit(spark: SparkSession, root: str) -> DataFrame:
+    """For each ordinary tariff act, the B1 tariff known before it took effect, the latest
+    one and the published one."""
+    return G.ordinary_act_audit(_read(spark, root, "tariff_facts"), _read(spark, root, "upload_log"),
+                                _read(spark, root, "tariff_events"), _read(spark, root, "applied_tariffs"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarifflow.functions import columns as C
 from tarifflow.functions.profiles import DRAFT_VERSION
+from tarifflow.sources.parts import Part, parts_now, publish, read_parts, write_parts
 from tarifflow.sources.schemas import UPLOAD_LOG
 from tarifflow.streaming.common import read_stream, run_until_caught_up
 
 LATEST_COLUMNS = ["idComentario", "idagente", "dataRevrea", "versao", "DatadeRegistro"]
+LATEST_SCHEMA = T.StructType([UPLOAD_LOG[c] for c in LATEST_COLUMNS])
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("idagente", T.IntegerType(), True),
@@ -33,20 +37,43 @@ def upload_counters(uploads: DataFrame) -> DataFrame:
         F.max(F.when(~C.is_draft(), F.col("versao"))).alias("last_version"))
 
 
-def _write_changes(out: str, fmt: str):
-    """A sink for the reviews that a batch changed. Each batch has a folder of its
-    own, so a replay after a restart writes the same folder again and reviews that
-    did not change are left alone."""
+# The results of a stream are a store of parts, one for each batch with the reviews that
+# it changed. When there are so many, they are merged into one.
+BATCHES = 16
+REVIEW = ["idagente", "dataRevrea"]
+
+
+def _write_changes(out: str, schema: T.StructType):
+    """A sink for the reviews that a batch changed. A batch that is replayed after a
+    restart, though it was published before, changes nothing."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{out}/batch={batch_id}")
+        spark = batch.sparkSession
+        held = parts_now(spark, out).get("reviews", {})
+        if any(int(part) >= batch_id for part in held):
+            return
+        name = str(batch_id)
+
+        def written(rows: DataFrame) -> Part:
+            run, counts = write_parts(rows.select(*schema.names, F.lit(name).alias("part")), out, "reviews")
+            return Part("reviews", name, run, counts.get(name, 0), "")
+
+        new = written(batch)
+        if len(held) + 1 < BATCHES:
+            publish(spark, out, [new])
+        else:
+            merged = written(_current(spark, schema, out, [*held.values(), new]))
+            publish(spark, out, [merged, *(part._replace(run=None) for part in held.values())])
     return write
 
 
-def _current(spark: SparkSession, schema: T.StructType, out: str, fmt: str) -> DataFrame:
+def _current(spark: SparkSession, schema: T.StructType, out: str,
+             parts: Iterable[Part] | None = None) -> DataFrame:
     """What the last batch that changed a review wrote of it."""
-    rows = spark.read.schema(schema.add("batch", "long")).format(fmt).load(out)
-    last = rows.groupBy("idagente", "dataRevrea").agg(F.max("batch").alias("batch"))
-    return rows.join(last, ["idagente", "dataRevrea", "batch"])
+    if parts is None:
+        parts = parts_now(spark, out).get("reviews", {}).values()
+    rows = read_parts(spark, out, "reviews", schema, parts).withColumn("part", F.col("part").cast("long"))
+    last = rows.groupBy(*REVIEW).agg(F.max("part").alias("part"))
+    return rows.join(last, [*REVIEW, "part"]).select(schema.names)
 
 
 def _start(writer, checkpoint: str, continuous: bool):
@@ -67,7 +94,7 @@ def upload_progress_stream(spark: SparkSession, source: str, out: str, checkpoin
     stream = read_stream(spark, "upload_log", source,
                          max_files_per_trigger=max_files_per_trigger)
     writer = (upload_counters(stream).writeStream.outputMode("update")
-              .foreachBatch(_write_changes(out, fmt)))
+              .foreachBatch(_write_changes(out, PROGRESS_SCHEMA)))
     return _start(writer, checkpoint, continuous)
 
 
@@ -133,20 +160,18 @@ def upload_latest_stream(spark: SparkSession, source: str, out: str, checkpoint:
     latest = (stream.select(*LATEST_COLUMNS).groupBy("idagente", "dataRevrea")
               .applyInPandasWithState(_review_latest_fn(), _LATEST_OUT, "kept string",
                                       "Update", GroupStateTimeout.NoTimeout))
-    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(out, fmt))
+    writer = latest.writeStream.outputMode("update").foreachBatch(_write_changes(out, LATEST_SCHEMA))
     return _start(writer, checkpoint, continuous)
 
 
-def read_latest(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
+def read_latest(spark: SparkSession, out: str) -> DataFrame:
     """The current latest uploads kept by :func:`upload_latest_stream`."""
-    schema = T.StructType([f for f in UPLOAD_LOG.fields if f.name in LATEST_COLUMNS])
-    return _current(spark, schema, out, fmt).select(*LATEST_COLUMNS)
+    return _current(spark, LATEST_SCHEMA, out)
 
 
-def read_progress(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
+def read_progress(spark: SparkSession, out: str) -> DataFrame:
     """The current counters kept by :func:`upload_progress_stream`."""
-    schema = T.StructType(list(PROGRESS_SCHEMA.fields))
-    return _current(spark, schema, out, fmt).select(*PROGRESS_SCHEMA.names)
+    return _current(spark, PROGRESS_SCHEMA, out)
 
 
 UPLOAD_PROGRESS_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarifflow.plans import extracts as X
 from tarifflow.sources.requests import plan_requests
+from tarifflow.sources.parts import parts_now
 from tarifflow.sources.schemas import TARIFF_FACTS
 from tarifflow.sources.tables import read_table
 from tarifflow.streaming import facts as SF
@@ -43,6 +44,21 @@ def test_upload_streams_resume_and_match_batch(spark, data_dir, work_dir):
     assert rows_of(SU.read_progress(spark, prog_out).toPandas()) == rows_of(want_prog.toPandas())
 
 
+def test_batches_are_merged(spark, data_dir, work_dir, monkeypatch):
+    monkeypatch.setattr(SU, "BATCHES", 3)
+    uploads = read_table(spark, "upload_log", f"{data_dir}/sf0.001/upload_log.parquet")
+    source, out = f"{work_dir}/source", f"{work_dir}/out"
+    for i, drop in enumerate(_drops(uploads, 7)):
+        drop.coalesce(1).write.parquet(f"{source}/drop={i}")
+    SU.upload_latest_stream(spark, source, out, f"{work_dir}/checkpoint", max_files_per_trigger=1)
+    assert len(parts_now(spark, out)["reviews"]) <= 2
+    want = rows_of(X.latest_uploads(uploads).select(*SU.LATEST_COLUMNS).toPandas())
+    assert rows_of(SU.read_latest(spark, out).toPandas()) == want
+    # A batch that comes again after it was published changes nothing.
+    SU._write_changes(out, SU.LATEST_SCHEMA)(uploads.select(*SU.LATEST_COLUMNS), 6)
+    assert rows_of(SU.read_latest(spark, out).toPandas()) == want
+
+
 def test_fact_streams_land_every_row_once(spark, data_dir, work_dir):
     root = f"{data_dir}/odd"
     facts = read_table(spark, "tariff_facts", f"{root}/tariff_facts.parquet")
