@@ -11,7 +11,8 @@ can still reach the wanted Jaccard similarity:
 3. Within each family, overlap counts are accumulated over blocks of columns,
    and pairs below the bound that follows from their sizes are discarded.
 
-Large families are cut into chunks, and each pair of chunks is a task of its own.
+Large families are cut into chunks of sets of like size, and each pair of chunks is a
+task of its own. Chunks whose sizes are too far apart for a link never meet.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.llm.components import components
-from tarifflow.llm.tables import read, stored, whole_text
+from tarifflow.llm.tables import join_facts, read, stored, whole_text
 
 # Runs of column blocks compared for each document. Two sets of the similarity asked
 # for agree in a run with probability AGREE or more, so all runs together miss a link
@@ -37,6 +38,8 @@ AGREE = 0.32
 RUNS_AT_ONCE = 8
 SMALL = 64
 CHUNK = 512
+# Chunks are numbered by size class, and within it from 0.
+CLASS = 1 << 40
 COLUMNS = 4096
 FEW = 16
 
@@ -182,6 +185,31 @@ def linked(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"node": node[found], "least": node[least[found]], "n_links": links[found]})
 
 
+def with_chunks(members: DataFrame, percent: int) -> DataFrame:
+    """Add the ``chunk`` of each member of a family and ``others``, the chunks that it
+    has to meet, its own included.
+
+    Sizes fall into classes, each as wide as the sizes of two linked sets can differ,
+    so links lead to the same class or to a neighbouring one.
+    """
+    width = -log(min(percent, 99) / 100) * (1 + 1e-9)
+    sized = members.withColumn("class", F.floor(F.log("n_shingles") / width))
+    classes = sized.groupBy("component", "class").agg(F.count("*").alias("n"))
+    families = classes.groupBy("component").agg(F.sum("n").alias("n"), F.map_from_entries(
+        F.collect_list(F.struct("class", F.ceil(F.col("n") / CHUNK)))).alias("chunks"))
+
+    def of(size_class):
+        n = F.try_element_at("chunks", size_class)
+        numbers = F.transform(F.sequence(F.lit(0), n - 1), lambda i: size_class * CLASS + i)
+        return F.when(n.isNotNull(), numbers).otherwise(F.array().cast("array<long>"))
+
+    own = F.col("class")
+    number = F.pmod(F.xxhash64("node"), F.try_element_at("chunks", own))
+    return join_facts(sized, families, "component", members.count()).withColumns({
+        "chunk": own * CLASS + number, "others": F.concat(of(own - 1), of(own), of(own + 1)),
+    }).drop("class", "chunks")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every document.
 
@@ -195,22 +223,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     full = rows.where("n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"),
                                      F.first("n_shingles").alias("n_shingles"))
-    members = nodes.join(families(full), "node")
-    chunks = members.groupBy("component").agg(
-        F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    members = (members.join(chunks, "component")
-               .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int")))
+    members = stored(with_chunks(nodes.join(families(full), "node"), percent), "family-members")
 
     def add_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in batches:
             found["shingles"] = [s.tobytes() for s in shingle_sets(found.text, width)]
             yield found.drop(columns="text")
 
-    columns = ("component long, node long, copies long, n_shingles long, chunks int, chunk int")
+    columns = ("component long, node long, copies long, n_shingles long, chunk long, others array<long>")
     sets = (docs.select(F.col("doc_id").alias("first"), whole_text().alias("text"))
             .join(members, "first").select(*(c.split()[0] for c in columns.split(", ")), "text")
             .mapInPandas(add_shingles, f"{columns}, shingles binary"))
-    paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    paired = sets.withColumn("other", F.explode("others")).drop("others")
     found = stored(paired.groupBy("component", F.least("chunk", "other").alias("_i"),
                                   F.greatest("chunk", "other").alias("_j"))
                    .applyInPandas(lambda rows: linked(rows, percent),
@@ -219,8 +243,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = (nodes.join(joined, "node", "left")
               .withColumn("component", F.coalesce("component", "node"))
               .join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left"))
-    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = groups.join(least, "component").select(
+    least = groups.groupBy("component").agg(F.min("first").alias("component_id"),
+                                            F.count("*").alias("n"))
+    groups = join_facts(groups, least, "component", rows.count()).select(
         "node", "component_id",
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     result = full.drop("keys").join(groups, "node").select(

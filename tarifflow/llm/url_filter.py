@@ -12,14 +12,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read
+from tarifflow.llm.tables import read, stored
+
+
+class Model(NamedTuple):
+    """The weight of each hashed piece of an address, and what all start from."""
+    weights: tuple[float, ...]
+    bias: float
+
+    def probability(self) -> Column:
+        """How likely the address with the pieces in ``grams`` is unwanted."""
+        weights = F.split(F.lit(" ".join(map(repr, self.weights))), " ").cast("array<double>")
+        total = F.aggregate(_buckets(len(self.weights)), F.lit(self.bias),
+                            lambda total, bucket: total + F.get(weights, bucket))
+        return 1 / (1 + F.exp(-total))
 
 
 class Rule(NamedTuple):
@@ -108,14 +119,23 @@ def with_grams(df: DataFrame) -> DataFrame:
         _grams("host", "h", 3), _grams("host", "h", 4), _grams("path", "p", 3)))
 
 
-def train(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
+def _buckets(features: int) -> Column:
+    return F.array_distinct(F.transform("grams", lambda g: F.pmod(F.xxhash64(g), F.lit(features)).cast("int")))
+
+
+def train(labelled: DataFrame, features: int = 1 << 13) -> Model:
     """Fit the classifier to ``(url, label)`` rows, label 1 for unwanted."""
-    steps = [HashingTF(numFeatures=features, binary=True, inputCol="grams", outputCol="features"),
-             LogisticRegression(regParam=0.01, maxIter=50)]
-    return Pipeline(stages=steps).fit(with_grams(with_host_and_path(labelled)).coalesce(1))
+    # Stored, or the pieces would be cut anew for every weight.
+    met = stored(with_grams(with_host_and_path(labelled)).select(
+        "label", _buckets(features).alias("met")).coalesce(1), "labelled-addresses")
+    each = F.transform(F.sequence(F.lit(0), F.lit(features - 1)),
+                       lambda i: F.array_contains("met", i).cast("double"))
+    rows = met.select("label", array_to_vector(each).alias("features"))
+    fitted = LogisticRegression(regParam=0.01, maxIter=50).fit(rows)
+    return Model(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
-def judge(urls: DataFrame, model: PipelineModel, rules: Sequence[Rule] = RULES,
+def judge(urls: DataFrame, model: Model, rules: Sequence[Rule] = RULES,
           url: str = "url", threshold: float = 0.9) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``unwanted`` (probability by the
     classifier) and ``verdict`` (``allow`` or ``block``) to every row.
@@ -127,9 +147,9 @@ def judge(urls: DataFrame, model: PipelineModel, rules: Sequence[Rule] = RULES,
     Columns of those names in the input are replaced.
     """
     inner = urls.select(F.struct("*").alias("row"), F.col(url).alias("url"))
-    scored = model.transform(with_grams(with_host_and_path(inner)))
+    scored = with_grams(with_host_and_path(inner)).withColumn("unwanted", model.probability())
     text, verdict = matching_rule(rules)
-    unwanted = vector_to_array("probability")[1]
+    unwanted = F.col("unwanted")
     by_model = F.when(unwanted >= threshold, "block").otherwise("allow")
     added = {"host": F.col("host"), "path": F.col("path"), "rule": text,
              "unwanted": unwanted, "verdict": F.coalesce(verdict, by_model)}

@@ -47,6 +47,20 @@ def test_jaccard_join_across_chunks(documents, texts, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in found} == groups(texts, 3, 90)
 
 
+def test_chunks_of_far_sizes_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CHUNK", 10)
+    members = spark.range(3_000).selectExpr("id AS node", "id % 2 AS component", "1 + id % 400 AS n_shingles")
+    for percent in (80, 90, 100):
+        rows = shingle_join.with_chunks(members, percent).orderBy("node").limit(900).collect()
+        met = {(r.component, r.chunk): set(r.others) for r in rows}
+        for a in rows[::7]:
+            meeting = [b for b in rows if b.component == a.component and b.chunk in met[a.component, a.chunk]]
+            near = {b.node for b in rows if b.component == a.component
+                    and 100 * min(a.n_shingles, b.n_shingles) >= percent * max(a.n_shingles, b.n_shingles)}
+            assert near <= {b.node for b in meeting}
+            assert a.n_shingles < 100 or len(meeting) < 0.6 * len(rows) / 2
+
+
 def test_jaccard_join_of_nothing(no_documents):
     assert shingle_join.similar_documents(no_documents).collect() == []
 
