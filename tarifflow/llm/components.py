@@ -11,15 +11,16 @@ from tarifflow.llm.tables import join_facts, stored
 def _neighbours_to_least(edges: DataFrame, total: int) -> DataFrame:
     """Join the greater neighbours of every node to the least node next to it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"),
-                                  F.count("*").alias("n"))
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"),
+                                         F.count("*").alias("n")), "least-neighbours")
     return join_facts(both.where("b > a"), least, "a", total).select(
         F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _smaller_to_least(edges: DataFrame, total: int) -> DataFrame:
     """Join every node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+    least = stored(edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")),
+                   "least-neighbours")
     return (join_facts(edges, least, "a", total).select(
         F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         .where("a <> b").distinct())
@@ -43,6 +44,7 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
-        edges = stored(_smaller_to_least(_neighbours_to_least(edges, now[0]), now[0]), "edges")
+        edges = stored(_neighbours_to_least(edges, now[0]), "edges")
+        edges = stored(_smaller_to_least(edges, now[0]), "edges")
     least = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(least)

@@ -223,7 +223,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     full = rows.where("n_shingles > 0")
     nodes = full.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"),
                                      F.first("n_shingles").alias("n_shingles"))
-    members = stored(with_chunks(nodes.join(families(full), "node"), percent), "family-members")
+    members = stored(nodes.join(families(full), "node"), "family-members")
+    members = stored(with_chunks(members, percent), "family-chunks")
 
     def add_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in batches:
@@ -243,6 +244,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = (nodes.join(joined, "node", "left")
               .withColumn("component", F.coalesce("component", "node"))
               .join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left"))
+    groups = stored(groups, "groups")
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"),
                                             F.count("*").alias("n"))
     groups = join_facts(groups, least, "component", rows.count()).select(
