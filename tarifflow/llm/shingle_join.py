@@ -249,8 +249,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                                             F.count("*").alias("n"))
     groups = join_facts(groups, least, "component", rows.count()).select(
         "node", "component_id",
-        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    result = full.drop("keys").join(groups, "node").select(
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.col("copies").alias("n"))
+    result = join_facts(full.drop("keys"), stored(groups, "group-of-node"), "node", rows.count()).select(
         "doc_id", "n_shingles", "component_id", "n_links")
     return result.unionByName(rows.where("n_shingles = 0").select(
         "doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
