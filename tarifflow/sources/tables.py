@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarifflow.sources.schemas import SCHEMAS, SOURCE_SCHEMAS
+from tarifflow.sources.splits import split_conditions
 
 
 class SchemaMismatch(ValueError):
@@ -86,24 +87,31 @@ def read_jdbc_table(spark: SparkSession, name: str, url: str, table: str,
                     names: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table from an operational database over JDBC.
 
-    Give ``partition_column`` with its bounds to read in parallel. A small table
+    Give a whole-number ``partition_column`` to read in parallel. The database then counts
+    how its values are spread, and the ``num_partitions`` reads (8 if not given) get about
+    equally many rows. With ``lower_bound`` and ``upper_bound``, the values between
+    them are cut into equal ranges instead, without counting. A small table
     can come through one connection, if asked for with ``num_partitions=1``.
     ``names`` gives the declared name of each column that the database calls
     otherwise, as ``{"BaseTarifária": "BaseTarifaria"}``. Connection details come
     from the caller.
     """
     if partition_column is None and num_partitions != 1:
-        raise ValueError("name a partition_column and its bounds, or read through one "
+        raise ValueError("name a partition_column, or read through one "
                          "connection with num_partitions=1")
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    return conform(reader.load().withColumnsRenamed(dict(names or {})), name)
+    if (lower_bound is None) != (upper_bound is None):
+        raise ValueError("give both bounds or none")
+    properties = dict(properties or {})
+    parts = num_partitions or 8
+    if partition_column is None or parts == 1:
+        rows = spark.read.jdbc(url, table, properties=properties)
+    elif lower_bound is None:
+        rows = spark.read.jdbc(url, table, properties=properties, predicates=split_conditions(
+            spark, url, table, partition_column, parts, properties))
+    else:
+        rows = spark.read.jdbc(url, table, partition_column, lower_bound, upper_bound, parts,
+                               properties=properties)
+    return conform(rows.withColumnsRenamed(dict(names or {})), name)
 
 
 def table_path(root: str, name: str, layout: str = "{root}/{name}.parquet") -> str:

@@ -9,9 +9,6 @@ from tarifflow.plans import extracts as X
 from tarifflow.sources.requests import RequestScope
 from tarifflow.streaming.common import read_stream, run_until_caught_up
 
-# Files that a batch writes for each review year, at most.
-FILES_PER_YEAR = 8
-
 
 def fact_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                        fmt: str = "parquet", continuous: bool = False,
@@ -26,10 +23,9 @@ def fact_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     """
     stream = read_stream(spark, "tariff_facts", source,
                          max_files_per_trigger=max_files_per_trigger)
-    # Each year goes to a few tasks, so a backlog does not end in one small file
-    # for every input split and year.
-    part = F.pmod(F.xxhash64(*stream.columns), F.lit(FILES_PER_YEAR))
-    landed = stream.withColumn("Ano", F.year("dataRevrea")).repartition("Ano", part)
+    # Adaptive execution measures each batch: small years share a task, and a year with
+    # a large backlog is written by as many tasks as its size needs.
+    landed = stream.withColumn("Ano", F.year("dataRevrea")).hint("rebalance", "Ano")
     writer = landed.writeStream.format(fmt).partitionBy("Ano").option("path", out)
     if continuous:
         return writer.option("checkpointLocation", checkpoint).start()

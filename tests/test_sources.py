@@ -3,11 +3,16 @@ JDBC readers give the same rows as Parquet."""
 
 from __future__ import annotations
 
+import bisect
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tarifflow.sources import lake
 from tarifflow.sources.schemas import SOURCE_SCHEMAS
+from tarifflow.sources.splits import even_cuts
 from tarifflow.sources.tables import SchemaMismatch, read_jdbc_table, read_table
 
 from helpers import rows_of
@@ -61,6 +66,47 @@ def test_jdbc_reader_partitions_the_scan(spark, data_dir, work_dir):
     assert back.where(F.col("Empresa") > 10).count() == src.where(F.col("Empresa") > 10).count()
 
 
+def test_cuts_are_even_for_any_spread():
+    rng = random.Random(5)
+    spreads = [[rng.randrange(10**6) for _ in range(5_000)],
+               [int(rng.paretovariate(0.3)) % 2**62 - 2**61 for _ in range(5_000)],
+               [-7] * 300 + list(range(600)), [4], [0, 2**40]]
+    for values in spreads:
+        low = min(values)
+
+        def count(ranges, width):
+            inside = [v for v in values if any(a <= v < b for a, b in ranges)]
+            return list(Counter(low + (v - low) // width * width for v in inside).items())
+
+        cuts = even_cuts(count, low, max(values), 8)
+        assert cuts == sorted(set(cuts)) and len(cuts) < 8
+        sizes = Counter(bisect.bisect_right(cuts, v) for v in values)
+        most_common = Counter(values).most_common(1)[0][1]
+        assert max(sizes.values()) <= 1.5 * len(values) / 8 + most_common
+
+
+def test_jdbc_reader_splits_skewed_keys_evenly(spark, work_dir):
+    # Embedded Derby database that only this process sees; no server.
+    url = f"jdbc:derby:memory:skewed{abs(hash(work_dir))};create=true"
+    # Made-up petitions: most agents have small ids, a few have very large ones.
+    ids = [None] * 5 + [i % 400 for i in range(4_000)] + [2_000_000_000 - i for i in range(40)]
+    schema = SOURCE_SCHEMAS["petitions"]
+    agent = next(f.name for f in schema.fields if f.dataType.simpleString() == "int")
+    rows = spark.createDataFrame([(i,) for i in ids], "i int").select(
+        *[(F.col("i") if f.name == agent else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in schema.fields])
+    properties = {"preferTimestampNTZ": "true"}
+    for table, stored in (("PETITIONS", rows), ("NO_PETITIONS", rows.limit(0))):
+        stored.write.format("jdbc").option("url", url).option("dbtable", table).save()
+    back = read_jdbc_table(spark, "petitions", url, "PETITIONS", properties, agent, num_partitions=4)
+    assert rows_of(back.toPandas()) == rows_of(rows.toPandas())
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.3 * len(ids) / 4
+    assert read_jdbc_table(spark, "petitions", url, "NO_PETITIONS", properties, agent).count() == 0
+    with pytest.raises(ValueError, match="bounds"):
+        read_jdbc_table(spark, "petitions", url, "PETITIONS", properties, agent, lower_bound=1)
+
+
 def test_jdbc_reader_maps_column_names(spark, data_dir, work_dir):
     # Embedded Derby database that only this process sees; no server.
     url = f"jdbc:derby:memory:names{abs(hash(work_dir))};create=true"

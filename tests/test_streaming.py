@@ -83,6 +83,31 @@ def test_fact_streams_land_every_row_once(spark, data_dir, work_dir):
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
 
 
+def test_a_large_year_is_written_by_many_tasks(spark, data_dir, work_dir):
+    facts = read_table(spark, "tariff_facts", f"{data_dir}/sf0.01/tariff_facts.parquet")
+    year = F.year("dataRevrea")
+    # The backlog is one year's facts copied eight times, beside a few rows of other years.
+    one = facts.groupBy(year.alias("y")).count().orderBy(F.desc("count")).first()["y"]
+    for i in range(8):
+        facts.where(year == one).coalesce(1).write.parquet(f"{work_dir}/src/drop={i}")
+    facts.where(year != one).limit(500).coalesce(1).write.parquet(f"{work_dir}/src/drop=8")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    files = {}
+    for advised in ("16k", "64m"):
+        before = spark.conf.get(size)
+        spark.conf.set(size, advised)
+        try:
+            SF.fact_ingest_stream(spark, f"{work_dir}/src", f"{work_dir}/{advised}",
+                                  f"{work_dir}/{advised}-checkpoint")
+        finally:
+            spark.conf.set(size, before)
+        landed = spark.read.parquet(f"{work_dir}/{advised}")
+        assert landed.count() == spark.read.parquet(f"{work_dir}/src").count()
+        files[advised] = landed.where(F.col("Ano") == one).select(
+            F.input_file_name()).distinct().count()
+    assert files["16k"] > 1 and files["64m"] == 1
+
+
 def test_company_facts_stream_without_broadcast(spark, data_dir, work_dir, monkeypatch):
     from tarifflow.operators import joins
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
