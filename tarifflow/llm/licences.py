@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read, whole_text
+from tarifflow.llm.tables import read, sample_by_hash, whole_text
 
 # The usual notices of each family.
 NOTICES = {
@@ -79,8 +79,8 @@ SAMPLE = 2_000
 CONFIRMED = 0.75
 # The share of held-out ordinary paragraphs that a family's probability must beat.
 BEATEN = 0.999
-# Lines joined to one notice, at most; the usual ones wrap over fewer.
-WRAPPED = 12
+# A wrapped notice ends where more words than this bring nothing new of a usual one.
+IDLE_WORDS = 16
 
 
 def pairs(text: str) -> list[tuple[str, str]]:
@@ -173,22 +173,23 @@ def notices_in(text: str, model: Model, judge: Callable) -> list[tuple[int, str,
     """``(line, family, probability, share)`` of every notice in a text; ``judge``
     is ``model.judge_pairs``, which may remember its answers.
 
-    A notice can be wrapped over several lines. From each line that has words of a
-    notice, up to ``WRAPPED`` lines without a blank one between them are joined as
-    long as that brings more of a usual notice together. Comment marks are no words.
+    A notice can be wrapped over any number of lines. From each line that has words of
+    a notice, the next ones are joined until a blank line comes or ``IDLE_WORDS`` words
+    bring no more of a usual notice together. Comment marks are no words.
     Lines that belong to a wrapped notice are not reported again.
     """
     lines = [WORDS.findall(line) for line in text.lower().split("\n")]
     known = [frozenset(p for p in zip(w, w[1:]) if p in model.columns) for w in lines]
     found, at = [], 0
     while at < len(lines):
-        best, stop, joined = judge(known[at]), at + 1, known[at]
-        for end in range(at + 1, min(at + WRAPPED, len(lines))):
+        best, stop, joined, idle = judge(known[at]), at + 1, known[at], 0
+        for end in range(at + 1, len(lines)):
             if not lines[end] or not lines[end - 1]:
                 break
             across = (lines[end - 1][-1], lines[end][0])
             more = joined | known[end] | ({across} & model.columns.keys())
-            if not more:
+            idle = 0 if len(more) > len(joined) else idle + len(lines[end])
+            if not more or idle > IDLE_WORDS:
                 break
             if len(more) > len(joined):
                 joined, longer = more, judge(more)
@@ -222,12 +223,12 @@ def notices(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
 
 def ordinary_paragraphs(docs: DataFrame) -> list[str]:
-    """The first paragraph of up to ``SAMPLE`` documents, chosen by a hash of
-    their ids, if it is of usual length and doesn't speak of licences."""
+    """The first paragraph of up to ``SAMPLE`` documents, chosen by a hash of their ids
+    among those where it is of usual length and doesn't speak of licences."""
     first = docs.select("doc_id", F.split_part("text", F.lit("\n"), F.lit(1)).alias("p")).where(
         F.length("p").between(1, 500) & ~F.lower("p").rlike("licen[cs]|spdx|copyright|permission"))
-    rows = first.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()
-    return [r["p"] for r in rows]
+    # Many documents have no such paragraph, so more than the usual two for one are looked at.
+    return [r["p"] for r in sample_by_hash(first, docs.count(), SAMPLE, "doc_id", spare=8).collect()]
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read, stored
+from tarifflow.llm.tables import read, sample_by_hash, stored
 
 # The trees are fitted to so many vectors at most; all vectors are indexed.
 SAMPLE = 20_000
@@ -117,7 +117,7 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 def fitted(vectors: DataFrame, n: int, trees: int = TREES, seed: int = 0) -> list[Tree]:
     """A forest for ``n`` vectors, fitted to ``SAMPLE`` of them at most."""
-    rows = vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(SAMPLE).toPandas()
+    rows = sample_by_hash(vectors, n, SAMPLE, "id", seed).toPandas()
     sample, rng = units(np.stack(rows["vector"])), np.random.default_rng(seed)
     leaf = max(8, LEAF * len(sample) // n)
     return [grown(sample, leaf, rng) for _ in range(trees)]

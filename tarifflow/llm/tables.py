@@ -32,6 +32,19 @@ def whole_text(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def sample_by_hash(rows: DataFrame, n: int, most: int, key: str, seed: int = 0,
+                   spare: int = 2) -> DataFrame:
+    """``most`` of ``n`` rows, or all if there are fewer: those with the least hash of ``key``.
+
+    A bound on the hash first leaves about ``spare`` times as many rows, so that the task
+    which sorts them gets no more however many there are.
+    """
+    at = F.xxhash64(F.lit(seed), key)
+    if n > spare * most:
+        rows = rows.where(at < int(2 ** 64 * spare * most / n) - 2 ** 63)
+    return rows.orderBy(at, key).limit(most)
+
+
 def join_facts(rows: DataFrame, facts: DataFrame, key: str, total: int,
                often: int = 2_000) -> DataFrame:
     """Inner join of ``rows`` with ``facts``, which has one row for each ``key`` and

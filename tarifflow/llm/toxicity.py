@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import read, stored, whole_text
+from tarifflow.llm.tables import read, sample_by_hash, stored, whole_text
 
 # Common insults in English. Labelled texts add those of their own languages.
 INSULTS = frozenset("""
@@ -46,9 +46,8 @@ MARKS = "!?*#@$%&"
 FEATURES = ("insult_share", "insults", "insults_near_you", "you_share", "capital_share",
             "mark_share", "disguised_insults", "disguised_share", "log_words")
 
-# Labelled rows that everything is fitted to, at most, and learnt word beginnings.
+# Labelled rows that everything is fitted to, at most.
 LABELLED = 20_000
-LEARNT = 5_000
 BEGINNINGS = range(3, 9)
 REMEMBERED = 500_000
 
@@ -111,7 +110,8 @@ def features(docs: DataFrame, beginnings: frozenset[str], text: str = "text") ->
 
 def learnt_beginnings(texts: DataFrame, least: int = 5) -> frozenset[str]:
     """Word beginnings that stand in ``least`` or more toxic texts and of which
-    nine tenths of the texts are toxic, from labelled ``(text, label)`` rows."""
+    nine tenths of the texts are toxic, from labelled ``(text, label)`` rows. A beginning
+    that continues another one marks no further words and is left out."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -126,7 +126,8 @@ def learnt_beginnings(texts: DataFrame, least: int = 5) -> frozenset[str]:
     found = (texts.distinct().mapInPandas(count, "term string, toxic long, other long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
              .where((F.col("toxic") >= least) & (F.col("toxic") >= 9 * F.col("other"))))
-    return frozenset(r["term"] for r in found.orderBy(F.desc("toxic"), "term").limit(LEARNT).collect())
+    terms = {r["term"] for r in found.collect()}
+    return frozenset(t for t in terms if not any(t[:n] in terms for n in range(1, len(t))))
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -137,9 +138,8 @@ def fold(doc_id: str = "doc_id") -> Column:
 def labelled(labels: DataFrame, seed: int = 0) -> DataFrame:
     """``(doc_id, label, fold)`` of up to ``LABELLED`` rows outside fold 0."""
     known = labels.where(F.col("toxic").isNotNull()).select(
-        "doc_id", F.col("toxic").cast("double").alias("label"), fold().alias("fold"))
-    return stored(known.where("fold > 0").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-                  .limit(LABELLED), "labelled")
+        "doc_id", F.col("toxic").cast("double").alias("label"), fold().alias("fold")).where("fold > 0")
+    return stored(sample_by_hash(known, known.count(), LABELLED, "doc_id", seed), "labelled")
 
 
 def scored(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:

@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tarifflow.llm import licences, mixing, neighbours, toxicity, url_filter
+from tarifflow.llm.tables import sample_by_hash
 
 
 def test_url_rules_and_classifier(spark):
@@ -59,6 +61,26 @@ def test_wrapped_licence_notices(spark):
         (3, 2, "MIT", True), (3, 3, "BSD", True)]
 
 
+def test_notices_with_few_words_a_line(spark):
+    mit = licences.NOTICES["MIT"][2].split()
+    ordinary = ["The weather is fine today.", "Trains run late under the bridge."]
+    model = licences.train(spark, ordinary)
+    texts = ["\n".join(mit), "\n".join(" ".join(mit[i:i + 2]) for i in range(0, len(mit), 2)),
+             "\n".join([*mit, *"the weather of the day is fine and trains run late".split() * 40])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.notices(docs, model).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.paragraph, r.family, r.confirmed) for r in found] == [
+        (i, 0, "MIT", True) for i in range(3)]
+
+
+def test_samples_have_the_least_hashes(spark):
+    rows = spark.range(40_000).withColumnRenamed("id", "key")
+    least = rows.orderBy(F.xxhash64(F.lit(3), "key"), "key").limit(500).collect()
+    assert sample_by_hash(rows, 40_000, 500, "key", 3).collect() == least
+    assert sample_by_hash(rows.limit(7), 7, 500, "key").count() == 7
+    assert sample_by_hash(rows.limit(0), 0, 500, "key").count() == 0
+
+
 def test_a_notice_among_ordinary_paragraphs_hides_no_others(spark):
     notice = "Released under CC BY 4.0."
     ordinary = ["The weather is fine today.", notice, "Trains run late under the bridge."]
