@@ -168,9 +168,9 @@ def encoded(text: Column, path: str) -> Column:
 
 
 def slices(rows: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """The rows in order, a bounded size of text at a time."""
+    """The rows in order, less than ``SLICE`` bytes of text and one more text at a time."""
     sizes = pc.fill_null(pc.binary_length(rows[text]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE
+    part = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE  # by where a text starts
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for start, end in zip(cuts, cuts[1:]):
         yield rows.slice(start, end - start)
