@@ -29,9 +29,8 @@ SAMPLE = 20_000
 TREES = 6
 LEAF = 256
 SHARE = 0.2
-# Vectors and queries that meet in one task.
+# Vectors that a task holds at a time.
 ROWS = 16_384
-QUERIES = 4_096
 
 
 class Tree(NamedTuple):
@@ -123,26 +122,51 @@ def fitted(vectors: DataFrame, n: int, trees: int = TREES, seed: int = 0) -> lis
     return [grown(sample, leaf, rng) for _ in range(trees)]
 
 
-def nearest_of_part(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """``(query_id, vec_id, score)``: the ``k`` best for each query among the
-    vectors in the leaves that its search met, ties to the smaller id."""
-    out = {"query_id": [], "vec_id": [], "score": []}
-    if len(queries) and len(rows):
+class Part:
+    """The vectors of neighbouring leaves of one tree."""
+
+    def __init__(self, rows: pd.DataFrame):
         rows = rows.sort_values("id", ignore_index=True)
-        ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"]).astype(np.float64)
-        lengths = np.sqrt((vectors * vectors).sum(1))
-        members = rows.groupby("leaf").indices
+        self.ids = rows["id"].to_numpy()
+        self.vectors = np.stack(rows["vector"]).astype(np.float64)
+        self.lengths = np.sqrt((self.vectors * self.vectors).sum(1))
+        self.members = rows.groupby("leaf").indices
+
+    def nearest(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        """``(query_id, vec_id, score)``: the ``k`` best for each query among the
+        vectors in the leaves that its search met, ties to the smaller id."""
+        out = {"query_id": [], "vec_id": [], "score": []}
         for query in queries.itertuples():
-            met = [members[leaf] for leaf in query.leaves if leaf in members]
+            met = [self.members[leaf] for leaf in query.leaves if leaf in self.members]
             near = np.sort(np.concatenate(met)) if met else np.empty(0, int)
-            near = near[ids[near] != query.id]
+            near = near[self.ids[near] != query.id]
             own = query.vector.astype(np.float64)
-            score = (vectors[near] * own).sum(1) / (lengths[near] * np.sqrt((own * own).sum()))
+            score = (self.vectors[near] * own).sum(1) / (
+                self.lengths[near] * np.sqrt((own * own).sum()))
             best = np.argsort(-score, kind="stable")[:k]
             out["query_id"] += [query.id] * len(best)
-            out["vec_id"] += ids[near[best]].tolist()
+            out["vec_id"] += self.ids[near[best]].tolist()
             out["score"] += score[best].tolist()
-    return pd.DataFrame(out).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+        return pd.DataFrame(out).astype(
+            {"query_id": "int64", "vec_id": "int64", "score": "float64"})
+
+
+def compared(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Compare the queries of every part with its vectors. The rows of a part follow one
+    another, its vectors first, so only the vectors of one part are held at a time
+    and any number of queries can stream past them."""
+    place, held, part = None, [], None
+    for rows in batches:
+        for here, group in rows.groupby(["tree", "part"], sort=False):
+            if here != place:
+                place, held, part = here, [], None
+            is_query = group["leaf"] < 0
+            if not is_query.all():
+                held.append(group.loc[~is_query, ["id", "vector", "leaf"]])
+            if is_query.any() and (held or part):
+                if part is None:
+                    part, held = Part(pd.concat(held)), []
+                yield part.nearest(group[is_query], k)
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, share: float = SHARE) -> DataFrame:
@@ -164,7 +188,6 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, share: float = S
     leaves = [len(tree.planes) + 1 for tree in trees]
     most = max(len(trees), int(np.ceil(share * sum(leaves))))
     together = max(1, ROWS * leaves[0] // n)
-    blocks = max(1, -(-queries.count() // QUERIES))
     forest = spark.sparkContext.broadcast(trees)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,7 +196,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, share: float = S
                 unit = units(np.stack(rows["vector"]))
                 for t, tree in enumerate(forest.value):
                     leaf = leaves_of(tree, unit)
-                    yield rows.assign(tree=t, part=leaf // together, leaf=leaf)
+                    yield rows.assign(tree=t, part=leaf // together, leaf=leaf, leaves=None)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -182,20 +205,16 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, share: float = S
                 met = {}
                 for tree, leaf in best_leaves(forest.value, units(v[None])[0], most):
                     met.setdefault((tree, leaf // together), []).append(leaf)
-                found += [(i, v, *place, each) for place, each in met.items()]
-            yield pd.DataFrame(found, columns=["id", "vector", "tree", "part", "leaves"])
-
-    kind = dict(distinct.dtypes)["vector"]
-    place = ["tree", "part", "block"]
-    indexed = distinct.mapInPandas(
-        index, f"id long, vector {kind}, tree int, part long, leaf long").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    searched = queries.mapInPandas(
-        search, f"id long, vector {kind}, tree int, part long, leaves array<long>").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    found = (searched.groupBy(place).cogroup(indexed.groupBy(place))
-             .applyInPandas(lambda q, v: nearest_of_part(q, v, k),
-                            "query_id long, vec_id long, score double"))
+                found += [(i, v, *place, -1, each) for place, each in met.items()]
+            yield pd.DataFrame(found, columns=["id", "vector", "tree", "part", "leaf", "leaves"])
+
+    placed = (f"id long, vector {dict(distinct.dtypes)['vector']}, tree int, part long, leaf long, "
+              "leaves array<long>")
+    found = (distinct.mapInPandas(index, placed).unionByName(queries.mapInPandas(search, placed))
+             .repartition("tree", "part")
+             .sortWithinPartitions("tree", "part", F.col("leaf") < 0)
+             .mapInPandas(lambda batches: compared(batches, k),
+                          "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

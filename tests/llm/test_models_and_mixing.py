@@ -154,3 +154,25 @@ def test_neighbours_of_few_vectors_are_exact(spark):
         best = np.lexsort((np.arange(300), -score))[:5].tolist()
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
     assert neighbours.nearest(usable.limit(0), usable.limit(0)).collect() == []
+
+
+def test_few_leaves_hold_most_neighbours(spark, monkeypatch):
+    """Parts of 200 vectors, and queries that come in many batches."""
+    monkeypatch.setattr(neighbours, "ROWS", 200)
+    monkeypatch.setattr(neighbours, "LEAF", 32)
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.normal(size=(100, 16)), 30, axis=0) + rng.normal(size=(3_000, 16)) / 3
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "id long, vector array<double>")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "50")
+    found = neighbours.nearest(table.where("id % 20 = 0"), table).collect()
+    spark.conf.set(batch, before)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    best = unit[::20] @ unit.T
+    best[np.arange(150), np.arange(0, 3_000, 20)] = -9
+    expected = {(20 * q, int(v)) for q, row in enumerate(best) for v in np.argsort(-row)[:5]}
+    assert len(found) == 750 == len({(r.query_id, r["rank"]) for r in found})
+    assert all(abs(r.score - unit[r.query_id] @ unit[r.vec_id]) < 1e-12 for r in found)
+    assert len(expected & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(expected)
