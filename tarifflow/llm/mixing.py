@@ -15,53 +15,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarifflow.llm.tables import WORD, read, stored, whole_text
+from tarifflow.llm.tables import WORD, join_facts, read, stored, whole_text
+from tarifflow.operators.ordinals import with_ordinal
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 SLOT_WORDS = 512
 WEIGHTS = (3.0, 1.0, 2.0)
+# A source with more than one in so many words of the mix is large.
+LARGE = 4_096
 
 
-def capped_targets(sizes: Sequence[float], weights: Sequence[float], total: float,
-                   most_repeats: float) -> list[float]:
-    """Share ``total`` by weight, but give no source more than ``most_repeats``
-    times its size: the excess is shared among the others by their weights."""
-    targets = [0.0] * len(sizes)
-    limits = [most_repeats * s for s in sizes]
-    free, left = [i for i, s in enumerate(sizes) if s > 0], total
-    while free:
-        share = left / sum(weights[i] for i in free)
-        full = [i for i in free if share * weights[i] > limits[i]]
-        for i in full or free:
-            targets[i] = limits[i] if full else share * weights[i]
-        if not full:
-            break
-        left -= sum(limits[i] for i in full)
-        free = [i for i in free if i not in full]
-    return targets
+def water_level(sources: DataFrame, share: float, most_repeats: float) -> float:
+    """The level up to which the targets rise: ``weight * level`` for every source, but
+    ``most_repeats`` times its size at most, so that together they hold ``share`` times
+    all words. The level rises until no further source is full.
+
+    Only one row of whole numbers for each weight reaches the driver.
+    """
+    level = 0.0
+    while True:
+        full = F.col("weight") * level >= most_repeats * F.col("source_size")
+        rows = sorted(sources.groupBy("weight").agg(
+            F.count_if(~full), F.sum("source_size"),
+            F.sum(F.when(full, F.col("source_size")).otherwise(0))).collect())
+        free = sum(weight * count for weight, count, _, _ in rows)
+        if not free:
+            return float("inf")
+        left = share * sum(r[2] for r in rows) - most_repeats * sum(r[3] for r in rows)
+        if left / free <= level:
+            return level
+        level = left / free
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
                    share: float = 1.5, most_repeats: float = 2.0) -> DataFrame:
-    """``(source, source_size, target)``, one row for each source.
+    """``(source, source_size, n, target)``, one row for each source with its words, its
+    documents and the words that the mix shall take.
 
-    Sources come in code-point order, null last, and take the weights in turn;
-    together they get ``share`` times all words. There are few sources, so
-    their totals fit the driver.
+    Sources come in code-point order, null last, and take the ``weights``, which are
+    above zero, in turn; together they get ``share`` times all words, but none more than
+    ``most_repeats`` times its size: the excess is shared among the others by weight.
+    There can be any number of sources.
     """
-    rows = (sized.groupBy("source").agg(F.sum("size").alias("size"))
-            .orderBy(F.col("source").asc_nulls_last()).collect())
-    each = [weights[i % len(weights)] for i in range(len(rows))]
-    targets = capped_targets([r["size"] for r in rows], each,
-                             share * sum(r["size"] for r in rows), most_repeats)
-    return sized.sparkSession.createDataFrame(
-        [(r["source"], r["size"], t) for r, t in zip(rows, targets)],
-        "source string, source_size long, target double")
+    totals = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+              .withColumns({"_all": F.lit(0), "_null": F.col("source").isNull()}))
+    turn = (F.col("ordinal") % len(weights) + 1).cast("int")
+    sources = stored(with_ordinal(totals, "_all", ["_null", "source"]).select(
+        "source", "source_size", "n",
+        F.element_at(F.array(*(F.lit(float(w)) for w in weights)), turn).alias("weight")), "sources")
+    level = water_level(sources, share, most_repeats)
+    target = F.least(F.col("weight") * level, F.col("source_size") * F.lit(float(most_repeats)))
+    return sources.select("source", "source_size", "n", target.alias("target"))
 
 
 def placed(sized: DataFrame, seed: int = 0) -> DataFrame:
@@ -88,6 +95,42 @@ def placed(sized: DataFrame, seed: int = 0) -> DataFrame:
             .drop("_at", "_cell", "_source", "_in", "_offset", "_before"))
 
 
+def stretches(targets: DataFrame, slot_words: int, most_repeats: int) -> tuple[DataFrame, int, int]:
+    """Lay the targets end to end: every source with its stretch of words, from ``begin``
+    on, and what it takes to fill it. Also the length of all stretches, and where those of
+    the large sources begin, which come last."""
+    words = F.least(F.round("target").cast("long"), F.col("source_size") * most_repeats)
+    wanted = targets.select("source", F.col("source_size").alias("_size"), words.alias("_words")
+                            ).where("_words > 0")
+    total = wanted.agg(F.sum("_words")).first()[0] or 0
+    large = F.col("_words") * LARGE > total
+    dealt = wanted.withColumn("_cell", F.when(large, LARGE).otherwise(
+        F.pmod(F.xxhash64("source"), F.lit(LARGE))))
+    offsets = dealt.groupBy("_cell").agg(F.sum("_words").alias("_sum")).select(
+        "_cell", (F.sum("_sum").over(Window.orderBy("_cell")) - F.col("_sum")).alias("_offset"))
+    within = Window.partitionBy("_cell").orderBy("source")
+    blocks = F.ceil(F.col("_size") / slot_words)
+    needed = (F.floor(F.col("_words") / F.col("_size")) * blocks
+              + F.ceil(F.col("_words") % F.col("_size") / slot_words))
+    laid = stored(dealt.withColumn("_before", F.sum("_words").over(within) - F.col("_words"))
+                  .join(F.broadcast(offsets), "_cell")
+                  .select("source", "_size", "_words", blocks.alias("_blocks"), needed.alias("_needed"),
+                          (F.col("_before") + F.col("_offset")).alias("begin"), large.alias("_large")),
+                  "stretches")
+    return laid, total, laid.where("not _large").agg(F.sum("_words")).first()[0] or 0
+
+
+def owners(points: DataFrame, sources: DataFrame, width: int, few: bool) -> DataFrame:
+    """Add to every ``point`` the source whose stretch it falls into. Both are joined by
+    cells of ``width`` words, and the sources are broadcast if there are ``few``."""
+    last = F.col("begin") + F.col("_words") - 1
+    reach = sources.withColumn("_cell", F.explode(F.sequence(
+        F.floor(F.col("begin") / width), F.floor(last / width))))
+    return (points.withColumn("_cell", F.floor(F.col("point") / width))
+            .join(F.broadcast(reach) if few else reach, "_cell")
+            .where(F.col("point").between(F.col("begin"), last)).drop("_cell", "point", "_large"))
+
+
 def schedule(targets: DataFrame, slot_words: int = SLOT_WORDS,
              most_repeats: int = 2) -> DataFrame:
     """``(slot, source, rank, block, upto)``: the blocks of every slot of the mix.
@@ -97,47 +140,36 @@ def schedule(targets: DataFrame, slot_words: int = SLOT_WORDS,
     the last one. A slot has one block of its source, or none if that has met its
     target, and the remainders of other sources that fall there.
     """
-    spark = targets.sparkSession
-    rows = [r for r in targets.collect() if r["target"] > 0 and r["source_size"] > 0]
-    total = sum(r["target"] for r in rows)
-    slots = max(1, round(total / slot_words)) if rows else 0
-    shares = np.cumsum([r["target"] / total for r in rows])[:-1] if rows else np.zeros(0)
-
-    @F.pandas_udf("int")
-    def owner(points: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(shares, points, "right"))
-
-    point = F.pmod((F.col("slot") + 0.5) * F.lit(GOLDEN), F.lit(1.0))
-    stretch = max(1, slots // 1000)
-    laid = spark.range(slots).select(
-        F.col("id").alias("slot"), F.floor(F.col("id") / stretch).alias("_stretch")
-    ).withColumn("_source", owner(point))
-    before = Window.partitionBy("_source").orderBy("_stretch").rowsBetween(
+    sources, total, small = stretches(targets, slot_words, most_repeats)
+    slots = max(1, round(total / slot_words)) if total else 0
+    part = F.pmod((F.col("id") + 0.5) * F.lit(GOLDEN), F.lit(1.0))
+    points = targets.sparkSession.range(slots).select(
+        F.col("id").alias("slot"), F.floor(F.col("id") / max(1, slots // 1000)).alias("_stretch"),
+        F.least(F.floor(part * total), F.lit(total - 1)).alias("point"))
+    laid = owners(points.where(F.col("point") >= small), sources.where("_large"),
+                  total // LARGE + 1, few=True).unionByName(
+        owners(points.where(F.col("point") < small), sources.where("not _large"),
+               slot_words, few=False))
+
+    before = Window.partitionBy("begin").orderBy("_stretch").rowsBetween(
         Window.unboundedPreceding, -1)
-    counts = laid.groupBy("_source", "_stretch").count()
+    counts = laid.groupBy("begin", "_stretch").count()
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    within = Window.partitionBy("_source", "_stretch").orderBy("slot")
+    within = Window.partitionBy("begin", "_stretch").orderBy("slot")
     ranked = (laid.withColumn("_rank", F.row_number().over(within) - 1)
-              .join(offsets, ["_source", "_stretch"])
-              .select("slot", "_source", (F.col("_rank") + F.col("_offset")).alias("rank")))
-
-    wanted = []
-    for i, r in enumerate(rows):
-        size, words = r["source_size"], min(round(r["target"]), most_repeats * r["source_size"])
-        blocks = -(-size // slot_words)
-        needed = words // size * blocks + -(-(words % size) // slot_words)
-        wanted.append((i, r["source"], size, words, blocks, needed))
-    sources = spark.createDataFrame(wanted, "_source int, source string, _size long, _words long, "
-                                            "_blocks long, _needed long")
-    given = counts.groupBy("_source").agg(F.sum("count").alias("_given"))
-    lacking = (sources.join(given, "_source", "left")
+              .join(offsets, ["begin", "_stretch"])
+              .withColumn("rank", F.col("_rank") + F.col("_offset"))
+              .drop("_rank", "_offset", "_stretch"))
+
+    given = counts.groupBy("begin").agg(F.sum("count").alias("_given"))
+    lacking = (sources.drop("_large").join(given, "begin", "left")
                .withColumn("_given", F.coalesce("_given", F.lit(0))).where("_needed > _given")
-               .select("_source", F.explode(F.sequence("_given", F.col("_needed") - 1)).alias("rank")))
-    place = F.pmod(F.xxhash64("_source", "rank"), F.lit(max(1, slots)))
-    everything = ranked.unionByName(lacking.withColumn("slot", place))
+               .withColumn("rank", F.explode(F.sequence("_given", F.col("_needed") - 1)))
+               .drop("_given")
+               .withColumn("slot", F.pmod(F.xxhash64("begin", "rank"), F.lit(max(1, slots)))))
     done = F.floor(F.col("rank") / F.col("_blocks")) * F.col("_size")
-    return (everything.join(F.broadcast(sources), "_source").where("rank < _needed")
+    return (ranked.unionByName(lacking).where("rank < _needed")
             .select("slot", "source", "rank", F.pmod("rank", "_blocks").alias("block"),
                     F.least("_size", F.col("_words") - done).alias("upto")))
 
@@ -198,7 +230,7 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     sized = sized_documents(read(spark, root, "documents"))
     targets = source_targets(sized)
-    named = targets.withColumnRenamed("source", "_source")
-    return (taken_words(sized, targets)
-            .join(F.broadcast(named), F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    return join_facts(taken_words(sized, targets).withColumn("_name", name),
+                      targets.withColumn("_name", name).drop("source"), "_name", sized.count()
+                      ).select("doc_id", "size", "source_size", "target", "taken", "source")

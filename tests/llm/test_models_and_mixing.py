@@ -107,11 +107,15 @@ def test_toxicity_on_held_out_rows(spark, words):
     assert {r.score for r in unlabelled.collect()} == {0.0}
 
 
-def test_targets_stop_at_twice_the_size():
-    assert mixing.capped_targets([10, 100, 100], [3, 1, 2], 315, 2) == pytest.approx(
-        [20, 295 / 3, 590 / 3])
-    assert mixing.capped_targets([0, 10], [1, 1], 15, 2) == [0, 15]
-    assert mixing.capped_targets([], [], 0, 2) == []
+def test_targets_stop_at_twice_the_size(spark):
+    def targets(**sizes):
+        sized = spark.createDataFrame([(None if s == "none" else s, n) for s, n in sizes.items()],
+                                      "source string, size long")
+        return [r.target for r in mixing.source_targets(sized).orderBy(
+            F.col("source").asc_nulls_last()).collect()]
+
+    assert targets(none=100, a=10, b=100) == pytest.approx([20, 295 / 3, 590 / 3])
+    assert targets(a=0, b=10) == [0, 15]
 
 
 def test_mix_reaches_targets(spark, documents, no_documents):
@@ -127,7 +131,9 @@ def test_mix_reaches_targets(spark, documents, no_documents):
     assert mixing.source_targets(mixing.sized_documents(no_documents)).collect() == []
 
 
-def test_small_sources_reach_their_targets(spark):
+@pytest.mark.parametrize("large", [mixing.LARGE, 2])
+def test_small_sources_reach_their_targets(spark, monkeypatch, large):
+    monkeypatch.setattr(mixing, "LARGE", large)
     rows = [(i, "large", 1_000) for i in range(300)]
     rows += [(1_000 + i, f"small {i // 2}", 20 + i % 90) for i in range(1_200)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
