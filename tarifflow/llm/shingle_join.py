@@ -12,7 +12,8 @@ can still reach the wanted Jaccard similarity:
    and pairs below the bound that follows from their sizes are discarded.
 
 Large families are cut into chunks of sets of like size, and each pair of chunks is a
-task of its own. Chunks whose sizes are too far apart for a link never meet.
+task of its own. Chunks whose sizes are too far apart for a link never meet. Most documents
+are like no other: their runs of blocks and their texts are left out before a shuffle.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifflow.llm.components import components
-from tarifflow.llm.tables import join_facts, read, stored, whole_text
+from tarifflow.llm.tables import join_facts, likely_among, read, stored, whole_text
 
 # Runs of column blocks compared for each document. Two sets of the similarity asked
 # for agree in a run with probability AGREE or more, so all runs together miss a link
@@ -122,8 +123,9 @@ def families(rows: DataFrame) -> DataFrame:
     or through others, have the same component; nodes alone are left out."""
     blocks = rows.select("node", F.explode("keys").alias("key"))
     shared = blocks.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("_most"))
-    shared = shared.where("b < _most").drop("_most")
-    return components(blocks.join(shared, "key").select(F.col("node").alias("a"), "b"))
+    shared = stored(shared.where("b < _most").drop("_most"), "shared-keys")
+    return components(likely_among(blocks, shared, "key").join(shared, "key")
+                      .select(F.col("node").alias("a"), "b"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -232,8 +234,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             yield found.drop(columns="text")
 
     columns = ("component long, node long, copies long, n_shingles long, chunk long, others array<long>")
-    sets = (docs.select(F.col("doc_id").alias("first"), whole_text().alias("text"))
-            .join(members, "first").select(*(c.split()[0] for c in columns.split(", ")), "text")
+    texts = docs.select(F.col("doc_id").alias("first"), whole_text().alias("text"))
+    texts = stored(likely_among(texts, members, "first"), "likely-texts")
+    sets = (texts.join(members, "first").select(*(c.split()[0] for c in columns.split(", ")), "text")
             .mapInPandas(add_shingles, f"{columns}, shingles binary"))
     paired = sets.withColumn("other", F.explode("others")).drop("others")
     found = stored(paired.groupBy("component", F.least("chunk", "other").alias("_i"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from tarifflow.session import new_work_dir
 # tab, form feed and carriage return: what bytes.split() separates.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A filter of keys has so many bits for each, in segments of so many, and so many
+# segments at most.
+BITS_PER_KEY = 16
+SEGMENT = 1 << 15
+SEGMENTS = 1 << 15
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -60,6 +68,33 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: str, total: int,
     return rows.join(few, key).unionByName(others.join(facts.where(~frequent).drop("n"), key))
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, an integer, is among those of ``keys``, and one in 70
+    of the others.
+
+    Before a join that few rows pass, it saves shuffling the rest. The keys are sent to
+    all tasks as a Bloom filter. If they are too many for its largest size, more of the
+    other rows stay.
+    """
+    size = SEGMENT * min(SEGMENTS, 1 + keys.count() * BITS_PER_KEY // SEGMENT)
+    at = F.xxhash64(F.col(key).cast("long"))
+    places = [F.pmod(at, F.lit(size)), F.pmod(F.shiftright(at, 32), F.lit(size))]
+    segments = (keys.select(F.explode(F.array(*places)).alias("at"))
+                .select(F.shiftright("at", 15).alias("segment"), (F.col("at") % SEGMENT).alias("bit"))
+                .repartition("segment").groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    whole = np.zeros((size // SEGMENT, SEGMENT // 8), np.uint8)
+    for row in segments.toLocalIterator():
+        whole[row.segment] = np.frombuffer(row.bits, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(whole.ravel())
+
+    @F.pandas_udf("boolean")
+    def likely(one: pd.Series, other: pd.Series) -> pd.Series:
+        bits = np.stack([one, other])
+        return pd.Series((shared.value[bits >> 3] >> (bits & 7) & 1).all(0))
+
+    return rows.where(likely(*places))
+
+
 _KEPT: dict[tuple, Any] = {}
 
 

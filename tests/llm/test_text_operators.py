@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarifflow.llm import bpe, quality, secret_scan, shingle_join, token_files
+from tarifflow.llm.tables import likely_among
 from tarifflow.session import new_work_dir
 
 
@@ -61,6 +62,34 @@ def test_chunks_of_far_sizes_do_not_meet(spark, monkeypatch):
             assert a.n_shingles < 100 or len(meeting) < 0.6 * len(rows) / 2
 
 
+def test_jaccard_join_moves_only_likely_texts(spark, words, monkeypatch):
+    rng, moved = random.Random(3), {}
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(300)]
+    texts += [f"{text} end" for text in texts[:10]]
+
+    def counted(rows, keys, key):
+        found = likely_among(rows, keys, key)
+        moved[key] = found.count() / rows.count()
+        return found
+
+    monkeypatch.setattr(shingle_join, "likely_among", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = shingle_join.similar_documents(docs, 3, 90).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == groups(texts, 3, 90)
+    assert moved.keys() == {"first", "key"} and max(moved.values()) < 0.1
+
+
+def test_likely_rows_hold_all_matches(spark, monkeypatch):
+    rows, keys = spark.range(-100_000, 100_000), spark.range(0, 100_000, 10)
+    few = likely_among(rows.selectExpr("int(id) AS id"), keys, "id")
+    assert few.join(keys, "id").count() == 10_000
+    assert few.count() < 10_000 + 190_000 / 50
+    assert likely_among(rows, keys.limit(0), "id").count() == 0
+    monkeypatch.setattr("tarifflow.llm.tables.SEGMENTS", 1)
+    more = likely_among(rows, keys, "id")
+    assert more.join(keys, "id").count() == 10_000 and few.count() < more.count() < 200_000
+
+
 def test_jaccard_join_of_nothing(no_documents):
     assert shingle_join.similar_documents(no_documents).collect() == []
 
